@@ -1,0 +1,8 @@
+SELECT topic, msg_partition, count(*) AS messages,
+       min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM (
+    SELECT * FROM flat_messages JOIN {{tables}} ON topic = 'source.public.' || table_name
+    UNION ALL
+    SELECT * FROM envelope_messages JOIN {{tables}} ON topic = 'dbserver1.public.' || table_name
+)
+GROUP BY topic, msg_partition
