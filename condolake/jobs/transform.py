@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from condolake.operators.normalize import normalize
 from condolake.runtime import concurrently
 from condolake.sources.append_log import AppendLog
-from condolake.sources.folders import append_parquet, stream_files
+from condolake.sources.folders import append_parquet
 from condolake.sources.snapshots import SnapshotStore
 
 logger = logging.getLogger(__name__)
@@ -64,14 +64,12 @@ def transform_new_files(
 ) -> None:
     """Append the typed rows of the raw files that arrived since the last run, then stop.
 
-    The checkpoint remembers which files are done. Compaction does not make files look new,
-    because its output lies in a hidden folder.
+    The checkpoint remembers which files are done. Compaction does not make rows look new.
 
     Args:
         tags: Constant columns to add to every row, such as the number of the run.
     """
-    schema = AppendLog(spark, raw_folder).read().schema
-    arrived = stream_files(spark, raw_folder, schema, maxBytesPerTrigger=max_bytes_per_batch)
+    arrived = AppendLog(spark, raw_folder).stream(maxBytesPerTrigger=max_bytes_per_batch)
     constants = {name: F.lit(value) for name, value in (tags or {}).items()}
     writer = append_parquet(normalize(arrived).withColumns(constants), typed_folder)
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

@@ -6,28 +6,36 @@ executor costs only the steps since then.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from condolake.operators.frames import union_all
 from condolake.operators.skew import find_hot_keys, fits_broadcast, lookup, salted_join
-from condolake.runtime import materialize, materialize_and_measure
+from condolake.runtime import materialize
+
+# How many Arrow batches of edges a task holds at once: two million edges by default.
+_BATCHES_PER_CHUNK = 200
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` of the undirected edges ``(a, b)``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the member of
-    its neighbourhood with the least hash, and the edges are rewritten between the survivors.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of a
+    connected node with a low hash, and the edges are rewritten between the names that remain.
     Each pass removes a constant share of the nodes, so even long chains take only a
     logarithmic number of passes, over ever fewer edges. Labels are ids of member nodes.
     """
     mappings: list[DataFrame] = []
     edges = materialize(edges.select("a", "b").distinct())
-    while True:
+    while not mappings or not edges.isEmpty():
         mappings.append(materialize(_representatives(edges, seed=len(mappings))))
-        edges, left = materialize_and_measure(_contract(edges, mappings[-1]), F.count("*"))
-        if left == 0:
-            break
+        edges = materialize(_contract(edges, mappings[-1]))
 
     labels = mappings.pop()
     for mapping in reversed(mappings):
@@ -39,62 +47,122 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def _representatives(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lowest-hashed node that any one chunk of edges connects it to."""
+
+    # Nested, so that it is shipped by value and executors need not import this package.
+    def lowest_in_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, *hashes = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            _, first, ranks = np.unique(np.hstack(hashes), return_index=True, return_inverse=True)
+            nodes, ends = np.hstack([a, b])[first], ranks.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                ends = root[ends]
+            yield pa.record_batch({"node": nodes, "candidate": nodes[root]})
+
+    # For a given seed this hash maps distinct 64-bit ids to distinct values.
+    return (
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+        .mapInArrow(lowest_in_chunk, "node bigint, candidate bigint")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate))").alias("representative"))
+    )
+
+
+def _contract(edges: DataFrame, mapping: DataFrame) -> DataFrame:
+    renamed = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        new_names = mapping.toDF(end, f"new_{end}")
+        renamed = lookup(renamed, new_names, [end], spread_by=[other], sample_from=edges)
+    return (
+        renamed.where("new_a != new_b")
+        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        .distinct()
+    )
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Each ``node`` with its ``inbound`` and ``outbound`` weight and its ``score``.
 
+    A node without outbound links spreads its score over all nodes. The total of such scores
+    is kept in one extra row, the *pool*, which is updated like any node. An iteration is then
+    a single join and sum, with no total to fetch in between.
+
     Args:
         links: One row per ``source`` and ``target``, both among the nodes, with a ``weight``.
-            A node without outbound links spreads its score over all nodes.
     """
     links = materialize(links)
     ends = links.selectExpr(
         "stack(2, target, weight, 0L, source, 0L, weight) AS (node, inbound, outbound)"
     )
-    degrees, count = materialize_and_measure(
+    degrees = materialize(
         ends.unionByName(nodes.selectExpr("node", "0L AS inbound", "0L AS outbound"))
         .groupBy("node")
-        .agg(F.sum("inbound").alias("inbound"), F.sum("outbound").alias("outbound")),
-        F.count("*"),
+        .agg(F.sum("inbound").alias("inbound"), F.sum("outbound").alias("outbound"))
     )
-    hot_sources = [] if fits_broadcast(degrees) else find_hot_keys(links, ["source"])
-
-    # A score is what the node received over links plus a part that is equal for all nodes.
-    # Scores sum to 1, so that part follows from the total received.
-    state, equal_part = degrees.withColumn("received", F.lit(0.0)), 1 / max(count, 1)
-    for _ in range(iterations if count else 0):
-        per_weight = (F.col("received") + equal_part) * damping / F.col("outbound")
-        senders = state.where("outbound > 0").select("node", per_weight).toDF("source", "rate")
-        sent = salted_join(links, senders, ["source"], "inner", hot_sources, ["target"])
-        state, received = materialize_and_measure(
-            sent.selectExpr("target AS node", "rate * weight AS received")
-            .unionByName(degrees.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*[F.sum(name).alias(name) for name in ("inbound", "outbound", "received")]),
-            F.sum("received"),
+    even_share = 1 / max(degrees.count(), 1)
+    steps = materialize(_transfers(links, degrees, damping, even_share))
+
+    holder = ["node", "is_pool"]
+    starting = _also_to_pool(degrees.withColumnRenamed("node", "target"))
+    scores = starting.groupBy("target", "to_pool").agg(F.count("*") * even_share)
+    # Scores have one row per node and the pool's, so they are no larger than the degrees.
+    small = fits_broadcast(degrees)
+    hot_holders = [] if small else find_hot_keys(steps, holder)
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+        held = scores.toDF(*holder, "score")
+        held = F.broadcast(held) if small else held
+        scores = (
+            salted_join(steps, held, holder, "inner", hot_holders, spread_by=["target"])
+            .groupBy("target", "to_pool")
+            .agg(F.expr("sum(score * factor + constant)").alias("score"))
         )
-        equal_part = (1 - received) / count
-    score = F.col("received") + equal_part
-    return state.select("node", "inbound", "outbound", score.alias("score"))
+    final = scores.toDF(*holder, "score").where("NOT is_pool").drop("is_pool")
+    return degrees.join(final, "node")
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    nearer = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{nearer} AS candidate")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate))").alias("representative"))
+def _transfers(
+    links: DataFrame, degrees: DataFrame, damping: float, even_share: float
+) -> DataFrame:
+    """One iteration as rows: a target gets ``factor`` times a holder's score plus ``constant``."""
+    sources = degrees.selectExpr("node AS source", "outbound AS total")
+    targets = degrees.selectExpr("node AS target", "outbound")
+    shares = lookup(links, sources, ["source"], spread_by=["target"])
+    over_links = lookup(shares, targets, ["target"], spread_by=["source"], sample_from=links)
+    transfers = union_all(
+        [
+            over_links.selectExpr(
+                *targets.columns,
+                "source AS node",
+                "false AS is_pool",
+                f"{damping}D * weight / total AS factor",
+                "0D AS constant",
+            ),
+            targets.selectExpr(
+                *targets.columns,
+                "0L AS node",
+                "true AS is_pool",
+                f"{damping * even_share}D AS factor",
+                f"{(1 - damping) * even_share}D AS constant",
+            ),
+        ]
     )
+    return _also_to_pool(transfers)
 
 
-def _contract(edges: DataFrame, mapping: DataFrame) -> DataFrame:
-    renamed = edges
-    for end, other in (("a", "b"), ("b", "a")):
-        new_names = mapping.toDF(end, f"new_{end}")
-        renamed = lookup(renamed, new_names, [end], spread_by=[other], sample_from=edges)
+def _also_to_pool(rows: DataFrame) -> DataFrame:
+    """Repeat, addressed to the pool, each row whose ``target`` has no ``outbound`` weight."""
     return (
-        renamed.where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
+        rows.withColumn("to_pool", F.expr("explode(array(false, true))"))
+        .where("NOT to_pool OR outbound = 0")
+        .withColumn("target", F.expr("IF(to_pool, 0, target)"))
+        .drop("outbound")
     )

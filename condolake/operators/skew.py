@@ -29,6 +29,7 @@ DEFAULT_SMALL_INPUT_BYTES = 8 << 20
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLES_PER_HOT_KEY = 50
+_PAIRS_PER_ROW = 50
 _BYTES_PER_PARSING_TASK = 256 << 10
 _BYTES_PER_FILE_SPLIT = 4 << 20
 
@@ -79,16 +80,19 @@ def use_idle_cores(messages: DataFrame) -> DataFrame:
     return messages.repartition(tasks, "msg_partition", "msg_offset")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> list[HotKey]:
     """The most frequent keys in a sample of ``rows``, at most one per shuffle partition.
 
     Any key left out is below ``hotKeyRows`` or smaller than an average partition. The
     pieces number at most three per partition in all. The sample only decides how work is
     divided; no result depends on it.
+
+    Args:
+        row_cost: How many rows' worth of work one row may cause. It lowers the threshold.
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = int(conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = max(2, int(conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))) // row_cost)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     found = (
         rows.select(key_hash(keys).alias("key_hash"))
@@ -156,7 +160,8 @@ def grid_join(
     their own.
     """
     hot_left, hot_right = (
-        [] if is_small(side) else find_hot_keys(side, keys) for side in (left, right)
+        [] if is_small(side) else find_hot_keys(side, keys, _PAIRS_PER_ROW)
+        for side in (left, right)
     )
     left, right, row = _salt(left, right, keys, hot_left, left_spread_by, "_grid_row")
     right, left, column = _salt(right, left, keys, hot_right, right_spread_by, "_grid_column")

@@ -8,10 +8,10 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from condolake.sources.filesystem import ScratchFolder
 
@@ -89,12 +89,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """:func:`materialize`, and the value of one aggregate over the stored rows."""
-    stored = materialize(rows)
-    return stored, stored.agg(aggregate).first()[0]
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from condolake.operators.frames import no_rows, union_all
 from condolake.sources.filesystem import Location
+from condolake.sources.folders import stream_files
 
 BATCH_PREFIX = "batch="
 _GENERATIONS = "_generations"
@@ -85,9 +86,23 @@ class AppendLog:
             frames.append(self._scan([self.folder.path], recursive=False))
         return union_all(frames)
 
+    def stream(self, **limits: int | None) -> DataFrame:
+        """The rows of each append as it arrives. Rewrites are not seen, so none repeats.
+
+        A stream must therefore have read an entry before a retention job removes it.
+        """
+        schema = self.read().schema
+        paths = [self.folder.path]
+        if (self.folder / _SINK_LOG).exists():
+            paths.append(f"{self.folder.path}/{BATCH_PREFIX}*")
+        return union_all(stream_files(self.spark, path, schema, **limits) for path in paths)
+
     def has(self, batch: str) -> bool:
         return (self.folder / f"{BATCH_PREFIX}{batch}").exists()
 
+    def count_batches(self) -> int:
+        return (self.folder / f"{BATCH_PREFIX}*").count_matches()
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, unless a batch of this name was added before."""
         batch = batch or f"load-{uuid.uuid4().hex}"

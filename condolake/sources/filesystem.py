@@ -20,12 +20,19 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def count_matches(self) -> int:
+        """How many paths match this one as a glob. Much quicker than fetching their names."""
+        return len(self._fs.globStatus(self._path))
+
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from condolake.sources.filesystem import Location
+
 # RFC 4180 quoting. Null is written as nothing and empty text as "".
 _CSV_DIALECT = {"header": "false", "quote": '"', "escape": '"', "lineSep": "\n"}
 
@@ -52,6 +54,7 @@ def stream_files(
         maxFileAge="36500d",
         **{name: limit for name, limit in limits.items() if limit is not None},
     )
-    # Spark streams a single file only if it is named by a pattern.
-    parent, separator, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    if Location(spark, path).is_file():
+        # Spark streams a single file only if it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)

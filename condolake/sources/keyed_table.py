@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from condolake.functions.compare import same_values
-from condolake.operators.skew import is_small
+from condolake.operators.incremental import within_span
 from condolake.operators.versions import greatest_per_key
-from condolake.sources.append_log import AppendLog, Contents
+from condolake.sources.append_log import AppendLog
 from condolake.sources.filesystem import Location
 
 # Whether to fold is decided after every so many batches, and never put off beyond the limit.
@@ -26,17 +26,6 @@ FOLD_CHECK_INTERVAL = 16
 MAX_UNFOLDED_BATCHES = 512
 
 
-def within_span(stored: DataFrame, probe: DataFrame, column: str) -> DataFrame:
-    """Drop stored rows outside the range of a non-null column of ``probe``.
-
-    The bounds reach the Parquet scan, which then skips the files and pages beyond them.
-    """
-    if is_small(stored):
-        return stored
-    low, high = probe.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
-
-
 class KeyedTable(ABC):
     """The table in ``folder``. Subclasses say how the rows of one key combine."""
 
@@ -75,15 +64,13 @@ class KeyedTable(ABC):
         return self.log.has(batch)
 
     def load(self, rows: DataFrame) -> None:
-        """Give a table that is still empty its first rows, which must be one per key."""
-        contents = self.log.contents()
-        if not contents:
-            self.log.rewrite(contents, self.conform(rows).write.parquet)
+        """Store the rows that the table starts from, one per key. A second load does nothing."""
+        self.log.append(self.conform(rows), "initial")
 
     def merge(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge the rows in, unless a batch of this name was merged before."""
         self.log.append(self.combine(self.conform(rows)).sortWithinPartitions(*self.keys), batch)
-        if self._worth_folding(self.log.contents()):
+        if self.log.count_batches() % FOLD_CHECK_INTERVAL == 0 and self._worth_folding():
             self.fold()
 
     def fold(self) -> None:
@@ -99,11 +86,9 @@ class KeyedTable(ABC):
             *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
         )
 
-    def _worth_folding(self, contents: Contents) -> bool:
-        batches = len(contents.live)
-        if batches == 0 or batches % FOLD_CHECK_INTERVAL:
-            return False
-        if not contents.generations or batches >= MAX_UNFOLDED_BATCHES:
+    def _worth_folding(self) -> bool:
+        contents = self.log.contents()
+        if not contents.generations or len(contents.live) >= MAX_UNFOLDED_BATCHES:
             return True
         merged = sum((self.log.folder / name).size_in_bytes() for name in contents.live)
         return 2 * merged >= Location(self.log.spark, contents.generations[-1]).size_in_bytes()

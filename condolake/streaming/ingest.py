@@ -19,10 +19,10 @@ from condolake.operators.changes import change_messages
 from condolake.operators.envelopes import after_images, wire_columns
 from condolake.operators.feed_audits import unreadable_messages
 from condolake.operators.flat import POSITION, decode_flat, raw_schema, sound_rows
+from condolake.operators.incremental import not_yet_stored
 from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
 from condolake.sources.folders import append_csv, append_parquet, read_csv
-from condolake.sources.keyed_table import within_span
 from condolake.sources.messages import MessageSource
 from condolake.streaming.preview import show_batch
 from condolake.streaming.runner import Stream, each_batch, run_streams
@@ -57,7 +57,8 @@ def ingest_flat(
         if preview_rows:
             show_batch(rows, f"{feed.topic(table)}, batch {batch}", preview_rows)
         if quarantine_root:
-            rows = _set_corrupt_aside(rows, f"{quarantine_root}/{feed.folder(table)}", batch)
+            rows, corrupt = _sound_and_corrupt(rows)
+            AppendLog(spark, f"{quarantine_root}/{feed.folder(table)}").append(corrupt, batch)
         AppendLog(spark, f"{raw_root}/{feed.folder(table)}").append(rows, batch)
 
     run_streams(spark, source, _flat_streams(land, checkpoint_root, tables, feed))
@@ -79,11 +80,10 @@ def recover_flat_ingest(
     """
 
     def land(table: Table, messages: DataFrame, batch: str) -> None:
-        decoded = decode_flat(messages, table, feed)
-        records = _set_corrupt_aside(decoded, f"{quarantine_root}/{feed.folder(table)}", batch)
-        log = AppendLog(spark, f"{raw_root}/{feed.folder(table)}", raw_schema(table))
-        held = within_span(log.read(), records, "msg_offset").select(*POSITION).distinct()
-        log.append(records.join(held, list(POSITION), "left_anti").select(*records.columns), batch)
+        sound, corrupt = _sound_and_corrupt(decode_flat(messages, table, feed))
+        for root, rows in ((quarantine_root, corrupt), (raw_root, sound)):
+            log = AppendLog(spark, f"{root}/{feed.folder(table)}", rows.schema)
+            log.append(not_yet_stored(rows, log.read(), POSITION, span="msg_offset"), batch)
 
     run_streams(spark, source, _flat_streams(land, checkpoint_root, tables, feed))
 
@@ -177,11 +177,10 @@ def _envelope_streams(
     ]
 
 
-def _set_corrupt_aside(decoded: DataFrame, folder: str, batch: str) -> DataFrame:
+def _sound_and_corrupt(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     stored = materialize(decoded)
     corrupt = stored.where("corrupt_body IS NOT NULL").select(*POSITION, "msg_ts", "corrupt_body")
-    AppendLog(decoded.sparkSession, folder).append(corrupt, batch)
-    return sound_rows(stored)
+    return sound_rows(stored), corrupt
 
 
 def _operation_schema(table: Table) -> StructType:

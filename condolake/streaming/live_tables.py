@@ -11,11 +11,12 @@ from condolake.jobs.replicas import Replica
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, TRANSACTIONS, Feed, Table
 from condolake.operators.changes import CHANGE_KEY, change_messages, committed_before, drop_resends
 from condolake.operators.flat import flat_records
+from condolake.operators.incremental import not_yet_stored
 from condolake.operators.marts import DAILY_BY_TYPE, MART_SCHEMAS, daily_by_type
 from condolake.operators.normalize import normalize
 from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
-from condolake.sources.keyed_table import TotalsTable, within_span
+from condolake.sources.keyed_table import TotalsTable
 from condolake.sources.messages import MESSAGE_SCHEMA
 from condolake.streaming.runner import StatefulJob
 
@@ -131,9 +132,7 @@ class DedupedChangeLog(StatefulJob):
     def apply(self, messages: DataFrame, batch: str) -> None:
         changes = drop_resends(change_messages(messages, self.tables, self.feed))
         if self.log.contents():
-            changes = materialize(changes)
-            seen = within_span(self.log.read(), changes, "lsn")
-            changes = changes.join(seen, list(CHANGE_KEY), "left_anti")
+            changes = not_yet_stored(materialize(changes), self.log.read(), CHANGE_KEY, span="lsn")
         self.log.append(changes.sortWithinPartitions("lsn"), batch)
 
     def read(self) -> DataFrame:

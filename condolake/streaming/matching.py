@@ -11,10 +11,11 @@ from condolake.model import ENVELOPE_FEED, PROPERTIES, RESIDENTS, TRANSACTIONS,
 from condolake.operators.changes import ROW_KEY, change_messages, first_sent, of_table
 from condolake.operators.envelopes import typed_columns
 from condolake.operators.flat import ORIGIN_FIELDS
-from condolake.operators.skew import grid_join, is_small, lookup
+from condolake.operators.incremental import not_yet_stored, within_span
+from condolake.operators.skew import grid_join, lookup
 from condolake.runtime import concurrently, materialize
 from condolake.sources.append_log import AppendLog
-from condolake.sources.keyed_table import LatestTable, TotalsTable, within_span
+from condolake.sources.keyed_table import LatestTable, TotalsTable
 from condolake.streaming.runner import StatefulJob
 
 
@@ -124,13 +125,8 @@ class UpdatesAfterTransactions(StatefulJob):
 
     def _stored_near(self, side: LatestTable, news: DataFrame) -> DataFrame:
         """The stored changes close enough in time to pair with any of ``news``."""
-        copies = side.log.read()
-        if is_small(copies):
-            return side.read().withColumn("weight", F.lit(1))
-        low, high = news.agg(F.min("commit_ms"), F.max("commit_ms")).first()
-        reach = F.lit(self.within_ms)
-        near = F.col("commit_ms").between(F.lit(low) - reach, F.lit(high) + reach)
-        return side.matching(copies.where(near), side.keys, span="lsn").withColumn("weight", F.lit(1))
+        near = within_span(side.log.read(), news, "commit_ms", margin=self.within_ms)
+        return side.matching(near, side.keys, span="lsn").withColumn("weight", F.lit(1))
 
 
 class HoldForParents(StatefulJob):
@@ -167,8 +163,7 @@ class HoldForParents(StatefulJob):
         }
         concurrently(self.spark, lambda state: state.merge(offered[state], batch), offered)
 
-        gone = within_span(self.released.read(), inserts, "lsn")
-        fresh = self.transactions.combine(inserts).join(gone, self.transactions.keys, "left_anti")
+        fresh = not_yet_stored(inserts, self.released.read(), self.transactions.keys, span="lsn")
         held = self.pending.contents()
         waiting = self.transactions.combine(self.pending.read(held).unionByName(fresh))
         checked = materialize(self._with_parents(waiting, sample_from=inserts))

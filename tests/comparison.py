@@ -21,6 +21,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(expand(sql)))
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
