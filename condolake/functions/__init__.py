@@ -1 +1 @@
-"""Column expressions. All but one run in the JVM, and none fails on bad input."""
+"""Column expressions. All run in the JVM, and none fails on bad input."""

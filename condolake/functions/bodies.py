@@ -12,30 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-_MARKER = "condolake_frame_marker"
-_ITEMS = "condolake_frame_items"
-_ERROR = "condolake_frame_error"
+_MARKER = "condolake_marker"
+_ITEMS = "condolake_items"
+_ERROR = "condolake_error"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_framed(body: Column, schema: StructType) -> Column:
-    """Parse the body inside its frame. :func:`framed_object` takes the object out."""
+def parse_strictly(body: Column, schema: StructType) -> Column:
+    """The body's fields; null if it is unreadable or a field has the wrong JSON type."""
     text = F.try_validate_utf8(body.cast("string"))
     framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     item = StructType([*schema.fields, StructField(_MARKER, BooleanType())])
     frame = StructType([StructField(_ITEMS, ArrayType(item)), StructField(_ERROR, StringType())])
-    return F.from_json(framed, frame, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR})
-
-
-def framed_object(frame: Column) -> Column:
-    """The parsed object; null if the body is unreadable or a field has the wrong JSON type."""
-    return F.when(_is_intact(frame), F.get(frame[_ITEMS], 0).dropFields(_MARKER))
+    parsed = F.from_json(framed, frame, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR})
+    # Mapping over a one-element array lets the result be used repeatedly but parsed once.
+    return F.get(F.transform(F.array(parsed), _sole_object), 0)
 
 
 def is_readable(body: Column) -> Column:
-    """Whether the body is UTF-8 text of exactly one JSON object. Never null."""
-    frame = parse_framed(body, StructType())
-    return F.coalesce(F.exists(F.array(frame), _is_intact), F.lit(False))
+    """Whether the body is UTF-8 text of exactly one JSON object."""
+    return F.isnotnull(parse_strictly(body, StructType([StructField("unused", StringType())])))
 
 
 def parse_leniently(body: Column, schema: StructType | str) -> Column:
@@ -43,16 +39,7 @@ def parse_leniently(body: Column, schema: StructType | str) -> Column:
     return F.when(is_readable(body), F.from_json(body.cast("string"), schema, _STANDARD_JSON))
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, which Spark evaluates exactly once per row.
-
-    A filter on an ordinary derived column is pushed below it with a copy of its expression
-    for every use, which would parse each body several times.
-    """
-    return F.explode_outer(F.array(value))
-
-
-def _is_intact(frame: Column) -> Column:
+def _sole_object(frame: Column) -> Column:
     items = frame[_ITEMS]
-    holds_one_object = (F.size(items) == 2) & F.isnotnull(F.get(items, 0))
-    return F.isnull(frame[_ERROR]) & holds_one_object & F.get(items, 1)[_MARKER]
+    intact = F.isnull(frame[_ERROR]) & F.get(items, 1)[_MARKER]
+    return F.when(intact, F.get(items, 0).dropFields(_MARKER))

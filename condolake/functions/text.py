@@ -1,20 +1,16 @@
 """Comparison keys for names that people type in different ways."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def decompose(text: Column) -> Column:
-    """Unicode canonical decomposition (NFD). Spark has no built-in for it, but Arrow has."""
-
-    @F.arrow_udf(StringType())
-    def nfd(batch: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(batch, "NFD")
-
-    return nfd(text)
+    """Unicode canonical decomposition (NFD), by the ICU library that ships with Spark."""
+    compatibility = F.lit(False)
+    nfd = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, compatibility)
+    return F.when(text.isNotNull(), nfd)
 
 
 def fold_name(name: Column) -> Column:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condolake.functions.compare import same_values
 from condolake.functions.utc import day_key, utc_date
 from condolake.operators.flat import POSITION
+from condolake.operators.frames import constant_rows
 from condolake.operators.skew import input_bytes
 from condolake.runtime import materialize, scratch_scope
 from condolake.sources.append_log import AppendLog
@@ -40,10 +39,7 @@ def compact_raw_table(
 
     def write(path: str) -> None:
         # Small files say little about the size of large ones, so measure the rows as rewritten.
-        staged = materialize(messages)
-        files = max(1, math.ceil(input_bytes(staged) / file_bytes))
-        layout = ["ingest_month", *POSITION]
-        arranged = staged.repartitionByRange(files, *layout).sortWithinPartitions(*layout)
+        arranged = _one_task_per_file(materialize(messages), file_bytes)
         arranged.write.partitionBy("ingest_month").parquet(path)
         confirm_no_loss(old, spark.read.schema(messages.schema).parquet(path))
 
@@ -54,11 +50,31 @@ def compact_raw_table(
 def confirm_no_loss(old: DataFrame, new: DataFrame) -> None:
     """Raise :class:`LostMessagesError` unless every position in ``old`` is in ``new``."""
     positions = old.select(*POSITION).distinct().alias("old")
-    lost = positions.join(new.alias("new"), same_values("old", "new", POSITION), "left_anti").first()
+    same_position = same_values("old", "new", POSITION)
+    lost = positions.join(new.alias("new"), same_position, "left_anti").first()
     if lost:
         raise LostMessagesError(f"partition {lost[0]}, offset {lost[1]} is not in the new files")
 
 
+def _one_task_per_file(stored: DataFrame, file_bytes: int) -> DataFrame:
+    """Divide each month evenly among as many tasks as it needs files."""
+    months = stored.groupBy("ingest_month").count().collect()
+    row_bytes = input_bytes(stored) / max(1, sum(rows for _, rows in months))
+    shares, tasks = [], 0
+    for month, rows in months:
+        files = max(1, int(rows * row_bytes / file_bytes + 0.5))
+        shares.append({"_month": month, "_first_task": tasks, "_files": files})
+        tasks += files
+    layout = constant_rows(stored.sparkSession, shares, "_month string, _first_task int, _files int")
+    task = F.col("_first_task") + F.pmod(F.hash(*stored.columns), F.col("_files"))
+    return (
+        stored.join(F.broadcast(layout), F.expr("ingest_month <=> _month"))
+        .repartitionById(max(1, tasks), task)
+        .select(*stored.columns)
+        .sortWithinPartitions("ingest_month", "msg_offset")
+    )
+
+
 def _drop_copies(raw: DataFrame) -> DataFrame:
     """Rows without a position predate its recording. Equal ones may be different messages."""
     placed = F.isnotnull("msg_offset")

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from condolake.functions.once import columns_evaluated_once
 from condolake.functions.utc import midnight_ms
 from condolake.functions.wire import parse_integer
 from condolake.model import ENVELOPE_FEED, TABLES, Feed, Table, all_columns, all_fields
@@ -45,14 +46,14 @@ def inspect_envelopes(
         f"envelope.before.`{table.key}`, envelope.after.`{table.key}`)"
         for table in tables
     )
-    described = parsed.withColumns(
-        {
-            "row_id": parse_integer(F.expr(f"CASE table_name {id_by_table} END")),
-            "lsn": parse_integer(F.col("envelope.source.lsn")),
-            "op": F.col("envelope.op"),
-            "commit_ms": parse_integer(F.col("envelope.source.ts_ms")),
-            **{image: own_image(f"envelope.{image}", tables) for image in images},
-        }
+    identity = columns_evaluated_once(
+        parse_integer(F.expr(f"CASE table_name {id_by_table} END")).alias("row_id"),
+        parse_integer(F.col("envelope.source.lsn")).alias("lsn"),
+        F.col("envelope.op"),
+        parse_integer(F.col("envelope.source.ts_ms")).alias("commit_ms"),
+    )
+    described = parsed.select("*", identity).withColumns(
+        {image: own_image(f"envelope.{image}", tables) for image in images}
     )
     fault = F.expr("""
         CASE WHEN envelope IS NULL THEN 'unreadable'

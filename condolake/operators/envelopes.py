@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from condolake.functions.bodies import evaluated_once, framed_object, parse_framed, parse_leniently
+from condolake.functions.bodies import parse_leniently, parse_strictly
+from condolake.functions.once import evaluated_once
 from condolake.functions.topics import table_name
 from condolake.functions.wire import decode_text, parse_integer
 from condolake.model import (
@@ -63,13 +64,9 @@ def parse_envelopes(messages: DataFrame, **objects: Sequence[str]) -> DataFrame:
     """
     schema = envelope_schema(**objects)
     body = F.col("msg_value")
-    envelope = F.coalesce(framed_object(F.col("frame")), parse_leniently(body, schema))
-    return (
-        use_idle_cores(without_tombstones(messages))
-        .withColumn("frame", evaluated_once(parse_framed(body, schema)))
-        .withColumn("envelope", evaluated_once(envelope))
-        .drop("frame")
-    )
+    envelope = F.coalesce(parse_strictly(body, schema), parse_leniently(body, schema))
+    bodies = use_idle_cores(without_tombstones(messages))
+    return bodies.withColumn("envelope", evaluated_once(envelope))
 
 
 def table_envelopes(
@@ -84,8 +81,11 @@ def own_image(image: str, tables: Sequence[Table]) -> Column:
     """A row image with null in the columns that belong only to other tables."""
     members = []
     for name in all_columns(tables):
-        owners = ", ".join(f"'{table.name}'" for table in tables if name in table.columns)
-        members.append(f"IF(table_name IN ({owners}), {image}.`{name}`, NULL) AS `{name}`")
+        value = f"{image}.`{name}`"
+        owners = [f"'{table.name}'" for table in tables if name in table.columns]
+        if len(owners) < len(tables):
+            value = f"IF(table_name IN ({', '.join(owners)}), {value}, NULL)"
+        members.append(f"{value} AS `{name}`")
     return F.expr(f"struct({', '.join(members)})")
 
 

@@ -7,13 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from condolake.functions.bodies import (
-    evaluated_once,
-    framed_object,
-    is_readable,
-    parse_framed,
-    parse_leniently,
-)
+from condolake.functions.bodies import is_readable, parse_leniently, parse_strictly
+from condolake.functions.once import evaluated_once
 from condolake.functions.topics import table_name
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table
 from condolake.operators.changes import inspect_envelopes
@@ -35,9 +30,7 @@ def faulty_flat_messages(messages: DataFrame, table: Table, feed: Feed = FLAT_FE
     body = F.col("msg_value")
     return (
         without_tombstones(route(messages, feed.topic(table)))
-        .withColumn("frame", evaluated_once(parse_framed(body, table.wire_schema)))
-        .where(F.isnull(framed_object(F.col("frame"))))
-        .drop("frame")
+        .where(F.isnull(parse_strictly(body, table.wire_schema)))
         .withColumn("reason", F.when(is_readable(body), "bad_id").otherwise("unreadable"))
     )
 

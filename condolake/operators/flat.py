@@ -16,7 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from condolake.functions.bodies import evaluated_once, framed_object, parse_framed
+from condolake.functions.bodies import parse_strictly
+from condolake.functions.once import evaluated_once
 from condolake.model import FLAT_FEED, Feed, Table
 from condolake.operators.routing import route, without_tombstones
 
@@ -45,11 +46,10 @@ def decode_flat(messages: DataFrame, table: Table, feed: Feed = FLAT_FEED) -> Da
     A body is *corrupt* if it is unreadable or one of its ids is neither null nor a 64-bit
     JSON integer. Its row has null in all own columns and the body in ``corrupt_body``.
     """
-    frame = parse_framed(F.col("msg_value"), table.wire_schema)
+    record = parse_strictly(F.col("msg_value"), table.wire_schema)
     return (
         without_tombstones(route(messages, feed.topic(table)))
-        .withColumn("frame", evaluated_once(frame))
-        .withColumn("record", evaluated_once(framed_object(F.col("frame"))))
+        .withColumn("record", evaluated_once(record))
         .selectExpr(
             "record.*",
             *[field.name for field in ORIGIN_FIELDS],

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condolake.functions.compare import differing_columns
+from condolake.functions.once import columns_evaluated_once
 from condolake.model import Table
 from condolake.operators.changes import ROW_KEY, of_table
 from condolake.operators.envelopes import typed_columns
@@ -116,10 +117,9 @@ def changed_since(raw: DataFrame, table: Table, in_old_snapshot: Column) -> Data
         )
     )
     # Equal text decodes alike, so only the rows whose text differs need decoding.
+    typed = [F.struct(*typed_columns(side, table.fields)).alias(side) for side in ("old", "new")]
     decoded = versions.where("NOT old <=> new").select(
-        "row_id",
-        F.isnull("old").alias("added"),
-        *[F.struct(*typed_columns(side, table.fields)).alias(side) for side in ("old", "new")],
+        "row_id", F.isnull("old").alias("added"), columns_evaluated_once(*typed)
     )
     columns = differing_columns("old", "new", table.columns)
     return decoded.where("added OR NOT old <=> new").select(

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from condolake.functions.utc import utc_date
+from condolake.model import MONEY
 from condolake.operators.reports import with_property
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
 HLL_LOG_REGISTERS = 14
-# A quantile's rank is off by at most 1/2000 of its group.
-QUANTILE_ACCURACY = 2000
+# With this many items a quantile's rank is within 0.15% in 99 cases of 100.
+KLL_ITEMS = 2000
+MERGING_TASKS = 256
 
 
 def buyer_sketches(transactions: DataFrame, properties: DataFrame) -> DataFrame:
@@ -39,23 +41,47 @@ def buyer_totals(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame, properties: DataFrame) -> DataFrame:
     """The spread of amounts per property type and year."""
-    groups = with_property(transactions, properties, "tipo").groupBy(
-        "tipo", F.year("data_transacao").alias("transaction_year")
+    amounts = with_property(transactions, properties, "tipo").selectExpr(
+        "tipo", "year(data_transacao) AS transaction_year", "bigint(valor_transacao * 100) AS cents"
     )
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return _quantiles(groups, "valor_transacao", levels, F.count("*").alias("transactions"))
+    return quantiles(amounts, ["tipo", "transaction_year"], "cents", levels).select(
+        "tipo",
+        "transaction_year",
+        F.col("size").alias("transactions"),
+        *[F.expr(f"{name} * 0.01").cast(MONEY).alias(name) for name in levels],
+    )
 
 
 def capture_lag(sent: DataFrame) -> DataFrame:
     """The time from commit to broker per table and day, leaving out the initial copy."""
-    groups = (
-        sent.where("op != 'r'")
-        .withColumn("lag_ms", F.try_subtract(F.unix_millis("msg_ts"), "commit_ms"))
-        .groupBy("table_name", utc_date("msg_ts").alias("sent_date"))
+    lags = sent.where("op != 'r'").select(
+        "table_name",
+        utc_date("msg_ts").alias("sent_date"),
+        F.try_subtract(F.unix_millis("msg_ts"), "commit_ms").alias("lag_ms"),
     )
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    exact = [F.count("*").alias("messages"), F.max("lag_ms").alias("max_ms")]
-    return _quantiles(groups, "lag_ms", levels, *exact)
+    summary = quantiles(lags, ["table_name", "sent_date"], "lag_ms", levels)
+    return summary.withColumnsRenamed({"size": "messages", "greatest": "max_ms"})
+
+
+def quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+) -> DataFrame:
+    """Each group's exact ``size`` and ``greatest`` non-null integer, and the named quantiles."""
+    parts = _in_parts(rows.where(F.isnotnull(value)), keys).agg(
+        F.count("*").alias("size"),
+        F.max(value).alias("greatest"),
+        F.kll_sketch_agg_bigint(value, KLL_ITEMS).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_bigint("sketch", KLL_ITEMS)
+    groups = parts.groupBy(*keys).agg(
+        F.sum("size").alias("size"),
+        F.max("greatest").alias("greatest"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit([*levels.values()])).alias("estimates"),
+    )
+    named = {name: F.get("estimates", index) for index, name in enumerate(levels)}
+    return groups.withColumns(named).drop("estimates")
 
 
 def frequent_ids(rows: DataFrame, column: str, share: float = 0.005) -> DataFrame:
@@ -68,18 +94,22 @@ def frequent_ids(rows: DataFrame, column: str, share: float = 0.005) -> DataFram
     reported = math.ceil(1 / (share - 2 * slack))
     # A sketch with m counters miscounts by at most 3.5 / m of the total.
     counters = math.ceil(3.5 / slack)
-    summary = rows.where(F.isnotnull(column)).agg(
-        F.expr(f"approx_top_k(`{column}`, {reported}, {counters})").alias("top"),
-        F.count("*").alias("total"),
+    parts = _in_parts(rows.where(F.isnotnull(column)), keys=[]).agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias("sketch"),
+        F.count("*").alias("size"),
+    )
+    # Grouped by a constant: without any group, Spark's merge fails in a task that has no rows.
+    merged = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("size").alias("total"),
+    )
+    listed = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {reported})) AS (hot_id, occurrences)", "total"
     )
-    listed = summary.selectExpr("inline(top) AS (hot_id, occurrences)", "total")
     return listed.where(F.col("occurrences") >= F.col("total") * (share - slack))
 
 
-def _quantiles(
-    groups: GroupedData, value: str, levels: Mapping[str, float], *exact: Column
-) -> DataFrame:
-    estimates = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
-    summary = groups.agg(*exact, estimates.alias("estimates"))
-    named = {name: F.get("estimates", index) for index, name in enumerate(levels)}
-    return summary.withColumns(named).drop("estimates")
+def _in_parts(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group so that no one task has to merge the sketches of every task that saw a key."""
+    part = F.spark_partition_id() % MERGING_TASKS
+    return rows.withColumn("part", part).groupBy(*keys, "part")

@@ -50,5 +50,8 @@ def _pick(
     extras: Sequence[Column],
 ) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(chooser(values, F.struct(*order)).alias("picked"), *extras)
+    # Spark sorts these groups, and sorts faster if the first key is not a shared label.
+    types = dict(rows.dtypes)
+    groups = rows.groupBy(*sorted(keys, key=lambda name: types[name] == "string"))
+    picked = groups.agg(chooser(values, F.struct(*order)).alias("picked"), *extras)
     return picked.select(*keys, "picked.*", *picked.columns[len(keys) + 1 :])

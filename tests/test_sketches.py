@@ -4,11 +4,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from condolake.operators.sketches import frequent_ids
+from condolake.operators.sketches import frequent_ids, quantiles
 from condolake.plans.feeds.queries import approx_capture_lag, approx_hot_keys
 from condolake.plans.reports.queries import approx_active_residents, approx_amount_quantiles
+from tests.builders import bag
 from tests.comparison import sql_rows
-from tests.fixtures import data_dir
+from tests.fixtures import data_dir, session_settings
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -96,3 +97,11 @@ def test_an_id_at_the_threshold_is_found_among_more_ids_than_the_sketch_has_coun
     (found,) = frequent_ids(spark.range(0, 400_000, 1, 16).selectExpr(ids), "id").collect()
     assert (found.hot_id, found.total) == (-1, 400_000)
     assert found.occurrences == pytest.approx(2000, abs=400)
+
+
+def test_sketches_merge_although_some_tasks_have_no_rows(spark):
+    ids = spark.range(0, 2, 1, 6)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert bag(frequent_ids(ids, "id")) == bag([(0, 1, 2), (1, 1, 2)])
+        medians = quantiles(ids, ["id"], "id", {"median": 0.5})
+        assert bag(medians, "id", "median") == bag([(0, 0), (1, 1)])
