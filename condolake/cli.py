@@ -19,6 +19,7 @@ from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table
 from condolake.operators.changes import deleted_ids
 from condolake.plans.catalog import all_queries
 from condolake.runtime import build_session
+from condolake.sources.append_log import AppendLog
 from condolake.sources.lake import Lake
 from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource, KafkaSource, MessageSource
 from condolake.streaming import ingest
@@ -53,6 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, _lake, _messages, _tables, _prefix(FLAT_FEED)).add_argument(
         "--preview", type=int, default=0, metavar="ROWS", help="print each batch's first rows"
     )
+    add("subscribe", _subscribe, _lake, _messages).add_argument(
+        "--topics", nargs="+", required=True, help="topics to copy into the lake's archive"
+    )
     add("recover", _recover, _lake, _messages, _tables, _prefix(FLAT_FEED))
     add("ingest-csv", _ingest_csv, _lake, _messages, _tables, _prefix(ENVELOPE_FEED))
     add("replicate", _replicate, _lake, _messages, _one_table, _prefix(ENVELOPE_FEED))
@@ -67,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("erase", _erase, _lake, _one_table, _prefix(FLAT_FEED)).add_argument(
         "--envelopes", required=True, help="archive of the envelope feed, which has the deletes"
     )
+    add("superseded", _superseded).add_argument("folder", help="a raw or keyed table")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="dataset folder")
@@ -109,7 +114,9 @@ def _messages(command: argparse.ArgumentParser) -> None:
     command.add_argument("--start-at", choices=["earliest", "latest"], default="earliest")
     command.add_argument("--follow", action="store_true", help="keep waiting for new messages")
     command.add_argument("--batch-seconds", type=int, default=10)
-    command.add_argument("--rate", type=int, default=1000, help="Kafka records/s per partition")
+    command.add_argument(
+        "--rate", type=int, default=1000, help="Kafka records per second and partition; 0: no limit"
+    )
     command.add_argument("--partitions", type=int, default=1, help="Kafka partitions per topic")
     command.add_argument("--batch-files", type=int, help="most archive files in one batch")
 
@@ -117,7 +124,7 @@ def _messages(command: argparse.ArgumentParser) -> None:
 def _source(args: Arguments) -> MessageSource:
     pace = {"start_at": args.start_at, "follow": args.follow, "batch_seconds": args.batch_seconds}
     if args.kafka:
-        return KafkaSource(args.kafka, args.rate, args.partitions, **pace)
+        return KafkaSource(args.kafka, args.rate or None, args.partitions, **pace)
     return ArchiveSource(args.archive, args.batch_files, **pace)
 
 
@@ -133,6 +140,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _subscribe(spark: SparkSession, args: Arguments) -> None:
+    """Copy the messages of some topics, byte for byte, into the lake's archive."""
+    folders = args.lake.folder("archive/subscribed"), args.lake.checkpoints("archive/subscribed")
+    ingest.archive_topics(spark, _source(args), args.topics, *folders)
+
+
 def _recover(spark: SparkSession, args: Arguments) -> None:
     """After lost checkpoints, append only the flat records that the raw layer lacks."""
     folders = args.lake.raw, args.lake.checkpoints("raw"), args.lake.quarantine
@@ -193,6 +206,12 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     erase_rows(args.lake, table, deleted_ids(envelopes, table), args.feed)
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the paths of a table that a retention job may remove."""
+    for path in AppendLog(spark, args.folder).superseded():
+        print(path)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a dataset folder."""
     query = all_queries()[args.name]

@@ -65,7 +65,9 @@ def _one_task_per_file(stored: DataFrame, file_bytes: int) -> DataFrame:
         files = max(1, int(rows * row_bytes / file_bytes + 0.5))
         shares.append({"_month": month, "_first_task": tasks, "_files": files})
         tasks += files
-    layout = constant_rows(stored.sparkSession, shares, "_month string, _first_task int, _files int")
+    layout = constant_rows(
+        stored.sparkSession, shares, "_month string, _first_task int, _files int"
+    )
     task = F.col("_first_task") + F.pmod(F.hash(*stored.columns), F.col("_files"))
     return (
         stored.join(F.broadcast(layout), F.expr("ingest_month <=> _month"))

@@ -22,11 +22,15 @@ from condolake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
+# What Spark calls the folder of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def erase_rows(lake: Lake, table: Table, ids: DataFrame, feed: Feed = FLAT_FEED) -> None:
     """Erase the rows whose row id is in ``ids`` from the raw table and all its snapshots.
 
-    Files that a compaction has superseded are cleaned as well.
+    Files that a compaction has superseded are cleaned as well. What crashed writers left
+    unfinished cannot be read, so it is only reported, in a warning.
 
     Raises:
         ValueError: If the raw folder holds files that were not appended as batches. They
@@ -38,6 +42,8 @@ def erase_rows(lake: Lake, table: Table, ids: DataFrame, feed: Feed = FLAT_FEED)
     loose = [name for name in contents.live + contents.covered if not name.startswith(BATCH_PREFIX)]
     if loose:
         raise ValueError(f"cannot erase from {raw.folder.path}: {loose[0]} is not in a batch")
+    for path in raw.unfinished():
+        logger.warning("%s is an unfinished write and may still hold erased rows", path)
     snapshots = Location(spark, lake.snapshots) / feed.folder(table)
     folders = [raw.folder, snapshots, *[Location(spark, path) for path in contents.generations]]
     with scratch_scope(spark):
@@ -89,4 +95,6 @@ def _read_partitions(folder: Location, parts: Sequence[str], column: str) -> Dat
     paths = [f"{folder.path}/{name}" for name in parts]
     schema = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
     rows = spark.read.schema(schema.add(column, "string")).parquet(folder.path)
-    return rows.withColumn("_row", F.col("_metadata.row_index"))
+    return rows.withColumns(
+        {"_row": F.col("_metadata.row_index"), column: F.coalesce(column, F.lit(_NULL_PARTITION))}
+    )

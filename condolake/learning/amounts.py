@@ -74,8 +74,11 @@ def _with_effects(sales: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
     """Add ``explained``, the sum of each sale's effects."""
     rows = sales.withColumn("explained", F.lit(0.0))
     for factor, table in effects.items():
-        rows = lookup(rows, table, [factor], "left", spread_by=["transacao_id"], sample_from=sales)
-        rows = rows.withColumn("explained", F.expr("explained + coalesce(effect, 0)")).drop("effect")
+        rows = (
+            lookup(rows, table, [factor], "left", spread_by=["transacao_id"], sample_from=sales)
+            .withColumn("explained", F.expr("explained + coalesce(effect, 0)"))
+            .drop("effect")
+        )
     return rows
 
 

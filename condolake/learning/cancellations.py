@@ -37,8 +37,8 @@ def describe_transactions(
     Args:
         surviving: An export of the transactions. An id that it lacks was cancelled.
     """
-    first = least_per_key(identified(raw_transactions, TRANSACTIONS), ["transacao_id"], ARRIVAL_ORDER)
-    rows = normalize(first).join(
+    versions = identified(raw_transactions, TRANSACTIONS)
+    rows = normalize(least_per_key(versions, ["transacao_id"], ARRIVAL_ORDER)).join(
         surviving.selectExpr("transacao_id", "true AS survived"), "transacao_id", "left"
     )
     parents = {

@@ -36,7 +36,8 @@ def forecast_counts(counts: DataFrame, start: date, days: int = 28) -> DataFrame
     Only :func:`daily_counts` before ``start`` influence it. For comparison, ``baseline`` is
     the type's mean over the last four weeks and ``actual`` the day's true count so far.
     """
-    counts = materialize(counts.withColumn("day", F.datediff("data_transacao", date_literal(start))))
+    days_from_start = F.datediff("data_transacao", date_literal(start))
+    counts = materialize(counts.withColumn("day", days_from_start))
     past = counts.where("day < 0").withColumn(
         "recent", F.expr(f"IF(day >= {-7 * HISTORY_WEEKS}, transactions, 0)")
     )

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condolake.functions.bodies import is_readable, parse_leniently, parse_strictly
 from condolake.functions.once import evaluated_once
 from condolake.functions.topics import table_name
-from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table
-from condolake.operators.changes import inspect_envelopes
+from condolake.functions.wire import parse_integer
+from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table, text_schema
+from condolake.operators.changes import ROW_KEY, change_messages, inspect_envelopes
 from condolake.operators.frames import constant_rows, union_all
 from condolake.operators.ordered import previous_row, scan_in_order
 from condolake.operators.routing import route, without_tombstones
@@ -56,7 +57,8 @@ def schema_drift(
     )
     # Searching the reversed names finds the last of a repeated one. The added null name
     # occurs once in every body, so its count is the number of bodies.
-    last_value = "reverse(map_values(members))[array_position(reverse(map_keys(members)), name) - 1]"
+    from_end = "array_position(reverse(map_keys(members)), name)"
+    last_value = f"map_values(members)[size(members) - {from_end}]"
     fields = bodies.selectExpr(
         "table_name",
         "msg_ts",
@@ -102,6 +104,64 @@ def schema_drift(
     )
 
 
+def key_faults(
+    messages: DataFrame, tables: Sequence[Table] = TABLES, feed: Feed = ENVELOPE_FEED
+) -> DataFrame:
+    """The rows whose changes are not all sent under their own key in a single partition.
+
+    The broker keeps order only within a partition and compacts by key, so consumers that go
+    by arrival can end up with a stale version of these rows.
+    """
+    sent = change_messages(messages, tables, feed).withColumn("key_id", _key_id(tables))
+    per_partition = sent.groupBy(*ROW_KEY, "msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.expr("count_if(msg_key IS NULL)").alias("without_key"),
+        F.expr("count_if(msg_key IS NOT NULL AND NOT key_id <=> row_id)").alias("under_other_key"),
+    )
+    return (
+        per_partition.groupBy(*ROW_KEY)
+        .agg(
+            F.count("*").alias("partitions"),
+            *[F.sum(name).alias(name) for name in ("messages", "without_key", "under_other_key")],
+        )
+        .where("partitions > 1 OR without_key > 0 OR under_other_key > 0")
+    )
+
+
+def missing_tombstones(
+    messages: DataFrame, tables: Sequence[Table] = TABLES, feed: Feed = ENVELOPE_FEED
+) -> DataFrame:
+    """The deleted rows of which log compaction would leave a message on the broker.
+
+    Compaction keeps each key's last message in every partition, unless that is a tombstone.
+    """
+    tombstones = (
+        route(messages, feed.topics(tables))
+        .where("msg_value IS NULL")
+        .withColumn("table_name", table_name("topic"))
+        .withColumn("row_id", _key_id(tables))
+    )
+    per_partition = (
+        union_all([change_messages(messages, tables, feed), tombstones])
+        .groupBy(*ROW_KEY, "msg_partition")
+        .agg(
+            F.max("lsn").alias("last_lsn"),
+            F.expr("max(IF(op = 'd', lsn, NULL))").alias("delete_lsn"),
+            F.expr("max_by(op IS NOT NULL, msg_offset)").alias("lingers"),
+        )
+    )
+    return (
+        per_partition.groupBy(*ROW_KEY)
+        .agg(
+            F.max("last_lsn").alias("last_lsn"),
+            F.max("delete_lsn").alias("delete_lsn"),
+            F.count_if("lingers").alias("partitions"),
+        )
+        .where("delete_lsn = last_lsn AND partitions > 0")
+        .drop("last_lsn")
+    )
+
+
 def offset_gaps(positions: DataFrame) -> DataFrame:
     """The runs of absent offsets between present ones, per topic and partition.
 
@@ -133,3 +193,15 @@ def offset_gaps(positions: DataFrame) -> DataFrame:
             "run_start - previous.run_end - 1 AS missing",
         )
     )
+
+
+def _key_id(tables: Sequence[Table]) -> Column:
+    """The row id that a message's key names, or null."""
+    ids = [
+        F.when(
+            F.col("table_name") == table.name,
+            parse_strictly(F.col("msg_key"), text_schema([table.key]))[table.key],
+        )
+        for table in tables
+    ]
+    return F.explode_outer(F.transform(F.array(F.coalesce(*ids)), parse_integer))

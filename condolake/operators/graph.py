@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b").distinct())
     while not mappings or not edges.isEmpty():
         mappings.append(materialize(_representatives(edges, seed=len(mappings))))
-        edges = materialize(_contract(edges, mappings[-1]))
+        edges = materialize(_rename_ends(edges, mappings[-1]))
 
     labels = mappings.pop()
     for mapping in reversed(mappings):
@@ -73,7 +73,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, mapping: DataFrame) -> DataFrame:
+def _rename_ends(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     renamed = edges
     for end, other in (("a", "b"), ("b", "a")):
         new_names = mapping.toDF(end, f"new_{end}")

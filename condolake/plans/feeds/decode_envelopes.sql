@@ -10,7 +10,8 @@ SELECT table_name, msg_partition, msg_offset, body IS NOT NULL AS readable, op,
     IF('data_registro' IN own, body ->> '$.before.data_registro', NULL) AS before_data_registro,
     IF('data_transacao' IN own, body ->> '$.before.data_transacao', NULL) AS before_data_transacao,
     IF('valor' IN own, body ->> '$.before.valor', NULL) AS before_valor,
-    IF('valor_transacao' IN own, body ->> '$.before.valor_transacao', NULL) AS before_valor_transacao,
+    IF('valor_transacao' IN own, body ->> '$.before.valor_transacao', NULL)
+        AS before_valor_transacao,
     IF('condominio_id' IN own, body ->> '$.after.condominio_id', NULL) AS after_condominio_id,
     IF('morador_id' IN own, body ->> '$.after.morador_id', NULL) AS after_morador_id,
     IF('imovel_id' IN own, body ->> '$.after.imovel_id', NULL) AS after_imovel_id,

@@ -86,6 +86,16 @@ def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.offset_gaps(union_all([landed, *on_broker]))
 
 
+def audit_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose changes travel in several partitions, without a key or under a wrong one."""
+    return feed_audits.key_faults(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
+
+
+def audit_missing_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deleted rows that would outlive the broker's log compaction for want of a tombstone."""
+    return feed_audits.missing_tombstones(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
+
+
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the time from database commit to broker, per table and day."""
     return sketches.capture_lag(change_messages(Dataset(spark, data_dir).messages(ENVELOPE_FEED)))

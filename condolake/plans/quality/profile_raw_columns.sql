@@ -1,5 +1,7 @@
 WITH wire AS {{raw_rows}},
-counted AS (SELECT table_name, column_name, value, count(*) AS n FROM {{cells of wire}} GROUP BY ALL)
+counted AS (
+    SELECT table_name, column_name, value, count(*) AS n FROM {{cells of wire}} GROUP BY ALL
+)
 SELECT table_name, column_name,
        coalesce(sum(n), 0)::BIGINT AS total_rows,
        coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_rows,

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT tipo, data_transacao AS day, sum(valor_transacao)::DECIMAL(25, 2) AS amount, count(*) AS n
+    SELECT tipo, data_transacao AS day,
+           sum(valor_transacao)::DECIMAL(25, 2) AS amount, count(*) AS n
     FROM transacoes JOIN imoveis USING (imovel_id) GROUP BY ALL
 )
 SELECT d.tipo, d.day AS data_transacao, d.amount AS day_amount,

@@ -16,6 +16,7 @@ Nothing is ever deleted here; :meth:`AppendLog.superseded` lists what may be.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from condolake.sources.folders import stream_files
 
 BATCH_PREFIX = "batch="
 _GENERATIONS = "_generations"
+_PENDING = "_pending"
 _COVERED = "_covered.json"
 _SINK_LOG = "_spark_metadata"
 
@@ -64,7 +66,8 @@ class AppendLog:
         generations = [f"{rewrites.path}/{name}" for name in rewrites.names()]
         covered = set()
         if generations:
-            covered = set(json.loads((Location(self.spark, generations[-1]) / _COVERED).read_text()))
+            listing = Location(self.spark, generations[-1]) / _COVERED
+            covered = set(json.loads(listing.read_text()))
         entries = self._entries()
         return Contents(
             generations,
@@ -106,6 +109,8 @@ class AppendLog:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, unless a batch of this name was added before."""
         batch = batch or f"load-{uuid.uuid4().hex}"
+        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+            raise ValueError(f"a batch name must be usable as a folder name: {batch!r}")
         if not self.has(batch):
             pending = self._pending()
             rows.write.parquet(pending.path)
@@ -135,6 +140,11 @@ class AppendLog:
         covered = [name for name in contents.covered if name != _SINK_LOG]
         return [f"{self.folder.path}/{name}" for name in covered] + contents.generations[:-1]
 
+    def unfinished(self) -> list[str]:
+        """The paths of writes that are under way or were left behind by a crash."""
+        pending = self.folder / _PENDING
+        return [f"{pending.path}/{name}" for name in pending.names()]
+
     def _entries(self) -> list[str]:
         names = self.folder.names()
         if _SINK_LOG in names:
@@ -143,7 +153,7 @@ class AppendLog:
         return [name for name in names if not name.startswith(("_", "."))]
 
     def _pending(self) -> Location:
-        return self.folder / f"_pending/{uuid.uuid4().hex}"
+        return self.folder / f"{_PENDING}/{uuid.uuid4().hex}"
 
     def _scan(self, paths: list[str], recursive: bool) -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=recursive, mergeSchema=True)

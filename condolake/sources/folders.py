@@ -15,9 +15,22 @@ _CSV_DIALECT = {"header": "false", "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of a Parquet folder and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Make ``rows`` the content of a Parquet folder and return a scan of what was written.
+
+    The folder gets a ``_SUCCESS`` file once it is complete.
+
+    Raises:
+        FileExistsError: If the path holds anything but an earlier Parquet table, so that a
+            mistaken path destroys nothing else.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, path)
+    table_files = folder / "{*.parquet,_*,.*}"
+    if folder.is_file() or (folder / "*").count_matches() > table_files.count_matches():
+        raise FileExistsError(f"refusing to replace {path}: it is not just a Parquet table")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def append_parquet(stream: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:

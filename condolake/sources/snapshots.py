@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from condolake.sources.filesystem import Location
+from condolake.sources.folders import replace_table
 
 _DATE_PREFIX = "snapshot_date="
 
@@ -25,8 +26,7 @@ class SnapshotStore:
 
     def write(self, rows: DataFrame, table: str, day: date) -> None:
         """Replace one date's snapshot, even with no rows. Other dates are not touched."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self.folder(table, day).path)
+        replace_table(rows, self.folder(table, day).path)
 
     def is_complete(self, table: str, day: date) -> bool:
         return (self.folder(table, day) / "_SUCCESS").exists()

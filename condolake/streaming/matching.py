@@ -11,6 +11,7 @@ from condolake.model import ENVELOPE_FEED, PROPERTIES, RESIDENTS, TRANSACTIONS,
 from condolake.operators.changes import ROW_KEY, change_messages, first_sent, of_table
 from condolake.operators.envelopes import typed_columns
 from condolake.operators.flat import ORIGIN_FIELDS
+from condolake.operators.frames import stack
 from condolake.operators.incremental import not_yet_stored, within_span
 from condolake.operators.skew import grid_join, lookup
 from condolake.runtime import concurrently, materialize
@@ -165,8 +166,10 @@ class HoldForParents(StatefulJob):
 
         fresh = not_yet_stored(inserts, self.released.read(), self.transactions.keys, span="lsn")
         held = self.pending.contents()
-        waiting = self.transactions.combine(self.pending.read(held).unionByName(fresh))
-        checked = materialize(self._with_parents(waiting, sample_from=inserts))
+        waiting = materialize(self.transactions.combine(self.pending.read(held).unionByName(fresh)))
+        parents = {t.name: waiting.select(F.col(t.key).alias("row_id")) for t in self._PARENTS}
+        arrived = self.arrivals.matching(stack(parents, "table_name"), ROW_KEY)
+        checked = materialize(self._with_parents(waiting, arrived, sample_from=waiting))
 
         def rows(condition: str) -> DataFrame:
             return self.transactions.conform(checked.where(condition))
@@ -180,8 +183,10 @@ class HoldForParents(StatefulJob):
         The times are those of the messages, not of the batches that brought them, so the
         report is the same however the feed was cut into batches.
         """
-        log = self.transactions.log.read()
-        return self._with_parents(self.transactions.read(), sample_from=log).selectExpr(
+        checked = self._with_parents(
+            self.transactions.read(), self.arrivals.read(), sample_from=self.transactions.log.read()
+        )
+        return checked.selectExpr(
             "transacao_id",
             "lsn",
             "msg_ts AS arrived_at",
@@ -192,9 +197,10 @@ class HoldForParents(StatefulJob):
                END AS status""",
         )
 
-    def _with_parents(self, transactions: DataFrame, sample_from: DataFrame) -> DataFrame:
+    def _with_parents(
+        self, transactions: DataFrame, arrivals: DataFrame, sample_from: DataFrame
+    ) -> DataFrame:
         """Add ``parents_at``: when the later parent arrived, or null while one is missing."""
-        arrivals = self.arrivals.read()
         for parent in self._PARENTS:
             times = of_table(arrivals, parent).selectExpr(
                 f"row_id AS {parent.key}", f"msg_ts AS {parent.name}_at"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from condolake.runtime import concurrently, scratch_scope
 from condolake.sources.messages import MessageSource, Sink
@@ -30,9 +31,15 @@ def run_streams(spark: SparkSession, source: MessageSource, streams: Sequence[St
     As soon as any of them fails, the others are stopped and its error is raised.
     """
     queries: list[StreamingQuery] = []
+    # PySpark sets up its callbacks along with the first Python sink, and not thread-safely.
+    one_at_a_time = threading.Lock()
 
     def start(stream: Stream) -> None:
-        queries.append(source.start(spark, stream.topics, stream.sink, stream.checkpoint))
+        def sink(messages: DataFrame) -> DataStreamWriter:
+            with one_at_a_time:
+                return stream.sink(messages)
+
+        queries.append(source.start(spark, stream.topics, sink, stream.checkpoint))
 
     try:
         concurrently(spark, start, streams)

@@ -31,7 +31,7 @@ CENTS = [10000, 10000, 10001, 10050, 9900, 10200, 990000, 0, -10000, 127, 128, -
 BAD_DAYS = ["", "x", "2024-03-17", "1.5", "\t5", " 19358 ", "+019358", "2932897", "9" * 25]
 BAD_AMOUNTS = ["", "###", "MDk", "MDk=\n", "AAAAAAAAJxA=", "f/////////8=", "AQIDBAUGBwgJ"]
 BAD_IDS = ["2", " 2", "pending", 1.5, 2**63, True, [1]]
-UNREADABLE = [b"", b"null", b"[{}]", b'{"a":1} x', b"{}{}", b"{'a':1}", b'{"a":"\xff"}', b"\x00\xff"]
+UNREADABLE = [b"", b"null", b"[{}]", b'{"a":1} x', b"{}{}", b"{'a':1}", b'{"a":"\xff"}', b"\xff"]
 
 
 class _Maker:
@@ -147,7 +147,8 @@ class _Maker:
                 body[member] = self.random.choice([5, "", [row], json.dumps(row)])
             for _ in range(self.random.choice([1, 1, 1, 2, 3])):
                 delay = timedelta(days=self.random.choice([0, 0, 0, -1, 20]))
-                sends.append((body, committed + delay, {key: row.get(key)}))
+                sent_key = self.random.choice([{key: row.get(key)}] * 9 + [None, {key: 3}, b"{"])
+                sends.append((body, committed + delay, sent_key))
         self.random.shuffle(sends)
         return [self.send(f"dbserver1.public.{table}", *arguments) for arguments in sends]
 

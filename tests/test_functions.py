@@ -73,14 +73,16 @@ def test_dates(evaluate):
 
 
 def test_integers(evaluate):
-    expected = {"7": 7, "+07": 7, str(-(2**63)): -(2**63), str(2**63): None, " 7": None, "7.0": None}
+    expected = {"7": 7, "+07": 7, str(-(2**63)): -(2**63), str(2**63): None}
+    expected |= {" 7": None, "7.0": None}
     assert evaluate(wire.parse_integer, expected) == expected
 
 
 def test_a_body_is_readable_only_if_it_is_exactly_one_json_object(evaluate):
     readable = [b"{}", b' {"a": [1, {"b": null}]}\n', b'{"a":1,"a":2}', '{"é":"ç"}'.encode()]
     not_objects = [None, b"", b" ", b"null", b"1", b'"{}"', b"[]", b"[{}]"]
-    not_one = [b"{}{}", b"{},{}", b"{} x", b"{}}", b"{}]}", b'{}],"a":[{}', b'{"a":1},"b":2', b"{},"]
+    not_one = [b"{}{}", b"{},{}", b"{} x", b"{}}", b"{}]}", b"{},"]
+    not_one += [b'{}],"a":[{}', b'{"a":1},"b":2']
     not_json = [b"{", b'{"a":1', b"{'a':1}", b'{"a":NaN}', b'{"a":01}', b'{"a":1,}', b'{"a":"\n"}']
     not_utf8 = [b'{"a":"\xff"}', b"\xef\xbb\xbf{}", "{}".encode("utf-16")]
     unreadable = dict.fromkeys(not_objects + not_one + not_json + not_utf8, False)
@@ -101,8 +103,8 @@ def test_folded_names(evaluate):
         unmarked = "".join(c for c in letters if not unicodedata.category(c).startswith("M"))
         return " ".join(unmarked.lower().split())
 
-    names = [" JOSÉ\t Teste ", "José Teste", "d'Água", "́ ", ""]
-    names += ["한", "Ø ﬁ 2ª", "İ"]
+    names = [" JOS\u00c9\t Teste ", "Jose\u0301\u00a0Teste", "d'\u00c1gua", "\u0301 ", ""]
+    names += ["\ud55c", "\u00d8 \ufb01 2\u00aa", "\u0130"]
     assert evaluate(fold_name, names) == {name: folded(name) for name in names}
 
 

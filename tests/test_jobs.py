@@ -188,6 +188,7 @@ def test_erasure_leaves_no_version_in_any_file(spark, lake, large_data_plans):
     batches = {"001": [1, 1], "mixed": [1, 2, 2, None], "clean": [3]}
     for start, (batch, ids) in enumerate(batches.items()):
         rows = [{"morador_id": n} | origin(10 * start + place) for place, n in enumerate(ids)]
+        rows[0]["msg_ts"] = None
         log = add_raw(spark, lake, "moradores", rows, batch)
         if batch == "001":
             transform(spark, name, lake.raw, lake.snapshots, MONDAY)
@@ -198,8 +199,8 @@ def test_erasure_leaves_no_version_in_any_file(spark, lake, large_data_plans):
     ids = spark.createDataFrame([(1,), (1,), (404,)], "morador_id bigint")
     erase_rows(lake, RESIDENTS, ids)
     erased_files = files_in(lake.root)
-    on_disk = {row["morador_id"] for f in erased_files for row in pq.read_table(f).to_pylist()}
-    assert on_disk == {2, 3, None}
+    on_disk = [row for path in erased_files for row in pq.ParquetFile(path).read().to_pylist()]
+    assert {row["morador_id"] for row in on_disk} == {2, 3, None}
     assert clean_files.items() <= erased_files.items()
     store = SnapshotStore(spark, lake.snapshots)
     assert values(log.read(), "morador_id") == [2, 2, 3, None]

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from condolake.learning import price_index
 from condolake.learning.forecast import forecast_counts

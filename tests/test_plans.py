@@ -34,7 +34,9 @@ def test_work_stays_in_the_jvm_and_forms_no_products(plan_of, large_data_plans,
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["unwrap_envelopes", "net_changes_in_period", "column_change_trail"])
+@pytest.mark.parametrize(
+    "name", ["unwrap_envelopes", "net_changes_in_period", "column_change_trail"]
+)
 def test_envelopes_are_scanned_once_and_never_parsed_again_for_a_filter(plan_of, name):
     plan = plan_of(name)
     assert plan.count("ReadSchema") == 1

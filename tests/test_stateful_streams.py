@@ -8,6 +8,7 @@ import pytest
 
 from condolake.model import PROPERTIES, TRANSACTIONS
 from condolake.operators.changes import CHANGE_KEY
+from condolake.operators.flat import POSITION
 from condolake.plans import EXPORT_DATE
 from condolake.plans.catalog import equivalent_sql
 from condolake.plans.streams import queries
@@ -155,7 +156,7 @@ def test_hourly_rates_count_late_messages_after_a_restart(spark, lake, tmp_path,
 def test_late_changes(spark, lake, awkward_dir):
     job = LateChanges(spark, lake.root)
     apply_with_crashes(spark, job, in_batches(count=3, in_offset_order=True))
-    late = job.read().select("table_name", "msg_partition", "msg_offset", "row_id", "lsn", "behind_ms")
+    late = job.read().select("table_name", *POSITION, "row_id", "lsn", "behind_ms")
     assert_matches_sql(late, equivalent_sql(queries.stream_late_changes), awkward_dir)
     both = job.late.read().unionByName(job.timely.read()).select("topic", "msg_offset", "msg_value")
     everything = "SELECT topic, msg_offset, msg_value FROM {{change_messages}}"

@@ -11,6 +11,7 @@ from condolake.runtime import concurrently, materialize, scratch_scope, shared_r
 from condolake.sources import keyed_table
 from condolake.sources.append_log import AppendLog
 from condolake.sources.filesystem import ScratchFolder
+from condolake.sources.folders import replace_table
 from condolake.sources.keyed_table import LatestTable, TotalsTable
 from tests.builders import bag, values
 
@@ -29,6 +30,7 @@ def test_a_failed_append_is_invisible_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         log.append(failing, "a")
     assert log.read().count() == 0
+    assert len(log.unfinished()) == 1
     log.append(spark.range(8), "a")
     assert log.read().count() == 8
 
@@ -79,6 +81,21 @@ def test_a_rewrite_takes_over_at_once_and_spares_later_batches(spark, tmp_path):
     assert log.superseded() == [f"{tmp_path}/batch=early"]
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    for rows in (3, 2):
+        assert replace_table(spark.range(rows), str(tmp_path / "mart")).count() == rows
+    (tmp_path / "notes.txt").write_text("keep")
+    for mistaken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="refusing"):
+            replace_table(spark.range(1), str(mistaken))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_batch_name_cannot_leave_its_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="folder name"):
+        AppendLog(spark, str(tmp_path)).append(spark.range(1), "a/../../b")
+
+
 def test_latest_table_and_the_effect_of_a_merge(spark, tmp_path):
     schema = "id int, version int, value string"
     table = LatestTable(spark, str(tmp_path), schema, ["id"], ["version"])
