@@ -23,12 +23,27 @@ from condolake.sources.append_log import AppendLog
 from condolake.sources.lake import Lake
 from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource, KafkaSource, MessageSource
 from condolake.streaming import ingest
-from condolake.streaming.live_tables import LiveReplica
+from condolake.streaming.live_tables import (
+    DedupedChangeLog,
+    LiveDailyMart,
+    LiveReplica,
+    LiveResidentTotals,
+)
+from condolake.streaming.matching import HoldForParents, UpdatesAfterTransactions
+from condolake.streaming.monitors import EditSessions, HourlyRates, LateChanges
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
 _TABLES = {table.name: table for table in TABLES}
+_ENVELOPE_JOBS = {
+    "deduped-log": DedupedChangeLog,
+    "hourly-rates": HourlyRates,
+    "late-changes": LateChanges,
+    "edit-sessions": EditSessions,
+    "updates-after-transactions": UpdatesAfterTransactions,
+    "hold-for-parents": HoldForParents,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,6 +75,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("recover", _recover, _lake, _messages, _tables, _prefix(FLAT_FEED))
     add("ingest-csv", _ingest_csv, _lake, _messages, _tables, _prefix(ENVELOPE_FEED))
     add("replicate", _replicate, _lake, _messages, _one_table, _prefix(ENVELOPE_FEED))
+    add("live-mart", _live_mart, _lake, _messages, _export, _prefix(FLAT_FEED))
+    totals = add("live-totals", _live_totals, _lake, _messages, _export, _prefix(ENVELOPE_FEED))
+    totals.add_argument(
+        "--since", required=True, type=date.fromisoformat, help="day on which the export was taken"
+    )
+    add("stream", _stream, _lake, _messages, _prefix(ENVELOPE_FEED)).add_argument(
+        "job", choices=_ENVELOPE_JOBS
+    )
     add("transform", _transform, _lake, _tables, _date, _prefix(FLAT_FEED))
     add("transform-new", _transform_new, _lake, _tables, _prefix(FLAT_FEED))
     add("refine", _refine, _lake, _date, _prefix(FLAT_FEED))
@@ -92,6 +115,10 @@ def _one_table(command: argparse.ArgumentParser) -> None:
     command.add_argument("--table", required=True, choices=_TABLES)
 
 
+def _export(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--export", required=True, metavar="PATH", help="typed Parquet table")
+
+
 def _date(command: argparse.ArgumentParser) -> None:
     command.add_argument("--date", type=date.fromisoformat, help="snapshot date, YYYY-MM-DD")
 
@@ -164,6 +191,26 @@ def _replicate(spark: SparkSession, args: Arguments) -> None:
     LiveReplica(spark, folder, _TABLES[args.table], args.feed).run(_source(args))
 
 
+def _live_mart(spark: SparkSession, args: Arguments) -> None:
+    """Keep the daily mart current from flat transactions and an export of the properties."""
+    properties = spark.read.parquet(args.export)
+    job = LiveDailyMart(spark, args.lake.folder("live/daily-mart"), properties, args.feed)
+    job.run(_source(args))
+
+
+def _live_totals(spark: SparkSession, args: Arguments) -> None:
+    """Keep each resident's total current from envelopes and an export of the transactions."""
+    job = LiveResidentTotals(spark, args.lake.folder("live/resident-totals"), args.since, args.feed)
+    job.seed(spark.read.parquet(args.export))
+    job.run(_source(args))
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the stateful streams that need nothing but the envelope feed."""
+    job = _ENVELOPE_JOBS[args.job](spark, args.lake.folder(f"live/{args.job}"), feed=args.feed)
+    job.run(_source(args))
+
+
 def _transform(spark: SparkSession, args: Arguments) -> None:
     """Write typed snapshots of raw tables, by default for today."""
     names = map(args.feed.folder, _chosen(args))

@@ -18,6 +18,7 @@ from condolake.operators.skew import lookup
 from condolake.runtime import concurrently, materialize, scratch_scope
 from condolake.sources.append_log import BATCH_PREFIX, AppendLog
 from condolake.sources.filesystem import Location
+from condolake.sources.folders import replace_partitions, replace_table
 from condolake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -78,13 +79,10 @@ def erase_from_partitions(folder: Location, ids: DataFrame) -> None:
     markers = [folder / f"{column}={value}/_SUCCESS" for value in touched]
     markers = [marker for marker in markers if marker.exists()]
 
-    # Spark writes the new folders aside and swaps them in only when all tasks have succeeded.
-    writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(folder.path)
-    # It leaves alone a folder for which no row is left, so those are replaced explicitly.
+    replace_partitions(kept, folder.path, column)
     nothing = kept.drop(column).limit(0)
     for value in emptied:
-        nothing.write.mode("overwrite").parquet(f"{folder.path}/{column}={value}")
+        replace_table(nothing, f"{folder.path}/{column}={value}")
     for marker in markers:
         marker.write_text("")
 

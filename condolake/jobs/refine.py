@@ -5,14 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from condolake.model import FLAT_FEED, PROPERTIES, TRANSACTIONS, Feed
-from condolake.operators.frames import stack, union_all
-from condolake.operators.marts import DAILY_BY_TYPE, MART_SCHEMAS, build_marts, daily_by_type
-from condolake.runtime import concurrently, materialize, scratch_scope
+from condolake.operators.frames import stack
+from condolake.operators.marts import MART_SCHEMAS, build_marts
+from condolake.runtime import concurrently
 from condolake.sources.folders import replace_table
-from condolake.sources.keyed_table import LatestTable
 from condolake.sources.snapshots import SnapshotStore
 
 
@@ -55,39 +53,3 @@ def read_stacked_marts(spark: SparkSession, refined_root: str) -> DataFrame:
     stacked = stack({name: read_mart(spark, refined_root, name) for name in MART_SCHEMAS}, "mart")
     keys = ["mart", "condominio_id", "morador_id", "data_transacao", "tipo"]
     return stacked.select(*keys, *[name for name in stacked.columns if name not in keys])
-
-
-class RefreshableDailyMart:
-    """The daily mart by property type, kept current by deliveries of new transactions.
-
-    A delivery replaces the rows of the days that it touches, however far back, and leaves
-    the other days' files alone. Earlier transactions are not read again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        schema = f"{MART_SCHEMAS[DAILY_BY_TYPE]}, revision int"
-        self.stored = LatestTable(spark, folder, schema, ["data_transacao", "tipo"], ["revision"])
-
-    def build(self, transactions: DataFrame, properties: DataFrame) -> None:
-        """Store the first mart. Once there is one, this does nothing."""
-        self.stored.load(daily_by_type(transactions, properties).withColumn("revision", F.lit(0)))
-
-    def refresh(self, transactions: DataFrame, properties: DataFrame, delivery: str) -> None:
-        """Add new typed transactions, unless a ``delivery`` of this name was added before."""
-        with scratch_scope(self.spark):
-            added = materialize(daily_by_type(transactions, properties))
-            touched_days = (
-                union_all([self.stored.matching(added, ["data_transacao"]), added])
-                .groupBy(*self.stored.keys)
-                .agg(
-                    F.sum("valor_total_diario").alias("valor_total_diario"),
-                    F.sum("total_transacoes_diarias").alias("total_transacoes_diarias"),
-                    F.expr("coalesce(max(revision), 0) + 1").alias("revision"),
-                )
-            )
-            self.stored.merge(touched_days, delivery)
-
-    def read(self) -> DataFrame:
-        """The mart, with ``refreshed`` on the days replaced since it was built."""
-        return self.stored.read().withColumn("refreshed", F.col("revision") > 0).drop("revision")

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from condolake.functions.utc import month_number, utc_date
 from condolake.model import Table
-from condolake.operators.changes import of_table, precedence
-from condolake.operators.envelopes import typed_columns
+from condolake.operators.changes import precedence, typed_after
 from condolake.operators.flat import ORIGIN_FIELDS, POSITION
 from condolake.operators.normalize import normalize
 from condolake.operators.versions import ARRIVAL_ORDER, identified
@@ -38,19 +37,10 @@ class Replica:
         unknown = {name: F.lit(None) for name in ("lsn", *POSITION)}
         self.stored.load(export.withColumns({**unknown, "deleted": F.lit(False)}))
 
-    def versions_of(self, sent: DataFrame) -> DataFrame:
-        """The stored form of this table's change messages, which need their after images."""
-        changes = of_table(sent, self.table).withColumn("deleted", F.expr("op = 'd'"))
-        return changes.select(
-            F.col("row_id").alias(self.table.key),
-            *typed_columns("after", self.table.fields[1:]),
-            "lsn",
-            "deleted",
-            *POSITION,
-        )
-
     def merge(self, sent: DataFrame, batch: str | None = None) -> None:
-        self.stored.merge(self.versions_of(sent), batch)
+        """Apply this table's change messages, which need their after images."""
+        deleted = F.expr("op = 'd'").alias("deleted")
+        self.stored.merge(typed_after(sent, self.table, "lsn", deleted, *POSITION), batch)
 
     def read(self) -> DataFrame:
         """The live rows, each with the ``lsn`` of the change that made it."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from condolake.operators.normalize import normalize
 from condolake.runtime import concurrently
 from condolake.sources.append_log import AppendLog
-from condolake.sources.folders import append_parquet
+from condolake.sources.folders import SINK_LOG, append_parquet, require_checkpoint
 from condolake.sources.snapshots import SnapshotStore
 
 logger = logging.getLogger(__name__)
@@ -69,6 +69,7 @@ def transform_new_files(
     Args:
         tags: Constant columns to add to every row, such as the number of the run.
     """
+    require_checkpoint(spark, checkpoint, f"{typed_folder}/{SINK_LOG}")
     arrived = AppendLog(spark, raw_folder).stream(maxBytesPerTrigger=max_bytes_per_batch)
     constants = {name: F.lit(value) for name, value in (tags or {}).items()}
     writer = append_parquet(normalize(arrived).withColumns(constants), typed_folder)

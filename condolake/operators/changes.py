@@ -120,10 +120,16 @@ def of_table(changes: DataFrame, table: Table) -> DataFrame:
     return changes.where(F.col("table_name") == table.name)
 
 
+def typed_after(changes: DataFrame, table: Table, *carried: Column | str) -> DataFrame:
+    """The table's changes as typed rows plus ``carried`` columns. A delete keeps its row id."""
+    row_id = F.col("row_id").alias(table.key)
+    values = typed_columns("after", table.fields[1:])
+    return of_table(changes, table).select(row_id, *values, *carried)
+
+
 def live_rows(last: DataFrame, table: Table, *carried: str) -> DataFrame:
     """The typed rows that these last changes leave in the table, with ``carried`` columns."""
-    alive = of_table(last, table).where("op != 'd'")
-    return alive.select(*typed_columns("after", table.fields), *carried)
+    return typed_after(last.where("op != 'd'"), table, *carried)
 
 
 def deleted_ids(messages: DataFrame, table: Table, feed: Feed = ENVELOPE_FEED) -> DataFrame:

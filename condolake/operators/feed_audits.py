@@ -12,7 +12,7 @@ from condolake.functions.once import evaluated_once
 from condolake.functions.topics import table_name
 from condolake.functions.wire import parse_integer
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table, text_schema
-from condolake.operators.changes import ROW_KEY, change_messages, inspect_envelopes
+from condolake.operators.changes import ROW_KEY, change_messages, inspect_envelopes, precedence
 from condolake.operators.frames import constant_rows, union_all
 from condolake.operators.ordered import previous_row, scan_in_order
 from condolake.operators.routing import route, without_tombstones
@@ -145,20 +145,15 @@ def missing_tombstones(
         union_all([change_messages(messages, tables, feed), tombstones])
         .groupBy(*ROW_KEY, "msg_partition")
         .agg(
-            F.max("lsn").alias("last_lsn"),
-            F.expr("max(IF(op = 'd', lsn, NULL))").alias("delete_lsn"),
+            F.max(F.struct(*precedence(), "op")).alias("last"),
             F.expr("max_by(op IS NOT NULL, msg_offset)").alias("lingers"),
         )
     )
     return (
         per_partition.groupBy(*ROW_KEY)
-        .agg(
-            F.max("last_lsn").alias("last_lsn"),
-            F.max("delete_lsn").alias("delete_lsn"),
-            F.count_if("lingers").alias("partitions"),
-        )
-        .where("delete_lsn = last_lsn AND partitions > 0")
-        .drop("last_lsn")
+        .agg(F.max("last").alias("last"), F.count_if("lingers").alias("partitions"))
+        .where("last.op = 'd' AND partitions > 0")
+        .selectExpr(*ROW_KEY, "last.lsn AS delete_lsn", "partitions")
     )
 
 

@@ -45,3 +45,13 @@ def not_yet_stored(
             held = held.join(wanted, list(keys), "left_semi")
         held = held.distinct()
     return batch.join(held, list(keys), "left_anti").select(*batch.columns)
+
+
+def signed_rows(versions: DataFrame) -> DataFrame:
+    """From ``old`` and ``new`` structs that differ: the old with ``weight`` -1, the new with 1."""
+    return (
+        versions.where("NOT old <=> new")
+        .selectExpr("stack(2, old, -1L, new, 1L) AS (version, weight)")
+        .where("version IS NOT NULL")
+        .select("version.*", "weight")
+    )

@@ -5,7 +5,7 @@ tombstones AS (
 ),
 deleted AS (
     SELECT table_name, row_id, max(lsn) AS delete_lsn
-    FROM sent GROUP BY ALL HAVING arg_max(op, lsn) = 'd'
+    FROM {{changes}} GROUP BY ALL HAVING arg_max(op, lsn) = 'd'
 )
 SELECT s.table_name, row_id, delete_lsn, count(DISTINCT s.msg_partition) AS partitions
 FROM sent s

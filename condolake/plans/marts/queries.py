@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condolake.functions.utc import midnight
-from condolake.jobs.refine import RefreshableDailyMart, publish_marts, read_stacked_marts, refine
+from condolake.jobs.refine import publish_marts, read_stacked_marts, refine
+from condolake.jobs.refresh import RefreshableDailyMart
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, PROPERTIES, TRANSACTIONS, Table
 from condolake.operators import marts
 from condolake.operators.changes import apply_changes, change_log, committed_before, last_in_log
@@ -95,9 +96,9 @@ def refresh_daily_mart(
     transactions, properties = normalize(data.raw(TRANSACTIONS)), data.export(PROPERTIES)
     is_new = F.col("msg_ts") >= midnight(built_on)
     mart = RefreshableDailyMart(spark, Lake.at(spark, lake_root).folder("refreshed_daily_mart"))
-    mart.build(transactions.where(~is_new), properties)
-    mart.refresh(transactions.where(is_new), properties, delivery=f"since-{built_on}")
-    return mart.read()
+    mart.add(transactions.where(~is_new), properties, delivery=1)
+    mart.add(transactions.where(is_new), properties, delivery=2)
+    return mart.read().withColumn("refreshed", F.expr("delivery = 2")).drop("delivery", "month")
 
 
 def wide_transaction_facts(

@@ -26,13 +26,12 @@ from pyspark.sql.types import StructType
 
 from condolake.operators.frames import no_rows, union_all
 from condolake.sources.filesystem import Location
-from condolake.sources.folders import stream_files
+from condolake.sources.folders import SINK_LOG, stream_files
 
 BATCH_PREFIX = "batch="
 _GENERATIONS = "_generations"
 _PENDING = "_pending"
 _COVERED = "_covered.json"
-_SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -82,13 +81,17 @@ class AppendLog:
             if self.schema is None:
                 raise FileNotFoundError(f"no data in {self.folder.path}")
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.folder.path}/{name}" for name in contents.live if name != _SINK_LOG]
+        paths = [f"{self.folder.path}/{name}" for name in contents.live if name != SINK_LOG]
         paths += contents.generations[-1:]
         frames = [self._scan(paths, recursive=True)] if paths else []
-        if _SINK_LOG in contents.live:
+        if SINK_LOG in contents.live:
             frames.append(self._scan([self.folder.path], recursive=False))
         return union_all(frames)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one append added."""
+        return self._scan([f"{self.folder.path}/{BATCH_PREFIX}{batch}"], recursive=True)
+
     def stream(self, **limits: int | None) -> DataFrame:
         """The rows of each append as it arrives. Rewrites are not seen, so none repeats.
 
@@ -96,7 +99,7 @@ class AppendLog:
         """
         schema = self.read().schema
         paths = [self.folder.path]
-        if (self.folder / _SINK_LOG).exists():
+        if (self.folder / SINK_LOG).exists():
             paths.append(f"{self.folder.path}/{BATCH_PREFIX}*")
         return union_all(stream_files(self.spark, path, schema, **limits) for path in paths)
 
@@ -137,7 +140,7 @@ class AppendLog:
         stream has been restarted, since a replayed batch is recognised by its folder.
         """
         contents = self.contents()
-        covered = [name for name in contents.covered if name != _SINK_LOG]
+        covered = [name for name in contents.covered if name != SINK_LOG]
         return [f"{self.folder.path}/{name}" for name in covered] + contents.generations[:-1]
 
     def unfinished(self) -> list[str]:
@@ -147,9 +150,9 @@ class AppendLog:
 
     def _entries(self) -> list[str]:
         names = self.folder.names()
-        if _SINK_LOG in names:
+        if SINK_LOG in names:
             # A file sink wrote here first. Its log says which of the loose files count.
-            return [_SINK_LOG, *[name for name in names if name.startswith(BATCH_PREFIX)]]
+            return [SINK_LOG, *[name for name in names if name.startswith(BATCH_PREFIX)]]
         return [name for name in names if not name.startswith(("_", "."))]
 
     def _pending(self) -> Location:

@@ -10,10 +10,28 @@ from pyspark.sql.types import StructType
 
 from condolake.sources.filesystem import Location
 
+# The folder in which Spark's file sink lists the batches that it has finished.
+SINK_LOG = "_spark_metadata"
+
 # RFC 4180 quoting. Null is written as nothing and empty text as "".
 _CSV_DIALECT = {"header": "false", "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's earlier output is still there, but the checkpoint that goes with it is not."""
+
+
+def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Refuse a fresh start if the folder ``output`` holds batches of an earlier stream.
+
+    A new stream numbers its batches from zero. Spark's file sink would take them for batches
+    that it has written and silently drop them, and a sum would count their messages again.
+    """
+    has_output = (Location(spark, output) / "[^_.]*").count_matches() > 0
+    if has_output and not (Location(spark, checkpoint) / "offsets").names():
+        raise LostCheckpointError(f"{output} cannot be continued: {checkpoint} has no offsets")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of a Parquet folder and return a scan of what was written.
 
@@ -33,6 +51,16 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace those ``<column>=<value>`` folders of a table for which there are rows.
+
+    Spark writes the new folders aside and swaps them in once all tasks have succeeded, so
+    ``rows`` may be read from the same table.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 def append_parquet(stream: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
     """Spark's exactly-once file sink. Readers of ``path`` see only finished batches."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from condolake.functions.compare import same_values
-from condolake.operators.incremental import within_span
+from condolake.operators.incremental import signed_rows, within_span
 from condolake.operators.versions import greatest_per_key
 from condolake.sources.append_log import AppendLog
 from condolake.sources.filesystem import Location
@@ -52,13 +52,7 @@ class KeyedTable(ABC):
         Args:
             span: One of those columns, never null, whose range lets the scan skip files.
         """
-        stored = self.log.read()
-        if span:
-            stored = within_span(stored, probe, span)
-        wanted = probe.select(*on).distinct().alias("wanted")
-        return self.combine(
-            stored.alias("stored").join(wanted, same_values("stored", "wanted", on), "left_semi")
-        )
+        return self.combine(self._uncombined_matching(probe, on, span))
 
     def has(self, batch: str) -> bool:
         return self.log.has(batch)
@@ -86,6 +80,13 @@ class KeyedTable(ABC):
             *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
         )
 
+    def _uncombined_matching(
+        self, probe: DataFrame, on: Sequence[str], span: str | None
+    ) -> DataFrame:
+        stored = within_span(self.log.read(), probe, span) if span else self.log.read()
+        wanted = probe.select(*on).distinct().alias("wanted")
+        return stored.alias("stored").join(wanted, same_values("stored", "wanted", on), "left_semi")
+
     def _worth_folding(self) -> bool:
         contents = self.log.contents()
         if not contents.generations or len(contents.live) >= MAX_UNFOLDED_BATCHES:
@@ -111,27 +112,29 @@ class LatestTable(KeyedTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.keys, self.order)
 
-    def effect_of(self, rows: DataFrame, columns: Sequence[str], span: str) -> DataFrame:
-        """How merging ``rows`` would change the table, as seen in ``columns``.
+    def before_and_after(
+        self, rows: DataFrame, columns: Sequence[str], on: Sequence[str], span: str
+    ) -> DataFrame:
+        """The keys that match ``rows`` as in :meth:`matching`, before and after merging them.
 
-        A row that would appear has ``weight`` 1 and one that would be displaced -1. Rows
-        that lose to stored ones, or replace them with equal values, have no effect.
+        ``old`` and ``new`` are structs of ``columns``; ``old`` is null for a key not yet stored.
         """
         offered = self.conform(rows).withColumn("held", F.lit(False))
-        held = self.matching(rows, self.keys, span).withColumn("held", F.lit(True))
+        held = self._uncombined_matching(rows, on, span).withColumn("held", F.lit(True))
         row, rank = F.struct(*columns), F.struct(*self.order)
-        contests = (
+        return (
             offered.unionByName(held)
             .groupBy(*self.keys)
-            .agg(F.max(F.when(F.col("held"), row)).alias("old"), F.max_by(row, rank).alias("new"))
-        )
-        return (
-            contests.where("NOT old <=> new")
-            .selectExpr("stack(2, old, -1L, new, 1L) AS (version, weight)")
-            .where("version IS NOT NULL")
-            .select("version.*", "weight")
+            .agg(
+                F.max_by(row, F.when(F.col("held"), rank)).alias("old"),
+                F.max_by(row, rank).alias("new"),
+            )
         )
 
+    def effect_of(self, rows: DataFrame, columns: Sequence[str], span: str) -> DataFrame:
+        """How merging ``rows`` would change the table's ``columns``, as :func:`signed_rows`."""
+        return signed_rows(self.before_and_after(rows, columns, self.keys, span))
+
 
 class TotalsTable(KeyedTable):
     """Sums every other column per key. Negative rows take earlier ones back.

@@ -22,7 +22,7 @@ from condolake.operators.flat import POSITION, decode_flat, raw_schema, sound_ro
 from condolake.operators.incremental import not_yet_stored
 from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
-from condolake.sources.folders import append_csv, append_parquet, read_csv
+from condolake.sources.folders import SINK_LOG, append_csv, append_parquet, read_csv
 from condolake.sources.messages import MessageSource
 from condolake.streaming.preview import show_batch
 from condolake.streaming.runner import Stream, each_batch, run_streams
@@ -99,14 +99,19 @@ def ingest_after_images(
 ) -> None:
     """Append each envelope's new row to its table's CSV folder; set unreadable bodies aside."""
 
-    def sink(table: Table, messages: DataFrame) -> DataStreamWriter:
-        return append_csv(after_images(messages, table, feed), f"{csv_root}/{table.name}")
+    def land(table: Table, messages: DataFrame, folder: str) -> DataStreamWriter:
+        return append_csv(after_images(messages, table, feed), folder)
 
-    def set_aside(messages: DataFrame) -> DataStreamWriter:
-        return append_parquet(unreadable_messages(messages), f"{quarantine_root}/{UNREADABLE}")
+    def set_aside(messages: DataFrame, folder: str) -> DataStreamWriter:
+        return append_parquet(unreadable_messages(messages), folder)
 
-    quarantine = Stream(feed.topics(tables), set_aside, f"{checkpoint_root}/{UNREADABLE}")
-    streams = _envelope_streams(sink, checkpoint_root, tables, feed)
+    quarantine = _file_stream(
+        feed.topics(tables),
+        set_aside,
+        f"{quarantine_root}/{UNREADABLE}",
+        f"{checkpoint_root}/{UNREADABLE}",
+    )
+    streams = _envelope_streams(land, csv_root, checkpoint_root, tables, feed)
     run_streams(spark, source, [*streams, quarantine])
 
 
@@ -125,16 +130,16 @@ def ingest_by_operation(
 ) -> None:
     """Append change messages to ``<table>/op=<operation>``. A delete keeps its old row."""
 
-    def sink(table: Table, messages: DataFrame) -> DataStreamWriter:
+    def land(table: Table, messages: DataFrame, folder: str) -> DataStreamWriter:
         rows = (
             change_messages(messages, [table], feed, images=("before", "after"))
             .withColumn("image", F.expr("IF(op = 'd', before, after)"))
             .select(*wire_columns("image", table.fields), "*")
             .select(*_operation_schema(table).names)
         )
-        return append_parquet(rows, f"{log_root}/{table.name}", "op")
+        return append_parquet(rows, folder, "op")
 
-    run_streams(spark, source, _envelope_streams(sink, checkpoint_root, tables, feed))
+    run_streams(spark, source, _envelope_streams(land, log_root, checkpoint_root, tables, feed))
 
 
 def read_by_operation(spark: SparkSession, log_root: str, table: Table) -> DataFrame:
@@ -146,7 +151,7 @@ def archive_topics(
     spark: SparkSession, source: MessageSource, topics: Sequence[str], folder: str, checkpoint: str
 ) -> None:
     """Copy messages byte for byte into a folder that an ``ArchiveSource`` can replay."""
-    run_streams(spark, source, [Stream(topics, partial(append_parquet, path=folder), checkpoint)])
+    run_streams(spark, source, [_file_stream(topics, append_parquet, folder, checkpoint)])
 
 
 def _flat_streams(
@@ -166,17 +171,33 @@ def _flat_streams(
 
 
 def _envelope_streams(
-    sink: Callable[[Table, DataFrame], DataStreamWriter],
+    land: Callable[[Table, DataFrame, str], DataStreamWriter],
+    root: str,
     checkpoint_root: str,
     tables: Sequence[Table],
     feed: Feed,
 ) -> list[Stream]:
     return [
-        Stream([feed.topic(table)], partial(sink, table), f"{checkpoint_root}/{table.name}")
+        _file_stream(
+            [feed.topic(table)],
+            partial(land, table),
+            f"{root}/{table.name}",
+            f"{checkpoint_root}/{table.name}",
+        )
         for table in tables
     ]
 
 
+def _file_stream(
+    topics: Sequence[str],
+    land: Callable[[DataFrame, str], DataStreamWriter],
+    folder: str,
+    checkpoint: str,
+) -> Stream:
+    sink_log = f"{folder}/{SINK_LOG}"
+    return Stream(topics, lambda messages: land(messages, folder), checkpoint, sink_log)
+
+
 def _sound_and_corrupt(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     stored = materialize(decoded)
     corrupt = stored.where("corrupt_body IS NOT NULL").select(*POSITION, "msg_ts", "corrupt_body")

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from condolake.functions.utc import midnight_ms
 from condolake.jobs.replicas import Replica
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, TRANSACTIONS, Feed, Table
-from condolake.operators.changes import CHANGE_KEY, change_messages, committed_before, drop_resends
-from condolake.operators.flat import flat_records
-from condolake.operators.incremental import not_yet_stored
+from condolake.operators.changes import CHANGE_KEY, change_messages, drop_resends
+from condolake.operators.flat import POSITION, flat_records
+from condolake.operators.incremental import not_yet_stored, signed_rows
 from condolake.operators.marts import DAILY_BY_TYPE, MART_SCHEMAS, daily_by_type
 from condolake.operators.normalize import normalize
 from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
 from condolake.sources.keyed_table import TotalsTable
 from condolake.sources.messages import MESSAGE_SCHEMA
+from condolake.streaming.change_store import ChangeStore
 from condolake.streaming.runner import StatefulJob
 
 CHANGE_MESSAGE_SCHEMA = (
@@ -36,6 +39,7 @@ class LiveDailyMart(StatefulJob):
         self.mart = TotalsTable(
             spark, f"{folder}/mart", MART_SCHEMAS[DAILY_BY_TYPE], ["data_transacao", "tipo"]
         )
+        self.tied_output = self.mart.log.folder.path
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         transactions = normalize(flat_records(messages, TRANSACTIONS, self.feed))
@@ -65,7 +69,7 @@ class LiveResidentTotals(StatefulJob):
     """Each resident's count and sum of live transactions.
 
     An envelope's before image may be missing or stale, so the amount to take back comes from
-    a replica of the transactions instead.
+    a ledger of the transactions' versions instead.
 
     Args:
         since: The day at whose start the export given to :meth:`seed` was taken. Changes
@@ -75,7 +79,7 @@ class LiveResidentTotals(StatefulJob):
     def __init__(self, spark: SparkSession, folder: str, since: date, feed: Feed = ENVELOPE_FEED):
         super().__init__(spark, folder, [feed.topic(TRANSACTIONS)])
         self.since, self.feed = since, feed
-        self.ledger = Replica(spark, f"{folder}/ledger", TRANSACTIONS)
+        self.ledger = ChangeStore(spark, f"{folder}/ledger", TRANSACTIONS)
         self.totals = TotalsTable(
             spark,
             f"{folder}/totals",
@@ -86,25 +90,36 @@ class LiveResidentTotals(StatefulJob):
 
     def seed(self, transactions: DataFrame) -> None:
         """Start from an export of the transactions. Once seeded, this does nothing."""
-        self.ledger.load(transactions)
+        unknown = dict.fromkeys(["lsn", "msg_ts", *POSITION], F.lit(None))
+        as_read = {"op": F.lit("r"), "commit_ms": F.lit(midnight_ms(self.since))}
+        self.ledger.load(transactions.withColumns(unknown | as_read))
         contributions = self._contributions(transactions.selectExpr("*", "1L AS weight"))
         self.totals.load(self.totals.combine(contributions))
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         sent = change_messages(messages, [TRANSACTIONS], self.feed, images=["after"])
-        versions = materialize(self.ledger.versions_of(sent.where(~committed_before(self.since))))
+        changes = materialize(self.ledger.rows_of(sent))
         # The totals go first: their change can only be worked out against the old ledger.
-        effect = self.ledger.stored.effect_of(
-            versions, ["morador_id", "valor_transacao", "deleted"], span="transacao_id"
-        )
-        self.totals.merge(self._contributions(effect.where("NOT deleted")), batch)
-        self.ledger.stored.merge(versions, batch)
+        self.totals.merge(self._contributions(self._effect_of(changes)), batch)
+        self.ledger.merge(changes, batch)
 
     def read(self) -> DataFrame:
         return self.totals.read().selectExpr(
             "morador_id", "transactions", "IF(amounts > 0, total, NULL) AS valor_total_transacoes"
         )
 
+    def _effect_of(self, changes: DataFrame) -> DataFrame:
+        """The live transactions that the changes bring in, and those that they take away."""
+        columns = ["morador_id", "valor_transacao", "op", "commit_ms"]
+        versions = self.ledger.before_and_after(changes, columns, ["transacao_id"], "transacao_id")
+
+        def last(side: str) -> Column:
+            applies = F.col(f"{side}.commit_ms") >= midnight_ms(self.since)
+            return F.max_by(side, F.when(applies, F.struct("lsn"))).alias(side)
+
+        deciding = versions.groupBy("transacao_id").agg(last("old"), last("new"))
+        return signed_rows(deciding).where("op != 'd'")
+
     @staticmethod
     def _contributions(weighted: DataFrame) -> DataFrame:
         return weighted.selectExpr(

@@ -7,33 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from condolake.functions.utc import DAY_MS, period_number
-from condolake.model import ENVELOPE_FEED, PROPERTIES, RESIDENTS, TRANSACTIONS, Feed, Table
-from condolake.operators.changes import ROW_KEY, change_messages, first_sent, of_table
-from condolake.operators.envelopes import typed_columns
-from condolake.operators.flat import ORIGIN_FIELDS
+from condolake.model import ENVELOPE_FEED, PROPERTIES, RESIDENTS, TRANSACTIONS, Feed
+from condolake.operators.changes import ROW_KEY, change_messages, of_table
 from condolake.operators.frames import stack
 from condolake.operators.incremental import not_yet_stored, within_span
 from condolake.operators.skew import grid_join, lookup
 from condolake.runtime import concurrently, materialize
 from condolake.sources.append_log import AppendLog
 from condolake.sources.keyed_table import LatestTable, TotalsTable
+from condolake.streaming.change_store import ChangeStore
 from condolake.streaming.runner import StatefulJob
 
 
-def _change_store(spark: SparkSession, folder: str, table: Table) -> LatestTable:
-    """Typed changes of one table, each represented by the first message that carried it."""
-    schema = StructType([*table.typed_schema.fields, *ORIGIN_FIELDS])
-    schema.add("lsn", "long").add("commit_ms", "long")
-    return LatestTable(spark, folder, schema, keys=["lsn", table.key], order=first_sent())
-
-
-def _typed_changes(sent: DataFrame, table: Table, op: str) -> DataFrame:
-    """The table's change messages of one operation, in the columns of :func:`_change_store`."""
-    carried = [*[field.name for field in ORIGIN_FIELDS], "lsn", "commit_ms"]
-    chosen = of_table(sent, table).where(F.col("op") == op)
-    return chosen.select(*typed_columns("after", table.fields), *carried)
-
-
 def updates_following(transactions: DataFrame, updates: DataFrame, within_ms: int) -> DataFrame:
     """Pair transactions with their property's updates committed up to ``within_ms`` later.
 
@@ -86,8 +71,9 @@ class UpdatesAfterTransactions(StatefulJob):
     ):
         super().__init__(spark, folder, feed.topics([PROPERTIES, TRANSACTIONS]))
         self.within_ms, self.feed = within_ms, feed
-        self.transactions = _change_store(spark, f"{folder}/transactions", TRANSACTIONS)
-        self.updates = _change_store(spark, f"{folder}/updates", PROPERTIES)
+        self.transactions = ChangeStore(spark, f"{folder}/transactions", TRANSACTIONS)
+        self.updates = ChangeStore(spark, f"{folder}/updates", PROPERTIES)
+        self._wanted = {self.transactions: "op = 'c'", self.updates: "op = 'u'"}
         pair = StructType.fromDDL(
             "transacao_id bigint, transaction_lsn bigint, property_lsn bigint, imovel_id bigint, "
             "delay_ms bigint, valor_transacao decimal(15,2), valor decimal(15,2), weight bigint"
@@ -96,21 +82,17 @@ class UpdatesAfterTransactions(StatefulJob):
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         sent = change_messages(messages, [PROPERTIES, TRANSACTIONS], self.feed, images=["after"])
-        sent = materialize(sent.where("op IN ('c', 'u')").drop("msg_key", "msg_value"))
-        offered = {
-            self.transactions: _typed_changes(sent, TRANSACTIONS, "c"),
-            self.updates: _typed_changes(sent, PROPERTIES, "u"),
-        }
+        sent = materialize(sent.drop("msg_key", "msg_value"))
+        sides = list(self._wanted)
 
-        def news(side: LatestTable) -> DataFrame:
-            origin = [field.name for field in ORIGIN_FIELDS]
-            content = [name for name in side.schema.names if name not in origin]
-            return materialize(side.effect_of(offered[side], content, span="lsn"))
+        def news(side: ChangeStore) -> DataFrame:
+            effect = side.effect_of(side.rows_of(sent), side.content, span="lsn")
+            return materialize(effect.where(self._wanted[side]))
 
         # The pairs go first: they can only be worked out against the sides as they were.
         if not self.pairs.has(batch):
-            self.pairs.merge(self._new_pairs(*concurrently(self.spark, news, offered)), batch)
-        concurrently(self.spark, lambda side: side.merge(offered[side], batch), offered)
+            self.pairs.merge(self._new_pairs(*concurrently(self.spark, news, sides)), batch)
+        concurrently(self.spark, lambda side: side.merge(side.rows_of(sent), batch), sides)
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("weight")
@@ -124,10 +106,11 @@ class UpdatesAfterTransactions(StatefulJob):
             updates_following(old_transactions, new_updates, self.within_ms)
         )
 
-    def _stored_near(self, side: LatestTable, news: DataFrame) -> DataFrame:
+    def _stored_near(self, side: ChangeStore, news: DataFrame) -> DataFrame:
         """The stored changes close enough in time to pair with any of ``news``."""
         near = within_span(side.log.read(), news, "commit_ms", margin=self.within_ms)
-        return side.matching(near, side.keys, span="lsn").withColumn("weight", F.lit(1))
+        changes = side.matching(near, side.keys, span="lsn")
+        return changes.where(self._wanted[side]).withColumn("weight", F.lit(1))
 
 
 class HoldForParents(StatefulJob):
@@ -149,21 +132,21 @@ class HoldForParents(StatefulJob):
             keys=ROW_KEY,
             order=[-F.unix_micros("msg_ts")],
         )
-        self.transactions = _change_store(spark, f"{folder}/transactions", TRANSACTIONS)
+        self.transactions = ChangeStore(spark, f"{folder}/transactions", TRANSACTIONS)
         self.released = AppendLog(spark, f"{folder}/released", self.transactions.schema)
         self.pending = AppendLog(spark, f"{folder}/pending", self.transactions.schema)
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         tables = [*self._PARENTS, TRANSACTIONS]
         sent = change_messages(messages, tables, self.feed, images=["after"])
-        sent = materialize(sent.where("op != 'd'").drop("msg_key", "msg_value"))
-        inserts = _typed_changes(sent, TRANSACTIONS, "c")
+        sent = materialize(sent.drop("msg_key", "msg_value"))
         offered = {
-            self.transactions: inserts,
-            self.arrivals: sent.where(F.col("table_name") != TRANSACTIONS.name),
+            self.transactions: self.transactions.rows_of(sent),
+            self.arrivals: sent.where(F.col("table_name") != TRANSACTIONS.name).where("op != 'd'"),
         }
         concurrently(self.spark, lambda state: state.merge(offered[state], batch), offered)
 
+        inserts = self.transactions.log.read_batch(batch).where("op = 'c'")
         fresh = not_yet_stored(inserts, self.released.read(), self.transactions.keys, span="lsn")
         held = self.pending.contents()
         waiting = materialize(self.transactions.combine(self.pending.read(held).unionByName(fresh)))
@@ -183,9 +166,8 @@ class HoldForParents(StatefulJob):
         The times are those of the messages, not of the batches that brought them, so the
         report is the same however the feed was cut into batches.
         """
-        checked = self._with_parents(
-            self.transactions.read(), self.arrivals.read(), sample_from=self.transactions.log.read()
-        )
+        inserts = self.transactions.read().where("op = 'c'")
+        checked = self._with_parents(inserts, self.arrivals.read(), self.transactions.log.read())
         return checked.selectExpr(
             "transacao_id",
             "lsn",

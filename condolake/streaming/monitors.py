@@ -23,6 +23,7 @@ from condolake.streaming.live_tables import CHANGE_MESSAGE_SCHEMA
 from condolake.streaming.runner import StatefulJob, Stream, run_streams
 
 _OPERATION_NAMES = {"r": "initial_reads", "c": "inserts", "u": "updates", "d": "deletes"}
+_IS_EDIT = "op != 'r'"
 
 
 def hourly_rates(sent: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ class HourlyRates:
         )
 
     def run(self, source: MessageSource) -> None:
-        stream = Stream(self.feed.topics(self.tables), self._sink, f"{self.folder}/checkpoint")
+        topics, checkpoint = self.feed.topics(self.tables), f"{self.folder}/checkpoint"
+        stream = Stream(topics, self._sink, checkpoint, tied_output=self.rates.log.folder.path)
         run_streams(self.spark, source, [stream])
 
     def read(self) -> DataFrame:
@@ -188,7 +190,7 @@ class EditSessions(StatefulJob):
         self.changes = LatestTable(
             spark,
             f"{folder}/changes",
-            "table_name string, row_id bigint, lsn bigint, commit_ms bigint, "
+            "table_name string, row_id bigint, lsn bigint, op string, commit_ms bigint, "
             "msg_partition int, msg_offset bigint",
             keys=["lsn", *ROW_KEY],
             order=first_sent(),
@@ -202,12 +204,13 @@ class EditSessions(StatefulJob):
         )
 
     def apply(self, messages: DataFrame, batch: str) -> None:
-        sent = change_messages(messages, self.tables, self.feed).where("op != 'r'")
-        edits = materialize(sent.select(*CHANGE_KEY, "commit_ms", *POSITION))
+        sent = change_messages(messages, self.tables, self.feed)
+        changes = materialize(sent.select(*CHANGE_KEY, "op", "commit_ms", *POSITION))
         if not self.sessions.has(batch):
-            effect = self.changes.effect_of(edits, [*ROW_KEY, "commit_ms"], span="lsn")
-            self.sessions.merge(self._session_changes(materialize(effect), edits), batch)
-        self.changes.merge(edits, batch)
+            effect = self.changes.effect_of(changes, [*ROW_KEY, "op", "commit_ms"], span="lsn")
+            edits = materialize(effect.where(_IS_EDIT))
+            self.sessions.merge(self._session_changes(edits, changes), batch)
+        self.changes.merge(changes, batch)
 
     def read(self) -> DataFrame:
         return self.sessions.read().select(
@@ -217,7 +220,7 @@ class EditSessions(StatefulJob):
             "changes",
         )
 
-    def _session_changes(self, effect: DataFrame, edits: DataFrame) -> DataFrame:
+    def _session_changes(self, effect: DataFrame, changes: DataFrame) -> DataFrame:
         """The touched rows' new sessions, and their stored ones taken back."""
         stored = self.sessions.matching(effect, ROW_KEY)
         spans = stored.unionByName(_as_spans(effect))
@@ -226,10 +229,10 @@ class EditSessions(StatefulJob):
         recut = effect.where("weight < 0").select(*ROW_KEY)
         if not recut.isEmpty():
             rows = recut.distinct()
-            offered = lookup(edits, rows, ROW_KEY, "left_semi", spread_by=POSITION)
+            offered = lookup(changes, rows, ROW_KEY, "left_semi", spread_by=POSITION)
             known = self.changes.combine(self.changes.matching(rows, ROW_KEY).unionByName(offered))
             kept = lookup(spans, rows, ROW_KEY, "left_anti", spread_by=["first_ms"])
-            spans = kept.unionByName(_as_spans(known))
+            spans = kept.unionByName(_as_spans(known.where(_IS_EDIT)))
         taken_back = stored.withColumn("changes", -F.col("changes"))
         return union_all([merge_spans(spans, self.gap_ms), taken_back])
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from condolake.runtime import concurrently, scratch_scope
+from condolake.sources.folders import require_checkpoint
 from condolake.sources.messages import MessageSource, Sink
 
 _POLL_SECONDS = 0.05
@@ -18,11 +19,16 @@ _POLL_SECONDS = 0.05
 
 @dataclass(frozen=True)
 class Stream:
-    """One streaming query: the topics that it reads, its sink and its own checkpoint."""
+    """One streaming query: the topics that it reads, its sink and its own checkpoint.
+
+    Attributes:
+        tied_output: A folder whose entries can only be continued from that checkpoint.
+    """
 
     topics: Sequence[str]
     sink: Sink
     checkpoint: str
+    tied_output: str | None = None
 
 
 def run_streams(spark: SparkSession, source: MessageSource, streams: Sequence[Stream]) -> None:
@@ -30,6 +36,10 @@ def run_streams(spark: SparkSession, source: MessageSource, streams: Sequence[St
 
     As soon as any of them fails, the others are stopped and its error is raised.
     """
+    for stream in streams:
+        if stream.tied_output:
+            require_checkpoint(spark, stream.checkpoint, stream.tied_output)
+
     queries: list[StreamingQuery] = []
     # PySpark sets up its callbacks along with the first Python sink, and not thread-safely.
     one_at_a_time = threading.Lock()
@@ -82,6 +92,7 @@ class StatefulJob(ABC):
         self.spark = spark
         self.folder = folder
         self.topics = topics
+        self.tied_output: str | None = None
 
     @abstractmethod
     def apply(self, messages: DataFrame, batch: str) -> None:
@@ -93,5 +104,6 @@ class StatefulJob(ABC):
 
     def run(self, source: MessageSource) -> None:
         """Consume the source, continuing where the last run in this folder stopped."""
-        stream = Stream(self.topics, each_batch(self.apply), f"{self.folder}/checkpoint")
+        checkpoint = f"{self.folder}/checkpoint"
+        stream = Stream(self.topics, each_batch(self.apply), checkpoint, self.tied_output)
         run_streams(self.spark, source, [stream])

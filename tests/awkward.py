@@ -121,6 +121,14 @@ class _Maker:
         times = [self.instant(date(2024, 5, 20), 100) for _ in range(60)]
         return [self.send(topic, self.image(table), sent) for sent in times]
 
+    def disagreeing_copy(self, body: dict, row: dict) -> dict:
+        """The same change with another operation, row and commit time."""
+        if not isinstance(body["source"], dict):
+            return body
+        moved = body["source"]["ts_ms"] + self.random.choice([-40, -1, 1, 40]) * 86_400_000
+        changed = {"op": self.random.choice("rcud"), "source": body["source"] | {"ts_ms": moved}}
+        return body | changed | {"before": row, "after": row}
+
     def envelopes(self, table: str) -> list[dict]:
         key = next(iter(OWN_COLUMNS[table]))
         sends = []
@@ -149,6 +157,8 @@ class _Maker:
                 delay = timedelta(days=self.random.choice([0, 0, 0, -1, 20]))
                 sent_key = self.random.choice([{key: row.get(key)}] * 9 + [None, {key: 3}, b"{"])
                 sends.append((body, committed + delay, sent_key))
+                if self.sometimes(0.4):
+                    body = self.disagreeing_copy(body, self.image(table) | {key: row.get(key)})
         self.random.shuffle(sends)
         return [self.send(f"dbserver1.public.{table}", *arguments) for arguments in sends]
 

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from condolake.model import CONDOMINIUMS, TRANSACTIONS, Field, Kind
 from condolake.sources.append_log import AppendLog
+from condolake.sources.folders import LostCheckpointError
 from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource, KafkaSource, from_kafka
 from condolake.streaming import ingest
+from condolake.streaming.live_tables import LiveDailyMart
 from condolake.streaming.runner import Stream, each_batch, run_streams
 from tests.builders import (
     add_to_archive,
@@ -139,6 +141,19 @@ def test_only_the_first_start_skips_to_the_latest_message(spark, lake, tmp_path,
     assert values(run_csv(spark, lake, source), "transacao_id") == ["7", "8"]
 
 
+def test_a_lost_checkpoint_is_an_error_where_it_would_drop_or_double_rows(spark, lake, tmp_path):
+    source = ArchiveSource(add_to_archive(tmp_path / "broker", inserts(1)))
+    run_csv(spark, lake, source)
+    folders = lake.csv, lake.checkpoints("another"), lake.quarantine
+    with pytest.raises(LostCheckpointError, match="transacoes"):
+        ingest.ingest_after_images(spark, source, *folders, [TRANSACTIONS])
+
+    job = LiveDailyMart(spark, lake.folder("live"), frame(spark, "imoveis", []))
+    job.apply(frame(spark, "flat_messages", flat(1)), "of-a-lost-checkpoint")
+    with pytest.raises(LostCheckpointError, match="mart"):
+        job.run(source)
+
+
 def test_operations_get_their_own_folders_across_a_restart(spark, lake, tmp_path):
     delete = message(ENVELOPES, 2, envelope("d", 2, {"transacao_id": 1}))
     for sent in (inserts(1), [delete]):

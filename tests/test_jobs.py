@@ -11,7 +11,8 @@ from condolake.cli import main
 from condolake.jobs import compaction
 from condolake.jobs.erasure import erase_rows
 from condolake.jobs.publish import backfill_raw
-from condolake.jobs.refine import RefreshableDailyMart, read_mart, refine
+from condolake.jobs.refine import read_mart, refine
+from condolake.jobs.refresh import RefreshableDailyMart
 from condolake.jobs.runs import daily_run, full_run
 from condolake.jobs.transform import transform, transform_new_files
 from condolake.model import FLAT_FEED, RESIDENTS, TABLES, TRANSACTIONS
@@ -133,20 +134,22 @@ def test_a_refresh_replaces_whole_days_once_and_no_others(spark, lake):
         return normalize(frame(spark, "raw_transacoes", raw))
 
     mart = RefreshableDailyMart(spark, lake.root)
-    mart.build(sales((1, "0"), (2, "0"), (1, "1"), (2, None)), homes)
-    first_files = files_in(lake.root)
+    mart.add(sales((1, "0"), (2, "0"), (1, "1"), (1, "31"), (2, None)), homes, delivery=1)
+    february_files = files_in(f"{lake.root}/month=1970-02")
     for _ in range(2):
-        mart.refresh(sales((1, "0"), (1, None), (404, "1")), homes, delivery="second")
-    assert bag(mart.read().drop("valor_total_diario")) == bag(
+        mart.add(sales((1, "0"), (1, None), (404, "1"), (404, "31")), homes, delivery=2)
+    assert bag(mart.read().drop("valor_total_diario", "month")) == bag(
         [
-            ("1970-01-01", "A", 2, True),
-            ("1970-01-01", "B", 1, True),
-            ("1970-01-02", "A", 1, False),
-            (None, "A", 1, True),
-            (None, "B", 1, True),
+            ("1970-01-01", "A", 2, 2),
+            ("1970-01-01", "B", 1, 2),
+            ("1970-01-02", "A", 1, 1),
+            ("1970-02-01", "A", 1, 1),
+            (None, "A", 1, 2),
+            (None, "B", 1, 2),
         ]
     )
-    assert first_files.items() <= files_in(lake.root).items()
+    assert february_files
+    assert february_files.items() <= files_in(lake.root).items()
 
 
 def test_compaction_drops_only_copies_and_files_rows_by_utc_month(spark, lake):

@@ -35,7 +35,7 @@ from tests.builders import (
     transaction,
     values,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, sql_rows
 
 MINUTE_MS = 60_000
 
@@ -142,8 +142,12 @@ def test_a_total_becomes_null_or_disappears_when_amounts_are_taken_back(spark, l
 def test_deduped_log(spark, lake, awkward_dir, large_data_plans):
     job = DedupedChangeLog(spark, lake.root)
     apply_with_crashes(spark, job, in_batches(count=3))
-    expected = "SELECT table_name, row_id, lsn, msg_value FROM {{changes}}"
-    assert_matches_sql(job.read().select(*CHANGE_KEY, "msg_value"), expected, awkward_dir)
+    each_change = "SELECT table_name, row_id, lsn FROM {{changes}}"
+    assert_matches_sql(job.read().select(*CHANGE_KEY), each_change, awkward_dir)
+    # Copies disagree, and the one that arrives first is kept whole.
+    columns = [*CHANGE_KEY, "op", "commit_ms", *POSITION, "msg_value"]
+    copies = sql_rows("SELECT " + ", ".join(columns) + " FROM {{change_messages}}", awkward_dir)
+    assert bag(job.read(), *columns) <= bag(copies)
 
 
 def test_hourly_rates_count_late_messages_after_a_restart(spark, lake, tmp_path, awkward_dir):
