@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -49,6 +50,10 @@ _ENVELOPE_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, which ends the process with a non-zero status."""
     args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in all_queries().items():
+            print(name, textwrap.indent(inspect.getdoc(query), "    "), sep="\n", end="\n\n")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("condolake").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)
@@ -57,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="condolake", description="Run the jobs of a lake.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Command, *option_groups: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -95,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--envelopes", required=True, help="archive of the envelope feed, which has the deletes"
     )
     add("superseded", _superseded).add_argument("folder", help="a raw or keyed table")
+    commands.add_parser("queries", help="Describe the ready-made queries.")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="dataset folder")

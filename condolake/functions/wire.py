@@ -18,8 +18,8 @@ from condolake.model import MONEY, Kind
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _PADDED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_DIGIT = "[A-Za-z0-9+/]"
-_ONE_TO_EIGHT_BYTES = rf"\A(?=.)(?:{_DIGIT}{{4}}){{0,2}}(?:{_DIGIT}{{2}}==|{_DIGIT}{{3}}=)?\z"
+# One to eight bytes, provided that the length is a multiple of four.
+_SHORT_BASE64 = r"\A[A-Za-z0-9+/]{2,11}+={0,2}\z"
 # The base64 digits 32 to 63: as a first digit they set the sign bit.
 _NEGATIVE = r"\A[g-z0-9+/]"
 
@@ -43,7 +43,7 @@ def is_day_number(text: Column) -> Column:
 
 def is_encoded_decimal(text: Column) -> Column:
     """Whether the text has the form of an encoded decimal, whatever its magnitude."""
-    return text.rlike(_ONE_TO_EIGHT_BYTES)
+    return text.rlike(_SHORT_BASE64) & (F.octet_length(text) % 4 == 0)
 
 
 def decode_date(text: Column) -> Column:

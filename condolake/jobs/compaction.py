@@ -13,7 +13,7 @@ from condolake.operators.skew import input_bytes
 from condolake.runtime import materialize, scratch_scope
 from condolake.sources.append_log import AppendLog
 
-DEFAULT_FILE_BYTES = 256 << 20
+DEFAULT_FILE_BYTES = 128 << 20
 
 
 class LostMessagesError(RuntimeError):
@@ -51,9 +51,12 @@ def confirm_no_loss(old: DataFrame, new: DataFrame) -> None:
     """Raise :class:`LostMessagesError` unless every position in ``old`` is in ``new``."""
     positions = old.select(*POSITION).distinct().alias("old")
     same_position = same_values("old", "new", POSITION)
-    lost = positions.join(new.alias("new"), same_position, "left_anti").first()
-    if lost:
-        raise LostMessagesError(f"partition {lost[0]}, offset {lost[1]} is not in the new files")
+    lost = positions.join(new.alias("new"), same_position, "left_anti")
+    count, first = lost.agg(F.count("*"), F.min(F.struct(*POSITION))).first()
+    if count:
+        raise LostMessagesError(
+            f"{count} missing from the new files, first partition {first[0]}, offset {first[1]}"
+        )
 
 
 def _one_task_per_file(stored: DataFrame, file_bytes: int) -> DataFrame:

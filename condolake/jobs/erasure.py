@@ -2,7 +2,9 @@
 
 Erasure is the one job that rewrites history in place, because the old files must cease to
 exist. It rewrites only the batches, months and snapshot dates that hold an erased row.
-Stop the table's other writers while it runs. If it fails, run it again.
+Stop the table's other writers while it runs. If it fails, run it again. The one step that
+cannot be repeated is Spark's swap of an old folder for its new one: if the application dies
+just then, the kept rows are in a hidden ``.spark-staging`` folder and must be moved back.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 # What Spark calls the folder of rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OWED_MARKERS = "_owed_markers"
 
 
 def erase_rows(lake: Lake, table: Table, ids: DataFrame, feed: Feed = FLAT_FEED) -> None:
@@ -62,6 +65,7 @@ def erase_from_partitions(folder: Location, ids: DataFrame) -> None:
     if not parts:
         return
     column = parts[0].partition("=")[0]
+    _restore_markers(folder)
     stored = _read_partitions(folder, parts, column)
 
     def filtered(rows: DataFrame, how: str) -> DataFrame:
@@ -76,15 +80,24 @@ def erase_from_partitions(folder: Location, ids: DataFrame) -> None:
     logger.info("rewriting %d of %d folders in %s", len(touched), len(parts), folder.path)
     kept = filtered(stored.where(F.col(column).isin(touched)), "left_anti").drop("_row")
     emptied = touched - part_values(kept)
-    markers = [folder / f"{column}={value}/_SUCCESS" for value in touched]
-    markers = [marker for marker in markers if marker.exists()]
+    markers = [f"{column}={value}/_SUCCESS" for value in touched]
+    (folder / _OWED_MARKERS).write_text("\n".join(m for m in markers if (folder / m).exists()))
 
     replace_partitions(kept, folder.path, column)
     nothing = kept.drop(column).limit(0)
     for value in emptied:
         replace_table(nothing, f"{folder.path}/{column}={value}")
-    for marker in markers:
-        marker.write_text("")
+    _restore_markers(folder)
+
+
+def _restore_markers(folder: Location) -> None:
+    """Mark rewritten folders as complete again, also those of a run that failed."""
+    owed = folder / _OWED_MARKERS
+    if owed.exists():
+        for marker in owed.read_text().splitlines():
+            if (folder / marker.rpartition("/")[0]).exists():
+                (folder / marker).write_text("")
+        owed.write_text("")
 
 
 def _read_partitions(folder: Location, parts: Sequence[str], column: str) -> DataFrame:

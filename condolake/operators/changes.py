@@ -84,11 +84,19 @@ def change_log(
     tables: Sequence[Table] = TABLES,
     feed: Feed = ENVELOPE_FEED,
     images: Sequence[str] = ("after",),
+    where: Column | None = None,
 ) -> DataFrame:
-    """Each change once, with its ``op``, its ``commit_ms`` and the named images."""
+    """Each change once, with its ``op``, its ``commit_ms`` and the named images.
+
+    Args:
+        where: Keeps the changes whose standing message satisfies it. The other messages still
+            compete for that role, but cross the shuffle without their images.
+    """
+    wanted = F.lit(True) if where is None else where
+    needed = [F.when(wanted, F.col(image)).alias(image) for image in images]
     sent = change_messages(messages, tables, feed, images)
-    slim = sent.select(*CHANGE_KEY, "op", "commit_ms", *images, *POSITION)
-    return drop_resends(slim).drop(*POSITION)
+    slim = sent.select(*CHANGE_KEY, "op", "commit_ms", *needed, *POSITION)
+    return drop_resends(slim).where(wanted).drop(*POSITION)
 
 
 def committed_before(day: date) -> Column:

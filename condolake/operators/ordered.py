@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
 from condolake.functions.compare import same_values
-from condolake.operators.skew import HotKey, find_hot_keys, is_small, key_hash
+from condolake.operators.skew import HotKey, find_hot_keys, has_hot_key, is_small, key_hash
 from condolake.runtime import materialize
 
 _SAMPLES_PER_PIECE = 20
@@ -123,7 +123,7 @@ def scan_in_order(
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
-    is_hot = key_hash(keys).isin([key.key_hash for key in hot_keys])
+    is_hot = has_hot_key(keys, hot_keys)
     cuts = _choose_cuts(rows.where(is_hot).select(position), hot_keys)
     pieces = rows.withColumn("_piece", F.when(is_hot, _cuts_passed(position, cuts)).otherwise(0))
 
@@ -176,7 +176,7 @@ def _choose_cuts(positions: DataFrame, hot_keys: Sequence[HotKey]) -> list[list[
     """Evenly spaced positions among the hot rows, from a fixed number of samples per piece."""
     wanted = _SAMPLES_PER_PIECE * sum(key.pieces for key in hot_keys)
     fraction = min(1.0, wanted / sum(key.rows for key in hot_keys))
-    sample = sorted(row[0] for row in positions.sample(fraction=fraction, seed=0).collect())
+    sample = sorted(positions.sample(fraction=fraction, seed=0).toArrow().column(0).to_pylist())
     return sample[:: max(1, len(sample) * _SAMPLES_PER_PIECE // wanted)]
 
 

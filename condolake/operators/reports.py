@@ -106,13 +106,28 @@ def monthly_growth(transactions: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def turnover_cube(transactions: DataFrame, properties: DataFrame) -> DataFrame:
-    """Turnover and exact buyers by condominium, type and year, with null meaning "all"."""
-    return (
-        with_property(transactions, properties, "condominio_id", "tipo")
-        .withColumn("transaction_year", F.year("data_transacao"))
-        .cube("condominio_id", "tipo", "transaction_year")
-        .agg(*_turnover(), F.count_distinct("morador_id").alias("buyers"))
+    """Turnover and exact buyers by condominium, type and year, with null meaning "all".
+
+    Sums roll up from the finest cells. Only the buyers need a row per resident in each of the
+    eight groupings, and without the sums beside them that takes half the time.
+    """
+    dimensions = ["condominio_id", "tipo", "transaction_year"]
+    sales = with_property(transactions, properties, "condominio_id", "tipo").withColumn(
+        "transaction_year", F.year("data_transacao")
+    )
+    rolled_up = [
+        F.sum("transactions").alias("transactions"),
+        _total("total_amount").alias("total_amount"),
+    ]
+    sums = sales.groupBy(*dimensions).agg(*_turnover()).cube(*dimensions).agg(*rolled_up)
+    buyers = (
+        sales.select(*dimensions, "morador_id")
+        .distinct()
+        .cube(*dimensions)
+        .agg(F.count_distinct("morador_id").alias("buyers"))
     )
+    cells = union_all([sums, buyers]).groupBy(*dimensions)
+    return cells.agg(*rolled_up, F.sum("buyers").alias("buyers"))
 
 
 def top_spenders(

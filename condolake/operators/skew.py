@@ -47,6 +47,10 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def has_hot_key(keys: Sequence[str], hot_keys: Sequence[HotKey]) -> Column:
+    return key_hash(keys).isin([key.key_hash for key in hot_keys])
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files, or other leaves, that ``rows`` is computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -107,6 +111,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> li
     return [HotKey(key.key_hash, key.rows, math.ceil(key.rows / piece_rows)) for key in found]
 
 
+def sum_hot_keys(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Shrink hot keys ahead of a join by summing ``measures`` over rows that are otherwise equal.
+
+    The rows of other keys pass through. They would hardly shrink, and summing them would add
+    a shuffle of the whole table to that of the join.
+    """
+
+    def summed(part: DataFrame) -> DataFrame:
+        groups = part.groupBy(*[name for name in rows.columns if name not in measures])
+        return groups.agg(*[F.sum(name).alias(name) for name in measures])
+
+    if is_small(rows):
+        return summed(rows)
+    hot_keys = find_hot_keys(rows, keys)
+    if not hot_keys:
+        return rows
+    is_hot = has_hot_key(keys, hot_keys)
+    return rows.where(~is_hot).unionByName(summed(rows.where(is_hot)))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

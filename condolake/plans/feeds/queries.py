@@ -21,46 +21,71 @@ INCLUDE_LIST = "public.condominios, public.moradores, public.imoveis, public.tra
 
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each topic is routed, how much it carries, and whether any job reads it."""
+    """Where each topic is routed, how much it carries, and whether any job reads it.
+
+    One row per feed and exact topic. An unsubscribed topic with traffic is data that never
+    reaches the lake.
+    """
     data = Dataset(spark, data_dir)
     return stack({feed.name: topic_traffic(data.messages(feed), feed) for feed in FEEDS}, "feed")
 
 
 def decode_flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat feed's records with dates and amounts decoded, without landing them first."""
+    """The flat feed's records with dates and amounts decoded, without landing them first.
+
+    One row per sound message of the four tables, for a look at what an ingest would bring.
+    """
     messages = Dataset(spark, data_dir).messages(FLAT_FEED)
     records = {table: flat_records(messages, table) for table in TABLES}
     return normalize(stack_tables(records, before=POSITION))
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each envelope in full: both row images, the operation, its source and its transaction."""
+    """Each envelope in full: both row images, the operation, its source and its transaction.
+
+    One row per message with a body, every field as the text that was sent. Nothing is judged or
+    deduplicated; an unreadable body gives a row with ``readable`` false.
+    """
     return envelopes.decode_envelopes(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
 
 
 def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes as flat records of the new row, without deletes and tombstones."""
+    """Envelopes as flat records of the new row, without deletes and tombstones.
+
+    This lets consumers of the flat feed use the envelope feed. Resends stay separate rows.
+    """
     return envelopes.unwrap(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
 
 
 def include_listed_tables(
     spark: SparkSession, data_dir: str, include_list: str = INCLUDE_LIST
 ) -> DataFrame:
-    """The envelopes whose source table is on the include list."""
+    """The envelopes whose source table is on the include list.
+
+    The table is the one that the envelope names, whatever its topic, and must match in full.
+    """
     messages = Dataset(spark, data_dir).messages(ENVELOPE_FEED)
     included = envelopes.include_tables(messages, include_list)
     return included.select("topic", *POSITION, "source_table", "op")
 
 
 def assemble_source_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events regrouped into their database transactions, flagging those that lack some."""
+    """Events regrouped into their database transactions, flagging those that lack some.
+
+    One row per transaction id, from all topics. ``has_gap`` means that its events are not
+    numbered from 1 without a hole, so applying it would leave it half done.
+    """
     return envelopes.source_transactions(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
 
 
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Set each unusable message aside, byte for byte and with its reason, for a later replay."""
+    """Set each unusable message aside, byte for byte and with its reason, for a later replay.
+
+    A flat message is ``unreadable`` or has a ``bad_id``. An envelope is ``unreadable`` or has a
+    ``bad_op``, a ``bad_position`` or ``no_row_id``. Tombstones are not faults.
+    """
     data = Dataset(spark, data_dir)
     flat = data.messages(FLAT_FEED)
     faulty = {
@@ -74,12 +99,19 @@ def quarantine_bad_messages(
 
 
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that the flat feed sends undeclared, and declared fields that it leaves out."""
+    """Fields that the flat feed sends undeclared, and declared fields that it leaves out.
+
+    One row per table and field name. The ingest drops undeclared fields without a word, so this
+    is where a new source column first shows.
+    """
     return feed_audits.schema_drift(Dataset(spark, data_dir).messages(FLAT_FEED))
 
 
 def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of offsets that are neither in the raw layer nor among the messages."""
+    """Runs of offsets that are neither in the raw layer nor among the messages.
+
+    One row per run, within a partition's lowest and highest offset. Each may be lost messages.
+    """
     data = Dataset(spark, data_dir)
     landed = stack({FLAT_FEED.topic(t): data.raw(t).select(*POSITION) for t in TABLES}, "topic")
     on_broker = [data.messages(feed).select("topic", *POSITION) for feed in FEEDS]
@@ -87,22 +119,34 @@ def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose changes travel in several partitions, without a key or under a wrong one."""
+    """Rows whose changes travel in several partitions, without a key or under a wrong one.
+
+    The broker's order does not hold for such rows, so consumers must order them by ``lsn``.
+    """
     return feed_audits.key_faults(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
 
 
 def audit_missing_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deleted rows that would outlive the broker's log compaction for want of a tombstone."""
+    """Deleted rows that would outlive the broker's log compaction for want of a tombstone.
+
+    ``partitions`` counts the partitions in which the row's last message is not a tombstone.
+    """
     return feed_audits.missing_tombstones(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the time from database commit to broker, per table and day."""
+    """Quantiles of the time from database commit to broker, per table and day.
+
+    Counts and the maximum are exact. Resends count, since they show a struggling connector.
+    """
     return sketches.capture_lag(change_messages(Dataset(spark, data_dir).messages(ENVELOPE_FEED)))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """The properties and residents that dominate the transaction log or the change feed."""
+    """The properties and residents that dominate the transaction log or the change feed.
+
+    Lists every id with at least ``share`` of its list: the keys that skew joins and partitions.
+    """
     data = Dataset(spark, data_dir)
     transactions = data.raw(TRANSACTIONS)
     property_changes = change_messages(data.messages(ENVELOPE_FEED), [PROPERTIES])

@@ -25,23 +25,37 @@ from condolake.sources.snapshots import SnapshotStore
 
 
 def count_transactions_per_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged transactions of each property, the base of the condominium mart."""
+    """The logged transactions of each property, the base of the condominium mart.
+
+    Every raw row with a transaction id counts, also old versions and repeats.
+    """
     return marts.count_per_property(Dataset(spark, data_dir).raw(TRANSACTIONS))
 
 
 def mart_transactions_per_condominium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged transactions of each condominium, reached through the property."""
+    """The logged transactions of each condominium, reached through the property.
+
+    A raw transaction row counts once for every raw row of its property, and not at all if there
+    is none.
+    """
     data = Dataset(spark, data_dir)
     return marts.count_per_condominium(data.raw(TRANSACTIONS), data.raw(PROPERTIES))
 
 
 def mart_total_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total of each resident's logged transaction amounts."""
+    """The total of each resident's logged transaction amounts.
+
+    Every raw row counts, refunds subtract, and the total is null if no amount can be decoded.
+    """
     return marts.total_per_resident(normalize(Dataset(spark, data_dir).raw(TRANSACTIONS)))
 
 
 def mart_daily_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total and number of logged transactions per day and property type."""
+    """The total and number of logged transactions per day and property type.
+
+    A raw transaction row counts once for every raw row of its property. Types are compared
+    exactly, and an undecodable date forms a day of its own, null.
+    """
     data = Dataset(spark, data_dir)
     return marts.daily_by_type(normalize(data.raw(TRANSACTIONS)), data.raw(PROPERTIES))
 
@@ -52,7 +66,10 @@ def refine_snapshot_to_marts(
     lake_root: str | None = None,
     export_date: date = EXPORT_DATE,
 ) -> DataFrame:
-    """File the database export as the snapshot of its day and publish the marts from it."""
+    """File the database export as the snapshot of its day and publish the marts from it.
+
+    Returns the three marts stacked, each named in ``mart``.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_root)
     store = SnapshotStore(spark, lake.snapshots)
     concurrently(
@@ -70,10 +87,13 @@ def marts_from_current_state(
     lake_root: str | None = None,
     export_date: date = EXPORT_DATE,
 ) -> DataFrame:
-    """Publish the marts from the export plus later changes, so each live row counts once."""
+    """Publish the marts from the export plus later changes, so each live row counts once.
+
+    Unlike the marts of the raw log, these reflect updates and deletes. They come back stacked.
+    """
     data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_root)
     inputs = [TRANSACTIONS, PROPERTIES]
-    log = change_log(data.messages(ENVELOPE_FEED), inputs).where(~committed_before(export_date))
+    log = change_log(data.messages(ENVELOPE_FEED), inputs, where=~committed_before(export_date))
     with scratch_scope(spark):
         last = materialize(last_in_log(log))
 
@@ -91,7 +111,10 @@ def refresh_daily_mart(
     lake_root: str | None = None,
     built_on: date = date(2024, 5, 1),
 ) -> DataFrame:
-    """Bring the daily mart of ``built_on`` up to date, replacing only the days touched since."""
+    """Bring the daily mart of ``built_on`` up to date, replacing only the days touched since.
+
+    The result equals a full rebuild. ``refreshed`` marks the days that later messages touched.
+    """
     data = Dataset(spark, data_dir)
     transactions, properties = normalize(data.raw(TRANSACTIONS)), data.export(PROPERTIES)
     is_new = F.col("msg_ts") >= midnight(built_on)
@@ -104,7 +127,10 @@ def refresh_daily_mart(
 def wide_transaction_facts(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Publish each transaction's latest row with its property, condominium and resident."""
+    """Publish each transaction's latest row with its property, condominium and resident.
+
+    One row per transaction id, for reporting without joins. An unknown parent leaves nulls.
+    """
     logs = Dataset(spark, data_dir).raw_tables()
     latest = {table: normalize(latest_rows(raw, table)) for table, raw in logs.items()}
     folder = f"{Lake.at(spark, lake_root).refined}/transaction_facts"

@@ -22,14 +22,20 @@ from condolake.sources.dataset import Dataset
 def repeat_sales_index(
     spark: SparkSession, data_dir: str, base: date = date(2023, 1, 1)
 ) -> DataFrame:
-    """A monthly price index, 100 in the ``base`` month, from repeated sales of properties."""
+    """A monthly price index, 100 in the ``base`` month, from repeated sales of properties.
+
+    Comparing each property only with itself keeps the mix of what was sold out of the index.
+    """
     return price_index.repeat_sales_index(Dataset(spark, data_dir).export(TRANSACTIONS), base)
 
 
 def learn_transaction_amount(
     spark: SparkSession, data_dir: str, predict_from: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Predict the amounts of sales from ``predict_from`` on, having learnt from earlier ones."""
+    """Predict the amounts of sales from ``predict_from`` on, having learnt from earlier ones.
+
+    One row per sale of a property with a valuation, with its true and its predicted amount.
+    """
     data = Dataset(spark, data_dir)
     sales = valued_sales(data.export(TRANSACTIONS), data.export(PROPERTIES))
     is_past = F.col("data_transacao") < date_literal(predict_from)
@@ -59,7 +65,10 @@ def learn_cancellation_risk(
 def learn_resident_segments(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE, segments: int = 5
 ) -> DataFrame:
-    """Divide residents into segments by how often, how much and how recently they buy."""
+    """Divide residents into segments by how often, how much and how recently they buy.
+
+    One row per resident with a purchase before ``as_of``. Segment numbers carry no order.
+    """
     habits = buying_habits(Dataset(spark, data_dir).export(TRANSACTIONS), as_of)
     return assign_segments(habits, segments)
 
@@ -67,7 +76,11 @@ def learn_resident_segments(
 def forecast_daily_transactions(
     spark: SparkSession, data_dir: str, start: date = date(2024, 8, 1), days: int = 28
 ) -> DataFrame:
-    """Forecast the daily number of transactions per property type from ``start`` on."""
+    """Forecast the daily number of transactions per property type from ``start`` on.
+
+    Each day's ``forecast`` stands beside its ``actual`` count and a four-week mean,
+    ``baseline``.
+    """
     data = Dataset(spark, data_dir)
     counts = daily_counts(data.export(TRANSACTIONS), data.export(PROPERTIES))
     return forecast_counts(counts, start, days)

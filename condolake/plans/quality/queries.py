@@ -22,14 +22,21 @@ from condolake.sources.lake import Lake
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the raw layer breaks each not-null, length, primary-key and foreign-key rule."""
+    """How often the raw layer breaks each not-null, length, primary-key and foreign-key rule.
+
+    One row per rule, also where nothing breaks it. Each extra row of an id breaks its key.
+    """
     return count_violations(Dataset(spark, data_dir).raw_tables())
 
 
 def publish_valid_rows(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Publish the rows that satisfy all constraints; quarantine the rest and their dependents."""
+    """Publish the rows that satisfy all constraints; quarantine the rest and their dependents.
+
+    Returns each id's verdict: ``valid``, ``null_value``, ``too_long``, ``missing_parent`` or
+    ``rejected_parent``. Only an id's latest row is judged.
+    """
     lake = Lake.at(spark, lake_root)
     raw = Dataset(spark, data_dir).raw_tables()
     judged = publish_valid(raw, lake.folder("valid"), f"{lake.quarantine}/rows")
@@ -38,7 +45,10 @@ def publish_valid_rows(
 
 
 def audit_undecodable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dates and amounts that the transform would silently turn into null."""
+    """The raw dates and amounts that the transform would silently turn into null.
+
+    One row per message and column, with the text and whether its form or its size is at fault.
+    """
     data = Dataset(spark, data_dir)
     found = {
         table.name: raw_audits.undecodable_values(data.raw(table), table)
@@ -48,18 +58,28 @@ def audit_undecodable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, lengths and the commonest value of every raw column."""
+    """Nulls, distinct values, lengths and the commonest value of every raw column.
+
+    Values are taken as stored and all figures are exact, for the lake's data dictionary.
+    """
     return raw_audits.profile_columns(Dataset(spark, data_dir).raw_tables())
 
 
 def audit_mart_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far appended updates and repeats inflate each condominium's transaction count."""
+    """How far appended updates and repeats inflate each condominium's transaction count.
+
+    ``excess`` is the published count less the count from each id's latest row alone.
+    """
     data = Dataset(spark, data_dir)
     return raw_audits.mart_overcount(data.raw(TRANSACTIONS), data.raw(PROPERTIES))
 
 
 def audit_change_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that cannot follow the row's previous change, a sign of lost or damaged events."""
+    """Changes that cannot follow the row's previous change, a sign of lost or damaged events.
+
+    The ``problem`` is ``no_start``, ``after_delete``, ``double_insert``, or ``broken_chain`` if
+    the old values that a change reports are not those that the change before it left.
+    """
     messages = Dataset(spark, data_dir).messages(ENVELOPE_FEED)
     return sequence_problems(change_log(messages, images=["before", "after"]))
 
@@ -67,10 +87,13 @@ def audit_change_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_row_growth(
     spark: SparkSession, data_dir: str, export_date: date = EXPORT_DATE
 ) -> DataFrame:
-    """Whether each table grew since the export by exactly its inserts less its deletes."""
+    """Whether each table grew since the export by exactly its inserts less its deletes.
+
+    One row per table. A lost message can upset the balance; a resent one cannot.
+    """
     data = Dataset(spark, data_dir)
-    log = change_log(data.messages(ENVELOPE_FEED), images=[])
-    return reconcile.row_growth(data.exports(), log.where(~committed_before(export_date)))
+    log = change_log(data.messages(ENVELOPE_FEED), images=[], where=~committed_before(export_date))
+    return reconcile.row_growth(data.exports(), log)
 
 
 def reconcile_log_with_export(
@@ -81,8 +104,8 @@ def reconcile_log_with_export(
     The log's opening copy leaves out old transactions, so their absence is no disagreement.
     """
     data = Dataset(spark, data_dir)
-    log = change_log(data.messages(ENVELOPE_FEED))
-    last = materialize(last_in_log(log.where(committed_before(export_date))))
+    log = change_log(data.messages(ENVELOPE_FEED), where=committed_before(export_date))
+    last = materialize(last_in_log(log))
     disagreements = {
         table.name: reconcile.log_against_export(last, export, table, table != TRANSACTIONS)
         for table, export in data.exports().items()
@@ -91,7 +114,10 @@ def reconcile_log_with_export(
 
 
 def find_deleted_rows_in_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that the raw layer holds although the database has deleted them."""
+    """Rows that the raw layer holds although the database has deleted them.
+
+    The flat feed carries no deletes, so they show only against the export. One row per id.
+    """
     data = Dataset(spark, data_dir)
     gone = {t.name: reconcile.missing_from_export(data.raw(t), data.export(t), t) for t in TABLES}
     return stack(gone, "table_name")
@@ -100,7 +126,10 @@ def find_deleted_rows_in_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_snapshots(
     spark: SparkSession, data_dir: str, since: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """The rows added or changed between the raw layer as ``since`` began and as it is now."""
+    """The rows added or changed between the raw layer as ``since`` began and as it is now.
+
+    Latest rows are compared after decoding, so a resend or a change that was undone is none.
+    """
     in_old_snapshot = F.col("msg_ts") < midnight(since)
     differences = {
         table.name: reconcile.changed_since(raw, table, in_old_snapshot)

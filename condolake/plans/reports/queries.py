@@ -12,88 +12,138 @@ from condolake.sources.lake import Lake
 
 
 def condominium_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every condominium's residents, properties and transactions, also if it has none."""
+    """Every condominium's residents, properties and transactions, also if it has none.
+
+    A transaction belongs to its property's condominium. Idle properties have no transaction.
+    """
     return reports.overview(Dataset(spark, data_dir).exports())
 
 
 def condominium_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each condominium's monthly turnover against the month before and for the year to date."""
+    """Each condominium's monthly turnover against the month before and for the year to date.
+
+    ``growth`` is a fraction of the previous calendar month's total; null if that is absent or
+    0.
+    """
     return reports.monthly_growth(*_exports(spark, data_dir, TRANSACTIONS, PROPERTIES))
 
 
 def turnover_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turnover and buyers for every combination of condominium, property type and year."""
+    """Turnover and buyers for every combination of condominium, property type and year.
+
+    A null dimension means all its values. Buyers are distinct, so they do not add up.
+    """
     return reports.turnover_cube(*_exports(spark, data_dir, TRANSACTIONS, PROPERTIES))
 
 
 def top_residents_per_condominium(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The residents who spent most on each condominium's properties."""
+    """The residents who spent most on each condominium's properties.
+
+    They may live anywhere. Of two equal totals the lower id ranks higher.
+    """
     tables = _exports(spark, data_dir, TRANSACTIONS, PROPERTIES, RESIDENTS)
     return reports.top_spenders(*tables, places=places)
 
 
 def daily_moving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily figures per property type over the last 7 and 30 calendar days."""
+    """The daily figures per property type over the last 7 and 30 calendar days.
+
+    One row per type and day with transactions. Empty days still take up their part of a span.
+    """
     return reports.moving_totals(*_exports(spark, data_dir, TRANSACTIONS, PROPERTIES))
 
 
 def resident_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each resident's transactions in order, with a running total."""
+    """Each resident's transactions in order, with a running total.
+
+    One row per transaction, ordered by date and then by id.
+    """
     return reports.statements(Dataset(spark, data_dir).export(TRANSACTIONS))
 
 
 def cross_condominium_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where buyers live against where they buy."""
+    """Where buyers live against where they buy.
+
+    One row per home condominium and condominium bought in, with its ``share`` of that home's
+    transactions.
+    """
     tables = _exports(spark, data_dir, TRANSACTIONS, PROPERTIES, RESIDENTS)
     return reports.flow_shares(reports.flows(*tables))
 
 
 def property_resales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale linked to the property's previous one, with holding time and price change."""
+    """Each sale linked to the property's previous one, with holding time and price change.
+
+    Only amounts above zero are sales. The previous buyer is taken to be the seller.
+    """
     return reports.resales(Dataset(spark, data_dir).export(TRANSACTIONS))
 
 
 def resident_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residents by month of registration, and how many transact in each later month."""
+    """Residents by month of registration, and how many transact in each later month.
+
+    A cohort's size includes those who never transact, so retention is a plain ratio.
+    """
     return reports.cohorts(*_exports(spark, data_dir, RESIDENTS, TRANSACTIONS))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales far from what the same type of property fetches in the same condominium."""
+    """Sales far from what the same type of property fetches in the same condominium.
+
+    Far means over six median deviations from the median, which typing errors cannot drag along.
+    """
     return anomalies.price_outliers(*_exports(spark, data_dir, TRANSACTIONS, PROPERTIES))
 
 
 def double_entered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that were entered more than once under different ids."""
+    """Transactions that were entered more than once under different ids.
+
+    No key catches these. Each is listed with ``original_id``, the lowest id among its equals.
+    """
     return anomalies.double_entries(Dataset(spark, data_dir).export(TRANSACTIONS))
 
 
 def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residents registered more than once in a condominium under spellings of one name."""
+    """Residents registered more than once in a condominium under spellings of one name.
+
+    Every member of such a group is listed, with the group's lowest id and its size.
+    """
     return anomalies.repeated_registrations(Dataset(spark, data_dir).export(RESIDENTS))
 
 
 def approx_active_residents(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store buyer sketches per condominium and month, and estimate all totals from them."""
+    """Store buyer sketches per condominium and month, and estimate all totals from them.
+
+    Distinct counts do not add up, but their sketches do. A null key means all its values.
+    """
     summaries = sketches.buyer_sketches(*_exports(spark, data_dir, TRANSACTIONS, PROPERTIES))
     folder = f"{Lake.at(spark, lake_root).refined}/buyer_sketches"
     return sketches.buyer_totals(replace_table(summaries, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of transaction amounts per property type and year."""
+    """Quantiles of transaction amounts per property type and year.
+
+    Each estimate is an amount that occurs in its group. The counts are exact.
+    """
     return sketches.amount_quantiles(*_exports(spark, data_dir, TRANSACTIONS, PROPERTIES))
 
 
 def trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of residents linked, directly or not, by transactions on the same properties."""
+    """Groups of residents linked, directly or not, by transactions on the same properties.
+
+    One row per resident with a transaction. A group is named by its lowest resident id.
+    """
     return networks.trading_groups(Dataset(spark, data_dir).export(TRANSACTIONS))
 
 
 def condominium_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Condominiums ranked by how strongly they attract buyers from other attractive ones."""
+    """Condominiums ranked by how strongly they attract buyers from other attractive ones.
+
+    The ``score`` is PageRank over purchases between condominiums. The scores sum to 1.
+    """
     return networks.flow_rank(Dataset(spark, data_dir).exports(), iterations)
 
 

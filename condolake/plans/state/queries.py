@@ -26,7 +26,10 @@ from condolake.sources.snapshots import SnapshotStore
 def current_state_from_changes(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Replay inserts, updates and deletes into the current typed content of all tables."""
+    """Replay inserts, updates and deletes into the current typed content of all tables.
+
+    Each row is the whole after image of its last change, unless that is a delete.
+    """
     root = Lake.at(spark, lake_root).folder("current")
     current = publish_current_state(_envelopes(spark, data_dir), root)
     return stack_tables(with_row_ids(current), before=["row_id", "lsn"])
@@ -38,7 +41,10 @@ def merge_changes_into_export(
     lake_root: str | None = None,
     export_date: date = EXPORT_DATE,
 ) -> DataFrame:
-    """Store the export as keyed tables and merge the later changes in, month by month."""
+    """Store the export as keyed tables and merge the later changes in, month by month.
+
+    Returns the live rows. Those that no change has touched have no ``lsn``.
+    """
     data, root = Dataset(spark, data_dir), Lake.at(spark, lake_root).folder("replicas")
     replicas = {table: Replica(spark, f"{root}/{table.name}", table) for table in TABLES}
     concurrently(spark, lambda table: replicas[table].load(data.export(table)), TABLES)
@@ -52,7 +58,10 @@ def merge_changes_into_export(
 def upsert_flat_records(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Keep one typed row per id: the raw layer's latest, with new flat records upserted."""
+    """Keep one typed row per id: the raw layer's latest, with new flat records upserted.
+
+    The version that was sent last wins as a whole. Nothing is ever deleted.
+    """
     data, root = Dataset(spark, data_dir), Lake.at(spark, lake_root).folder("flat_replicas")
     replicas = {table: FlatReplica(spark, f"{root}/{table.name}", table) for table in TABLES}
 
@@ -72,7 +81,10 @@ def backfill_raw_from_export(
     lake_root: str | None = None,
     export_date: date = EXPORT_DATE,
 ) -> DataFrame:
-    """Load the export into a raw layer, wire-encoded as the connector's first copy would be."""
+    """Load the export into a raw layer, wire-encoded as the connector's first copy would be.
+
+    This starts a lake without sending the whole database through the broker.
+    """
     lake = Lake.at(spark, lake_root)
     backfill_raw(Dataset(spark, data_dir).exports(), lake.raw, export_date)
     raw = {t: AppendLog(spark, lake.raw_table(t), raw_schema(t)).read() for t in TABLES}
@@ -82,7 +94,10 @@ def backfill_raw_from_export(
 def property_version_history(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Publish each property's versions with the periods in which they were valid."""
+    """Publish each property's versions with the periods in which they were valid.
+
+    A version lasts until a change alters the property's values or deletes it.
+    """
     log = change_log(_envelopes(spark, data_dir), [PROPERTIES])
     folder = Lake.at(spark, lake_root).folder(f"history/{PROPERTIES.name}")
     return replace_table(history.version_history(log, PROPERTIES), folder)
@@ -94,7 +109,11 @@ def residents_as_of_dates(
     lake_root: str | None = None,
     days: Sequence[date] = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)),
 ) -> DataFrame:
-    """Backfill snapshots of the resident table for days on which none was taken."""
+    """Backfill snapshots of the resident table for days on which none was taken.
+
+    Each holds the changes committed before its day began in UTC, however late they arrived.
+    Returns all snapshots that have been backfilled into the lake.
+    """
     log = change_log(_envelopes(spark, data_dir), [RESIDENTS])
     store = SnapshotStore(spark, Lake.at(spark, lake_root).snapshots)
     name = ENVELOPE_FEED.folder(RESIDENTS)
@@ -103,7 +122,10 @@ def residents_as_of_dates(
 
 
 def column_change_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns each update changed, from what to what."""
+    """Which columns each update changed, from what to what.
+
+    One row per update and column, with the values as they were sent, as an audit trail.
+    """
     return history.column_trail(change_log(_envelopes(spark, data_dir), images=["before", "after"]))
 
 
@@ -113,13 +135,20 @@ def net_changes_in_period(
     start: date = date(2024, 11, 1),
     end: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """The changes committed from ``start`` until ``end`` begins, collapsed to one per row."""
-    log = change_log(_envelopes(spark, data_dir))
-    return changes.net_changes(log.where(~committed_before(start) & committed_before(end)))
+    """The changes committed from ``start`` until ``end`` begins, collapsed to one per row.
+
+    A downstream copy that applies each ``net_op`` ends up as if it had applied every change.
+    """
+    in_period = ~committed_before(start) & committed_before(end)
+    return changes.net_changes(change_log(_envelopes(spark, data_dir), where=in_period))
 
 
 def transactions_with_property_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new transaction with the type, condominium and valuation its property had then."""
+    """Each new transaction with the type, condominium and valuation its property had then.
+
+    "Then" is the transaction's place in the log. A property unknown or deleted then gives
+    nulls.
+    """
     log = change_log(_envelopes(spark, data_dir), [PROPERTIES, TRANSACTIONS])
     return history.with_property_as_of(log)
 
@@ -130,7 +159,10 @@ def daily_property_stock(
     first_day: date = date(2024, 9, 1),
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """The number and total valuation of existing properties per type at the end of each day."""
+    """The number and total valuation of existing properties per type at the end of each day.
+
+    Days without changes carry the stock forward. A type has no row on days without properties.
+    """
     log = change_log(_envelopes(spark, data_dir), [PROPERTIES])
     return history.daily_stock(log, first_day, last_day)
 
@@ -141,7 +173,11 @@ def compact_change_log(
     lake_root: str | None = None,
     horizon: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Write a shorter message archive that replays to the same state as the whole one."""
+    """Write a shorter message archive that replays to the same state as the whole one.
+
+    Resends and unusable messages go, and so do all but the last of a row's changes from before
+    ``horizon``. Returns the kept changes.
+    """
     messages = _envelopes(spark, data_dir)
     kept = changes.drop_superseded(change_messages(messages), horizon)
     folder = Lake.at(spark, lake_root).folder("archive/compacted")

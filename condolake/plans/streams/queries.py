@@ -29,7 +29,11 @@ def ingest_flat_to_raw(
     max_bytes_per_batch: int | None = None,
     preview_rows: int = 0,
 ) -> DataFrame:
-    """Stream the four tables' flat records into the append-only raw layer."""
+    """Stream the four tables' flat records into the append-only raw layer.
+
+    One row per message with a body, still wire-encoded. Updates and resends are new rows. A
+    corrupt body gives an all-null row with ``is_corrupt`` set.
+    """
     lake = Lake.at(spark, lake_root)
     source = Dataset(spark, data_dir).archive(FLAT_FEED, max_bytes_per_batch=max_bytes_per_batch)
     ingest.ingest_flat(spark, source, lake.raw, lake.checkpoints("raw"), preview_rows=preview_rows)
@@ -44,7 +48,11 @@ def ingest_flat_to_raw(
 def ingest_envelopes_to_csv(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Stream envelopes and append each table's new row images to its own CSV folder."""
+    """Stream envelopes and append each table's new row images to its own CSV folder.
+
+    One row of text per readable envelope; that of a delete is all null. Unreadable bodies go to
+    the quarantine.
+    """
     lake = Lake.at(spark, lake_root)
     source = Dataset(spark, data_dir).archive(ENVELOPE_FEED)
     ingest.ingest_after_images(spark, source, lake.csv, lake.checkpoints("csv"), lake.quarantine)
@@ -54,7 +62,10 @@ def ingest_envelopes_to_csv(
 def split_changes_by_operation(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Land the change log with separate folders for initial reads, inserts, updates and deletes."""
+    """Land the change log with separate folders for initial reads, inserts, updates and deletes.
+
+    One row per change message, resends included. A delete holds what is known of the old row.
+    """
     lake = Lake.at(spark, lake_root)
     source = Dataset(spark, data_dir).archive(ENVELOPE_FEED)
     root = f"{lake.raw}/by_operation"
@@ -66,7 +77,10 @@ def split_changes_by_operation(
 def preview_decoded_batches(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, rows: int = 5
 ) -> DataFrame:
-    """Print the head of each decoded batch of the flat feed, and tally what has passed."""
+    """Print the head of each decoded batch of the flat feed, and tally what has passed.
+
+    Nothing is landed, so an operator can watch a feed before or beside the ingest.
+    """
     job = BatchPreview(spark, Lake.at(spark, lake_root).folder("preview"), rows=rows)
     job.run(Dataset(spark, data_dir).archive(FLAT_FEED))
     return job.read()
@@ -81,15 +95,15 @@ def subscribe_live_broker(
 ) -> DataFrame:
     """Subscribe to both feeds' topics, archive what arrives and report it per partition.
 
-    With ``bootstrap_servers`` the messages come from Kafka, otherwise from the dataset's
-    archive. The query ends when it has caught up. For a subscription that keeps running at a
-    limited rate, give ``archive_topics`` a ``KafkaSource`` with ``follow=True``.
+    With ``bootstrap_servers`` it follows Kafka, at up to 1,000 records per second and
+    partition, until its streams are stopped. Without, it reads the dataset's archive to its
+    end at full speed.
     """
     lake = Lake.at(spark, lake_root)
 
     def receive(feed: Feed) -> DataFrame:
         if bootstrap_servers:
-            source = KafkaSource(bootstrap_servers, start_at=start_at)
+            source = KafkaSource(bootstrap_servers, start_at=start_at, follow=True)
         else:
             source = Dataset(spark, data_dir).archive(feed, start_at=start_at)
         name = f"archive/{feed.name}"
@@ -111,7 +125,10 @@ def subscribe_live_broker(
 def stream_hourly_change_rates(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """How many initial reads, inserts, updates and deletes each table receives per hour."""
+    """How many initial reads, inserts, updates and deletes each table receives per hour.
+
+    A message counts in the UTC hour of its commit, however late it arrives; resends count too.
+    """
     job = HourlyRates(spark, Lake.at(spark, lake_root).folder("hourly_rates"))
     job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
     return job.read()
@@ -120,7 +137,10 @@ def stream_hourly_change_rates(
 def stream_late_changes(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Divert the changes that arrive more than an hour behind their partition's progress."""
+    """Divert the changes that arrive more than an hour behind their partition's progress.
+
+    Returns the late ones, which may belong to periods that were already reported.
+    """
     job = LateChanges(spark, Lake.at(spark, lake_root).folder("late_changes"))
     job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
     return job.read().select("table_name", *POSITION, "row_id", "lsn", "behind_ms")
@@ -129,7 +149,10 @@ def stream_late_changes(
 def stream_updates_after_transactions(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Pair new transactions with the updates of their property in the following week."""
+    """Pair new transactions with the updates of their property in the following week.
+
+    One row per pair, with the delay between their commits. Either side may arrive first.
+    """
     job = UpdatesAfterTransactions(spark, Lake.at(spark, lake_root).folder("updates_after"))
     job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
     return job.read()
@@ -138,7 +161,10 @@ def stream_updates_after_transactions(
 def stream_edit_sessions(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Group each row's changes into bursts, exposing rows that are rewritten without pause."""
+    """Group each row's changes into bursts, exposing rows that are rewritten without pause.
+
+    One row per burst. A pause of more than 30 minutes between commits starts a new one.
+    """
     job = EditSessions(spark, Lake.at(spark, lake_root).folder("edit_sessions"))
     job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
     return job.read()

@@ -5,6 +5,8 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.streaming import DataStreamReader
 
 from condolake.model import CONDOMINIUMS, TRANSACTIONS, Field, Kind
 from condolake.sources.append_log import AppendLog
@@ -26,6 +28,10 @@ from tests.builders import (
 )
 
 FLAT, ENVELOPES = "source.public.transacoes", "dbserver1.public.transacoes"
+KAFKA_COLUMNS = (
+    "key binary, value binary, topic string, partition int, offset bigint, "
+    "timestamp timestamp, timestampType int"
+)
 
 
 def flat(*offsets, **columns):
@@ -198,11 +204,38 @@ def test_kafka_options():
         KafkaSource("broker.invalid", start_at="yesterday")
 
 
+def test_the_ingest_runs_on_a_stand_in_for_kafka(spark, lake, monkeypatch):
+    body = flat(7)[0]["msg_value"]
+
+    class OneRecord(SimpleDataSourceStreamReader):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            return self.readBetweenOffsets(start, {"next": 1}), {"next": 1}
+
+        def readBetweenOffsets(self, start, end):
+            offsets = range(start["next"], end["next"])
+            return iter([(None, body, self.topic, 3, offset, None, 0) for offset in offsets])
+
+    class MadeUpKafka(DataSource):
+        def schema(self):
+            return KAFKA_COLUMNS
+
+        def simpleStreamReader(self, schema):
+            return OneRecord(self.options["subscribe"])
+
+    spark.dataSource.register(MadeUpKafka)
+    choose, stand_ins = DataStreamReader.format, {"kafka": "MadeUpKafka"}
+    monkeypatch.setattr(DataStreamReader, "format", lambda it, name: choose(it, stand_ins[name]))
+    log = run_flat(spark, lake, KafkaSource("broker.invalid"))
+    assert bag(log.read(), "transacao_id", "msg_partition", "msg_offset") == bag([(7, 3, 0)])
+
+
 def test_kafka_records_get_the_archives_columns(spark):
-    kafka_columns = (
-        "key binary, value binary, topic string, partition int, offset bigint, "
-        "timestamp timestamp, timestampType int"
-    )
-    renamed = from_kafka(spark.createDataFrame([(b"k", b"v", "t", 1, 2, None, 0)], kafka_columns))
+    renamed = from_kafka(spark.createDataFrame([(b"k", b"v", "t", 1, 2, None, 0)], KAFKA_COLUMNS))
     assert renamed.schema == spark.createDataFrame([], MESSAGE_SCHEMA).schema
     assert tuple(renamed.first()) == ("t", 1, 2, None, 0, b"k", b"v")

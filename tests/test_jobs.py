@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from condolake.cli import main
-from condolake.jobs import compaction
+from condolake.jobs import compaction, erasure
 from condolake.jobs.erasure import erase_rows
 from condolake.jobs.publish import backfill_raw
 from condolake.jobs.refine import read_mart, refine
@@ -18,6 +18,7 @@ from condolake.jobs.transform import transform, transform_new_files
 from condolake.model import FLAT_FEED, RESIDENTS, TABLES, TRANSACTIONS
 from condolake.operators import marts
 from condolake.operators.normalize import normalize
+from condolake.plans.catalog import all_queries
 from condolake.plans.feeds.queries import quarantine_bad_messages
 from condolake.plans.state import queries as state
 from condolake.sources.append_log import AppendLog
@@ -215,6 +216,22 @@ def test_erasure_leaves_no_version_in_any_file(spark, lake, large_data_plans):
     assert files_in(lake.root) == erased_files
 
 
+def test_a_snapshot_is_offered_again_when_a_failed_erasure_is_repeated(spark, lake):
+    name, store = FLAT_FEED.folder(RESIDENTS), SnapshotStore(spark, lake.snapshots)
+    store.write(spark.range(3).toDF("morador_id"), name, MONDAY)
+    ids, replace = spark.range(1).toDF("morador_id"), erasure.replace_partitions
+
+    def replace_then_crash(*arguments):
+        replace(*arguments)
+        raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(erasure, "replace_partitions", replace_then_crash)
+        erase_rows(lake, RESIDENTS, ids)
+    erase_rows(lake, RESIDENTS, ids)
+    assert values(store.read(name, MONDAY), "morador_id") == [1, 2]
+
+
 def test_erasure_refuses_files_that_it_could_not_clean(spark, lake):
     frame(spark, "raw_moradores", [{"morador_id": 1}]).write.parquet(lake.raw_table(RESIDENTS))
     with pytest.raises(ValueError, match="not in a batch"):
@@ -259,3 +276,10 @@ def test_the_command_line_takes_messages_through_the_lake(spark, lake, tmp_path)
 def test_the_command_line_runs_ready_made_queries(spark, awkward_dir, tmp_path):
     main(["query", "check_constraints", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 27
+
+
+def test_every_query_is_listed_and_named_in_the_readme(capsys):
+    main(["queries"])
+    listing = capsys.readouterr().out
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if name not in listing or name not in readme] == []
