@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from condolake.operators import ordered
 from condolake.operators.anomalies import doubled_medians
-from condolake.operators.skew import find_hot_keys, grid_join, lookup
+from condolake.operators.skew import find_hot_keys, grid_join, lookup, sum_hot_keys
 from tests.builders import bag
 from tests.fixtures import session_settings
 
@@ -108,6 +108,14 @@ def test_grid_join_equals_a_plain_join_when_both_sides_are_hot(spark):
     assert largest_task_share(joined) < 0.3
 
 
+def test_only_hot_keys_are_summed_and_no_total_changes(spark):
+    rows = spark.createDataFrame(skewed_rows(), SCHEMA).drop("place")
+    shrunk = sum_hot_keys(rows, ["key"], ["value"])
+    assert bag(shrunk.groupBy("key").sum("value")) == bag(rows.groupBy("key").sum("value"))
+    assert shrunk.where("key = 1 OR key IS NULL").count() == 2
+    assert bag(shrunk.where("key != 1")) == bag(rows.where("key != 1"))
+
+
 def test_hot_keys_and_their_pieces_are_bounded_by_the_partitions(spark):
     everything_hot = spark.range(20_000).selectExpr("id % 100 AS key")
     found = find_hot_keys(everything_hot, ["key"])
