@@ -40,6 +40,7 @@ from tests.builders import (
 
 MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
 SALES, HOMES = "source_public_transacoes", "source_public_imoveis"
+CHANGES = "dbserver1.public.transacoes"
 
 
 def add_raw(spark, lake, table, rows, batch=None):
@@ -266,13 +267,29 @@ def test_the_command_line_takes_messages_through_the_lake(spark, lake, tmp_path)
     run("run", "--archive", add_to_archive(tmp_path / "flat", sent), "--date", str(MONDAY))
     assert bag(read_mart(spark, lake.refined, marts.PER_CONDOMINIUM)) == bag([(7, 2)])
 
-    delete = message("dbserver1.public.transacoes", 1, envelope("d", 1, {"transacao_id": 2}))
+    delete = message(CHANGES, 1, envelope("d", 1, {"transacao_id": 2}))
     run("compact", "--tables", "transacoes")
     run("erase", "--table", "transacoes", "--envelopes", add_to_archive(tmp_path / "log", [delete]))
     run("refine")
     assert bag(read_mart(spark, lake.refined, marts.PER_RESIDENT)) == bag([(1, Decimal("2.50"))])
 
 
+@pytest.mark.parametrize(
+    ("command", "folder", "column", "expected"),
+    [
+        ("replicate --table transacoes", "live/transacoes/transacoes", "transacao_id", [4]),
+        ("stream deduped-log", "live/deduped-log/log", "msg_offset", [0]),
+        ("stream hourly-rates", "live/hourly-rates/rates", "inserts", [2]),
+        (f"subscribe --topics {CHANGES}", "archive/subscribed", "msg_offset", [0, 1]),
+    ],
+)
+def test_the_command_line_starts_streams(spark, lake, tmp_path, command, folder, column, expected):
+    sent_twice = [message(CHANGES, offset, envelope("c", 9, transaction(4))) for offset in (0, 1)]
+    archive = add_to_archive(tmp_path / "broker", sent_twice)
+    main([*command.split(), "--archive", archive, "--lake", lake.root])
+    assert values(spark.read.parquet(lake.folder(folder)), column) == expected
+
+
 def test_the_command_line_runs_ready_made_queries(spark, awkward_dir, tmp_path):
     main(["query", "check_constraints", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 27
