@@ -138,9 +138,11 @@ def salted_join(
     how: str,
     hot_keys: Sequence[HotKey],
     spread_by: Sequence[str],
+    hashed: bool = False,
 ) -> DataFrame:
     """Join with each hot key's facts cut into pieces and its dimension row copied to each."""
     facts, dimension, salt = _salt(facts, dimension, keys, hot_keys, spread_by, "_salt")
+    dimension = dimension.hint("shuffle_hash") if hashed else dimension
     return facts.join(dimension, [*keys, *salt], how).drop(*salt)
 
 
@@ -152,6 +154,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     sample_from: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key, whatever the size and the skew.
 
@@ -162,13 +165,14 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``facts`` that vary among the rows of one key.
         sample_from: A table that is cheaper to scan than ``facts`` and has the same hot keys.
+        hashed: Build a hash table from each shuffled part of the dimension instead of sorting.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
-    if is_small(facts) or fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     hot_keys = find_hot_keys(facts if sample_from is None else sample_from, keys)
-    return salted_join(facts, dimension, keys, how, hot_keys, spread_by)
+    return salted_join(facts, dimension, keys, how, hot_keys, spread_by, hashed)
 
 
 def grid_join(

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to code outside the session."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -55,9 +59,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
         stream = self._fs.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
