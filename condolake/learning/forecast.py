@@ -16,10 +16,9 @@ from condolake.operators.reports import with_property
 from condolake.runtime import materialize
 
 BASELINE_DAYS = 28
-# Whole weeks, so that every weekday has the same say in the level and the rhythm.
-HISTORY_WEEKS = 26
-# Each week counts this much less in the level than the week after it.
-WEEKLY_DECAY = 0.8
+# Each week counts this much less than the week after it: in the level, and in the rhythm, which
+# changes more slowly. Weights fall by whole weeks, so that every weekday has the same say.
+LEVEL_DECAY, RHYTHM_DECAY = 0.8, 0.96
 # A type's own rhythm and the common one weigh the same at this many transactions.
 PRIOR_TRANSACTIONS = 2000
 
@@ -38,8 +37,9 @@ def forecast_counts(counts: DataFrame, start: date, days: int = 28) -> DataFrame
     """
     days_from_start = F.datediff("data_transacao", date_literal(start))
     counts = materialize(counts.withColumn("day", days_from_start))
+    weeks_back = F.expr("(-day - 1) div 7")
     past = counts.where("day < 0").withColumn(
-        "recent", F.expr(f"IF(day >= {-7 * HISTORY_WEEKS}, transactions, 0)")
+        "recent", F.col("transactions") * F.pow(F.lit(RHYTHM_DECAY), weeks_back)
     )
     by_weekday = F.array(
         *[F.expr(f"sum(IF(pmod(day, 7) = {weekday}, recent, 0))") for weekday in range(7)]
@@ -49,13 +49,13 @@ def forecast_counts(counts: DataFrame, start: date, days: int = 28) -> DataFrame
     common_share = F.array(*[F.lit(count / sum(common)) for count in common])
 
     # Weeks before the data begins are unknown, not empty.
-    known_days = min(7 * HISTORY_WEEKS, -(first_day or -1))
-    total_weight = sum(WEEKLY_DECAY ** (back // 7) for back in range(known_days))
-    weight = F.pow(F.lit(WEEKLY_DECAY), F.expr("(-day - 1) div 7"))
+    weeks, odd_days = divmod(-(first_day or -1), 7)
+    total_weight = 7 * (1 - LEVEL_DECAY**weeks) / (1 - LEVEL_DECAY) + odd_days * LEVEL_DECAY**weeks
+    weight = F.pow(F.lit(LEVEL_DECAY), weeks_back)
     last_weeks = F.expr(f"sum(IF(day >= {-BASELINE_DAYS}, transactions, 0))")
     types = past.groupBy("tipo").agg(
         (last_weeks / BASELINE_DAYS).alias("baseline"),
-        (F.sum(F.col("recent") * weight) / total_weight).alias("level"),
+        (F.sum(F.col("transactions") * weight) / total_weight).alias("level"),
         F.sum("recent").alias("recent"),
         by_weekday.alias("by_weekday"),
     )

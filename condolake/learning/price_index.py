@@ -3,7 +3,7 @@
 Spark pairs the sales and reduces the pairs to one link per two months, which is all that
 the least-squares fit needs. What is left has one unknown per month, so the calendar bounds
 it. It is solved by conjugate gradients, which touch the links only through sums over each
-month's neighbours.
+month's neighbours. Spark computes those sums.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from condolake.functions.utc import month_number, month_start
 from condolake.operators.reports import consecutive_sales
 from condolake.runtime import materialize
 
-# Up to this many links are summed in memory; beyond it, by Spark.
-MAX_LOCAL_LINKS = 5_000_000
-
 NeighbourSum = Callable[[np.ndarray], np.ndarray]
 
 
@@ -48,9 +45,7 @@ def month_links(transactions: DataFrame) -> DataFrame:
     )
 
 
-def repeat_sales_index(
-    transactions: DataFrame, base: date, max_local_links: int = MAX_LOCAL_LINKS
-) -> DataFrame:
+def repeat_sales_index(transactions: DataFrame, base: date) -> DataFrame:
     """The ``price_index`` of the base month, 100, and of every month that pairs link to it."""
     links = materialize(month_links(transactions))
     base_month = base.year * 12 + base.month - 13
@@ -58,13 +53,12 @@ def repeat_sales_index(
     totals = (
         links.unionByName(unlinked_base, allowMissingColumns=True)
         .groupBy("month")
-        .agg(F.sum("pairs"), F.sum("gain"), F.count("other"))
+        .agg(F.sum("pairs"), F.sum("gain"))
         .toArrow()
         .sort_by("month")
     )
-    months, pairs, gains, link_counts = (column.to_numpy() for column in totals.columns)
-    summing = _sum_in_memory if link_counts.sum() <= max_local_links else _sum_on_spark
-    neighbour_sum = summing(links, months)
+    months, pairs, gains = (column.to_numpy() for column in totals.columns)
+    neighbour_sum = _sum_over_links(links, months)
 
     linked = _reachable(neighbour_sum, months == base_month)
     log_index = _solve(neighbour_sum, pairs, gains, free=linked & (months != base_month))
@@ -74,14 +68,7 @@ def repeat_sales_index(
     )
 
 
-def _sum_in_memory(links: DataFrame, months: np.ndarray) -> NeighbourSum:
-    table = links.select("month", "other", "pairs").toArrow()
-    month, other, pairs = (column.to_numpy() for column in table.columns)
-    month, other = np.searchsorted(months, month), np.searchsorted(months, other)
-    return lambda values: np.bincount(month, pairs * values[other], minlength=len(months))
-
-
-def _sum_on_spark(links: DataFrame, months: np.ndarray) -> NeighbourSum:
+def _sum_over_links(links: DataFrame, months: np.ndarray) -> NeighbourSum:
     def neighbour_sum(values: np.ndarray) -> np.ndarray:
         per_month = links.sparkSession.createDataFrame(pa.table({"other": months, "value": values}))
         sums = (

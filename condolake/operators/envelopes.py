@@ -29,7 +29,6 @@ from condolake.model import (
 )
 from condolake.operators.flat import POSITION
 from condolake.operators.routing import route, without_tombstones
-from condolake.operators.skew import use_idle_cores
 
 # The members of an envelope's "source" and "transaction" objects, as the connector names them.
 SOURCE_FIELDS = (
@@ -65,8 +64,7 @@ def parse_envelopes(messages: DataFrame, **objects: Sequence[str]) -> DataFrame:
     schema = envelope_schema(**objects)
     body = F.col("msg_value")
     envelope = F.coalesce(parse_strictly(body, schema), parse_leniently(body, schema))
-    bodies = use_idle_cores(without_tombstones(messages))
-    return bodies.withColumn("envelope", evaluated_once(envelope))
+    return without_tombstones(messages).withColumn("envelope", evaluated_once(envelope))
 
 
 def table_envelopes(

@@ -16,7 +16,6 @@ from condolake.operators.changes import ROW_KEY, change_messages, inspect_envelo
 from condolake.operators.frames import constant_rows, union_all
 from condolake.operators.ordered import previous_row, scan_in_order
 from condolake.operators.routing import route, without_tombstones
-from condolake.operators.skew import use_idle_cores
 from condolake.runtime import materialize
 
 
@@ -50,7 +49,7 @@ def schema_drift(
     """How often each declared or observed top-level field is present, null or absent."""
     members = parse_leniently(F.col("msg_value"), "map<string,string>")
     bodies = (
-        use_idle_cores(without_tombstones(route(messages, feed.topics(tables))))
+        without_tombstones(route(messages, feed.topics(tables)))
         .select(table_name("topic").alias("table_name"), "msg_ts", evaluated_once(members))
         .toDF("table_name", "msg_ts", "members")
         .where("members IS NOT NULL")

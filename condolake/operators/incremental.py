@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from condolake.operators.skew import fits_broadcast, is_small
+from condolake.operators.skew import fits_broadcast
 
 
 def within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
@@ -15,8 +15,6 @@ def within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int =
 
     The bounds reach the Parquet scan, which then skips the files and pages beyond them.
     """
-    if is_small(stored):
-        return stored
     low = F.try_subtract(F.min(column), F.lit(margin))
     high = F.try_add(F.max(column), F.lit(margin))
     low, high, rows = batch.agg(low, high, F.count(column)).first()

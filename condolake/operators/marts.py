@@ -2,8 +2,8 @@
 
 The marts pair a transaction with *every* row of its property, and a snapshot of the raw
 log holds many rows per property. The pairs are never formed. A property's rows are counted,
-its transactions' figures are multiplied by that count, and a hot property's transactions are
-summed before the join. So a property that is hot on both sides costs little more than any other.
+its transactions are summed before the join, and the sums are multiplied by that count. So a
+property that is hot on both sides costs little more than any other.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from condolake.functions.utc import day_key
 from condolake.model import MONEY, MONEY_TOTAL
-from condolake.operators.skew import sum_hot_keys
 
 # The marts' published names and columns.
 PER_CONDOMINIUM = "transacoes_por_condominio"
@@ -58,15 +57,12 @@ def total_per_resident(transactions: DataFrame) -> DataFrame:
 
 def daily_by_type(transactions: DataFrame, properties: DataFrame) -> DataFrame:
     """The sum and number of transactions per day and type of property."""
-    figures = transactions.select(
-        "imovel_id",
-        "data_transacao",
-        as_money(F.col("valor_transacao")).alias("amount"),
-        F.isnotnull("transacao_id").cast("bigint").alias("transactions"),
+    per_day = transactions.groupBy("imovel_id", "data_transacao").agg(
+        F.sum(as_money(F.col("valor_transacao"))).alias("amount"),
+        F.count("transacao_id").alias("transactions"),
     )
     return (
-        sum_hot_keys(figures, ["imovel_id"], ["amount", "transactions"])
-        .join(_property_rows(properties, "tipo"), "imovel_id")
+        per_day.join(_property_rows(properties, "tipo"), "imovel_id")
         .groupBy("data_transacao", "tipo")
         .agg(
             F.expr("sum(amount * property_rows)").cast(MONEY_TOTAL).alias("valor_total_diario"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
 from condolake.functions.compare import same_values
-from condolake.operators.skew import HotKey, find_hot_keys, has_hot_key, is_small, key_hash
+from condolake.operators.skew import HotKey, find_hot_keys, has_hot_key, key_hash
 from condolake.runtime import materialize
 
 _SAMPLES_PER_PIECE = 20
@@ -111,14 +111,12 @@ def scan_in_order(
 
     Args:
         order: Non-null integer or date columns that together are unique within a key.
-        stored: Whether ``rows`` is a plain table scan. Large input is read several times,
+        stored: Whether ``rows`` is a plain table scan. The input is read several times,
             so unless it is stored already it is written to the shared folder first.
     """
     position = F.array(key_hash(keys), *[_as_number(rows, name) for name in order])
-    hot_keys = []
-    if not is_small(rows):
-        rows = rows if stored else materialize(rows)
-        hot_keys = find_hot_keys(rows, keys)
+    rows = rows if stored else materialize(rows)
+    hot_keys = find_hot_keys(rows, keys)
     if not hot_keys:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})

@@ -4,12 +4,8 @@ Adaptive execution splits a skewed join only when both sides come straight from
 and nothing downstream relies on the join's partitioning. A join to "the latest row of
 each id" already falls outside that, so hot keys are found and salted explicitly here.
 
-Two session settings tune this module and :mod:`condolake.operators.ordered`:
-
-``spark.condolake.smallInputBytes``
-    Input of at most this size is too small for skew to matter (default 8 MiB).
-``spark.condolake.hotKeyRows``
-    A key with fewer rows than this is never split (default 100,000).
+The session setting ``spark.condolake.hotKeyRows`` tunes this module and
+:mod:`condolake.operators.ordered`: a key with fewer rows is never split (default 100,000).
 """
 
 from __future__ import annotations
@@ -23,15 +19,11 @@ from pyspark.sql import functions as F
 
 from condolake.operators.frames import constant_rows
 
-SMALL_INPUT_SETTING = "spark.condolake.smallInputBytes"
 HOT_KEY_SETTING = "spark.condolake.hotKeyRows"
-DEFAULT_SMALL_INPUT_BYTES = 8 << 20
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLES_PER_HOT_KEY = 50
 _PAIRS_PER_ROW = 50
-_BYTES_PER_PARSING_TASK = 256 << 10
-_BYTES_PER_FILE_SPLIT = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -57,33 +49,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) <= int(limit)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def use_idle_cores(messages: DataFrame) -> DataFrame:
-    """Spread a short scan of messages over more tasks before their bodies are parsed.
-
-    Spark sizes splits by compressed bytes, and a few megabytes of compressed JSON take
-    seconds to parse. Input that already occupies half the cores is left where it is.
-    """
-    if messages.isStreaming:
-        return messages
-    size = input_bytes(messages)
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    if tasks <= 2 * math.ceil(size / _BYTES_PER_FILE_SPLIT):
-        return messages
-    return messages.repartition(tasks, "msg_partition", "msg_offset")
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> list[HotKey]:
     """The most frequent keys in a sample of ``rows``, at most one per shuffle partition.
 
@@ -111,26 +82,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> li
     return [HotKey(key.key_hash, key.rows, math.ceil(key.rows / piece_rows)) for key in found]
 
 
-def sum_hot_keys(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Shrink hot keys ahead of a join by summing ``measures`` over rows that are otherwise equal.
-
-    The rows of other keys pass through. They would hardly shrink, and summing them would add
-    a shuffle of the whole table to that of the join.
-    """
-
-    def summed(part: DataFrame) -> DataFrame:
-        groups = part.groupBy(*[name for name in rows.columns if name not in measures])
-        return groups.agg(*[F.sum(name).alias(name) for name in measures])
-
-    if is_small(rows):
-        return summed(rows)
-    hot_keys = find_hot_keys(rows, keys)
-    if not hot_keys:
-        return rows
-    is_hot = has_hot_key(keys, hot_keys)
-    return rows.where(~is_hot).unionByName(summed(rows.where(is_hot)))
-
-
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -187,10 +138,7 @@ def grid_join(
     Each side's hot keys are cut into pieces, and every two pieces of a key meet in a task of
     their own.
     """
-    hot_left, hot_right = (
-        [] if is_small(side) else find_hot_keys(side, keys, _PAIRS_PER_ROW)
-        for side in (left, right)
-    )
+    hot_left, hot_right = (find_hot_keys(side, keys, _PAIRS_PER_ROW) for side in (left, right))
     left, right, row = _salt(left, right, keys, hot_left, left_spread_by, "_grid_row")
     right, left, column = _salt(right, left, keys, hot_right, right_spread_by, "_grid_column")
     return left.join(right, [*keys, *row, *column]).drop(*row, *column)

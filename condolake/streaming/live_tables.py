@@ -16,7 +16,6 @@ from condolake.operators.flat import POSITION, flat_records
 from condolake.operators.incremental import not_yet_stored, signed_rows
 from condolake.operators.marts import DAILY_BY_TYPE, MART_SCHEMAS, daily_by_type
 from condolake.operators.normalize import normalize
-from condolake.operators.skew import is_small
 from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
 from condolake.sources.keyed_table import TotalsTable
@@ -44,9 +43,6 @@ class LiveDailyMart(StatefulJob):
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         transactions = normalize(flat_records(messages, TRANSACTIONS, self.feed))
-        if not is_small(transactions):
-            # A large batch is searched for hot keys, which must not fetch it from the broker again.
-            transactions = materialize(transactions)
         self.mart.merge(daily_by_type(transactions, self.properties), batch)
 
     def read(self) -> DataFrame:

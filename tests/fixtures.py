@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from condolake.operators.skew import HOT_KEY_SETTING, SMALL_INPUT_SETTING
+from condolake.operators.skew import HOT_KEY_SETTING
 from condolake.runtime import build_session
 from condolake.sources.lake import Lake
 from tests.awkward import awkward_tables
@@ -17,6 +17,8 @@ from tests.builders import write_dataset
 
 
 def data_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -50,11 +52,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
     """Plan as for huge tables: no broadcast by estimate, and keys of a few rows count as hot."""
-    settings = {
-        SMALL_INPUT_SETTING: "-1",
-        HOT_KEY_SETTING: "12",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
+    settings = {HOT_KEY_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
 

@@ -124,6 +124,15 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     assert ahead == pytest.approx(week * 2, rel=1e-3)
 
 
+def test_old_days_count_in_the_forecast_but_less_than_new_ones(spark):
+    start = date(2024, 8, 1)
+    counts = [("old", start - timedelta(300), 100), ("new", start - timedelta(6), 100)]
+    schema = "tipo string, data_transacao date, transactions bigint"
+    forecast = forecast_counts(spark.createDataFrame(counts, schema), start, days=1)
+    by_type = {row.tipo: row.forecast for row in forecast.collect()}
+    assert 0 < by_type["old"] < by_type["new"]
+
+
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 def test_price_index_equals_direct_least_squares(spark, request, dataset):
     folder, base = request.getfixturevalue(dataset), date(2023, 1, 1)
@@ -146,8 +155,7 @@ def test_price_index_equals_direct_least_squares(spark, request, dataset):
     assert all(row.pairs == sum(row.month_start in pair for pair in pairs) for row in rows)
 
 
-@pytest.mark.parametrize("max_local_links", [0, 100], ids=["on_spark", "in_memory"])
-def test_price_index_leaves_out_months_that_nothing_links_to_the_base(spark, max_local_links):
+def test_price_index_leaves_out_months_that_nothing_links_to_the_base(spark):
     sales = [(1, 1, 100), (1, 2, 110), (2, 2, 50), (2, 3, 100), (3, 7, 10), (3, 8, 99)]
     rows = [
         {"transacao_id": number, "imovel_id": home, "morador_id": 1}
@@ -155,6 +163,6 @@ def test_price_index_leaves_out_months_that_nothing_links_to_the_base(spark, max
         for number, (home, month, amount) in enumerate(sales)
     ]
     transactions = frame(spark, "transacoes", rows)
-    fitted = price_index.repeat_sales_index(transactions, date(2023, 1, 1), max_local_links)
+    fitted = price_index.repeat_sales_index(transactions, date(2023, 1, 1))
     index = {row.month_start.month: row.price_index for row in fitted.collect()}
     assert index == pytest.approx({1: 100, 2: 110, 3: 220})

@@ -57,5 +57,10 @@ def test_mart_inputs_are_aggregated_before_they_are_joined(plan_of, large_data_p
     assert tree.split("SortMergeJoin")[1].count("HashAggregate") == 4
 
 
+def test_the_daily_mart_scans_the_transactions_once(plan_of, large_data_plans):
+    scans = re.findall("ReadSchema: (.*)", plan_of("mart_daily_by_property_type"))
+    assert sum("transacao_id" in scan for scan in scans) == 1
+
+
 def test_ranks_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("top_residents_per_condominium"))
