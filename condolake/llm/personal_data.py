@@ -67,9 +67,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in ``<email>``. Overlaps get one mask."""
-    in_order = F.sort_array(
-        F.transform(spans, lambda span: F.struct(span.start, span.end, span.kind))
-    ).cast("array<struct<start: int, end: int, kind: string>>")
+    longest_first = F.transform(
+        spans, lambda span: F.struct(span.start, -span.end, span.alias("span"))
+    )
 
     def progress(done: Column, at: Column) -> Column:
         return F.struct(done.alias("done"), at.alias("at"))
@@ -81,7 +81,7 @@ def masked(text: Column, spans: Column) -> Column:
         return progress(done, F.greatest(state.at, span.end))
 
     return F.aggregate(
-        in_order,
+        F.sort_array(longest_first)["span"],
         progress(F.lit(""), F.lit(0)),
         mask,
         lambda state: F.concat(state.done, F.substr(text, state.at + 1)),

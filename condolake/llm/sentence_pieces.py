@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole tables, without a shuffle.
 
-The ids are those of the ``sentencepiece`` library. Pieces never reach into a following word, so
-a task indexes only the words of a batch that it has not met before; see
-:mod:`condolake.llm.piece_lattice`.
+A BPE model gives the ids of the ``sentencepiece`` library, and a unigram model those of the
+best-scoring path. Pieces never reach into a following word, so a task indexes only the words of
+a batch that it has not met before; see :mod:`condolake.llm.piece_lattice`.
 """
 
 from __future__ import annotations
@@ -99,6 +99,10 @@ def _decode(model: PieceModel, arrays: pa.ListArray, sizes: np.ndarray) -> pa.Ar
     filled = starts < ends
     first_visible = np.searchsorted(piece_offsets, starts[filled], side="right") - 1
     starts[filled] += model.opens_with_space[ids[first_visible]]
+    # A control piece has no text, but a character cannot be spelled in bytes across it.
+    breaks = piece_offsets[:-1][(np.diff(piece_offsets) == 0) & (piece_offsets[1:] < len(data))]
+    data = data.copy()
+    data[breaks[data[breaks] & 0xC0 == 0x80]] = 0xFF
     content = data.tobytes()
     ranges = zip(starts.tolist(), ends.tolist(), strict=True)
     return pa.array([_as_text(content[start:end]) for start, end in ranges], pa.string())
