@@ -22,7 +22,13 @@ from condolake.plans.catalog import all_queries
 from condolake.runtime import build_session
 from condolake.sources.append_log import AppendLog
 from condolake.sources.lake import Lake
-from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource, KafkaSource, MessageSource
+from condolake.sources.messages import (
+    DEFAULT_RATE,
+    MESSAGE_SCHEMA,
+    ArchiveSource,
+    KafkaSource,
+    MessageSource,
+)
 from condolake.streaming import ingest
 from condolake.streaming.live_tables import (
     DedupedChangeLog,
@@ -56,7 +62,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("condolake").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    kafka = bool(getattr(args, "kafka", None))
+    args.run(SparkSession.getActiveSession() or build_session(args.master, kafka=kafka), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -89,7 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
         "job", choices=_ENVELOPE_JOBS
     )
     add("transform", _transform, _lake, _tables, _date, _prefix(FLAT_FEED))
-    add("transform-new", _transform_new, _lake, _tables, _prefix(FLAT_FEED))
+    add("transform-new", _transform_new, _lake, _tables, _prefix(FLAT_FEED)).add_argument(
+        "--drop-repeats", action="store_true", help="add a message once even if ingested twice"
+    )
     add("refine", _refine, _lake, _date, _prefix(FLAT_FEED))
     add("daily", _daily, _lake, _date, _prefix(FLAT_FEED))
     add("run", _run, _lake, _messages, _date, _prefix(FLAT_FEED))
@@ -99,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("erase", _erase, _lake, _one_table, _prefix(FLAT_FEED)).add_argument(
         "--envelopes", required=True, help="archive of the envelope feed, which has the deletes"
     )
-    add("superseded", _superseded).add_argument("folder", help="a raw or keyed table")
+    add("superseded", _superseded).add_argument("folder", help="a table or a folder of marts")
     commands.add_parser("queries", help="Describe the ready-made queries.")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -148,16 +157,19 @@ def _messages(command: argparse.ArgumentParser) -> None:
     command.add_argument("--follow", action="store_true", help="keep waiting for new messages")
     command.add_argument("--batch-seconds", type=int, default=10)
     command.add_argument(
-        "--rate", type=int, default=1000, help="Kafka records per second and partition; 0: no limit"
+        "--rate",
+        type=int,
+        help=f"records per second and partition; 0: no limit (default: {DEFAULT_RATE} from Kafka)",
     )
-    command.add_argument("--partitions", type=int, default=1, help="Kafka partitions per topic")
     command.add_argument("--batch-files", type=int, help="most archive files in one batch")
 
 
 def _source(args: Arguments) -> MessageSource:
     pace = {"start_at": args.start_at, "follow": args.follow, "batch_seconds": args.batch_seconds}
+    if args.rate is not None:
+        pace["records_per_second"] = args.rate or None
     if args.kafka:
-        return KafkaSource(args.kafka, args.rate or None, args.partitions, **pace)
+        return KafkaSource(args.kafka, **pace)
     return ArchiveSource(args.archive, args.batch_files, **pace)
 
 
@@ -226,9 +238,8 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
 def _transform_new(spark: SparkSession, args: Arguments) -> None:
     """Append the raw files that arrived since the last run to typed tables."""
     for table in _chosen(args):
-        typed = f"typed/{args.feed.folder(table)}"
-        raw = args.lake.raw_table(table, args.feed)
-        transform_new_files(spark, raw, args.lake.folder(typed), args.lake.checkpoints(typed))
+        folders = args.lake.raw_table(table, args.feed), args.lake.typed_table(table, args.feed)
+        transform_new_files(spark, *folders, drop_repeats=args.drop_repeats)
 
 
 def _refine(spark: SparkSession, args: Arguments) -> None:
@@ -253,7 +264,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
-    """Remove the rows that the database has deleted from a raw table and its snapshots."""
+    """Remove the rows that the database has deleted from a raw table and its typed copies."""
     table = _TABLES[args.table]
     envelopes = spark.read.schema(MESSAGE_SCHEMA).parquet(args.envelopes)
     erase_rows(args.lake, table, deleted_ids(envelopes, table), args.feed)

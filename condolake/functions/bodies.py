@@ -4,23 +4,37 @@ A body is *readable* if it is UTF-8 text of exactly one JSON object. ``from_json
 is more forgiving: it stops at the first closing brace and ignores what follows. So the
 body is parsed inside a frame, as the first element of an array whose second element is a
 marker. The parser finds the marker in second place only if the body was one whole value.
+
+``from_json`` also rewrites a number with a fraction or an exponent when it reads it as text:
+``1.50`` becomes ``1.5``. Such values of text fields are therefore put in quotes beforehand.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-_MARKER = "condolake_marker"
-_ITEMS = "condolake_items"
-_ERROR = "condolake_error"
+# Names that no sender can know, so that no body can imitate the frame or collide with it.
+_MARKER, _ITEMS, _ERROR = (f"_{secrets.token_hex(8)}" for _ in range(3))
+_REWRITTEN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0"
+_SPACE = r"[ \t\r\n]"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_strictly(body: Column, schema: StructType) -> Column:
     """The body's fields; null if it is unreadable or a field has the wrong JSON type."""
-    text = F.try_validate_utf8(body.cast("string"))
+    text = _quote_numbers(F.try_validate_utf8(body.cast("string")), schema)
     framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     item = StructType([*schema.fields, StructField(_MARKER, BooleanType())])
     frame = StructType([StructField(_ITEMS, ArrayType(item)), StructField(_ERROR, StringType())])
@@ -34,12 +48,30 @@ def is_readable(body: Column) -> Column:
     return F.isnotnull(parse_strictly(body, StructType([StructField("unused", StringType())])))
 
 
-def parse_leniently(body: Column, schema: StructType | str) -> Column:
+def parse_leniently(body: Column, schema: StructType | MapType) -> Column:
     """A readable body's fields, with null for those of the wrong type; null if unreadable."""
-    return F.when(is_readable(body), F.from_json(body.cast("string"), schema, _STANDARD_JSON))
+    text = _quote_numbers(body.cast("string"), schema)
+    return F.when(is_readable(body), F.from_json(text, schema, _STANDARD_JSON))
+
+
+def _quote_numbers(text: Column, schema: DataType) -> Column:
+    """A name between bare quotes, followed by a colon, cannot lie inside a JSON string."""
+    names = "|".join(rf"\Q{name}\E" for name in sorted(_text_fields(schema)))
+    if not names:
+        return text
+    value = rf"{_SPACE}*+({_REWRITTEN_NUMBER})(?={_SPACE}*+[,}}])"
+    # Such values are rare, so the name is looked at only after one has been found.
+    pattern = rf':(?={value})(?<="(?:{names})"{_SPACE}{{0,99}}:){value}'
+    return F.regexp_replace(text, pattern, ':"$1"')
+
+
+def _text_fields(schema: DataType) -> set[str]:
+    fields = schema.fields if isinstance(schema, StructType) else []
+    own = {field.name for field in fields if field.dataType == StringType()}
+    return own.union(*(_text_fields(field.dataType) for field in fields))
 
 
 def _sole_object(frame: Column) -> Column:
     items = frame[_ITEMS]
-    intact = F.isnull(frame[_ERROR]) & F.get(items, 1)[_MARKER]
+    intact = F.isnull(frame[_ERROR]) & (F.size(items) == 2) & F.get(items, 1)[_MARKER]
     return F.when(intact, F.get(items, 0).dropFields(_MARKER))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from condolake.functions.compare import same_values
 from condolake.functions.utc import day_key, utc_date
-from condolake.operators.flat import POSITION
+from condolake.operators.flat import POSITION, as_ingested
 from condolake.operators.frames import constant_rows
 from condolake.operators.skew import input_bytes
+from condolake.operators.versions import one_row_per_message
 from condolake.runtime import materialize, scratch_scope
 from condolake.sources.append_log import AppendLog
 
@@ -33,9 +34,9 @@ def compact_raw_table(
     """
     log = AppendLog(spark, folder)
     contents = log.contents()
-    old = log.read(contents)
+    old = as_ingested(log.read(contents))
     month = F.substring_index(day_key(utc_date("msg_ts")), "-", 2)
-    messages = _drop_copies(old).withColumn("ingest_month", month)
+    messages = one_row_per_message(old).withColumn("ingest_month", month)
 
     def write(path: str) -> None:
         # Small files say little about the size of large ones, so measure the rows as rewritten.
@@ -78,9 +79,3 @@ def _one_task_per_file(stored: DataFrame, file_bytes: int) -> DataFrame:
         .select(*stored.columns)
         .sortWithinPartitions("ingest_month", "msg_offset")
     )
-
-
-def _drop_copies(raw: DataFrame) -> DataFrame:
-    """Rows without a position predate its recording. Equal ones may be different messages."""
-    placed = F.isnotnull("msg_offset")
-    return raw.where(placed).distinct().unionByName(raw.where(~placed))

@@ -1,111 +1,129 @@
 """Removing every stored version of given rows from the append-only layers.
 
-Erasure is the one job that rewrites history in place, because the old files must cease to
-exist. It rewrites only the batches, months and snapshot dates that hold an erased row.
-Stop the table's other writers while it runs. If it fails, run it again. The one step that
-cannot be repeated is Spark's swap of an old folder for its new one: if the application dies
-just then, the kept rows are in a hidden ``.spark-staging`` folder and must be moved back.
+Erasure is the one job that changes history in place, because the erased rows must cease to
+exist. It revises only the files that hold such a row. Each keeps its name and changes in one
+step, so no reader or incremental job takes it for new, and a failed erasure can simply be run
+again. Stop the table's other writers while it runs.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from condolake.model import FLAT_FEED, Feed, Table
+from condolake.operators.frames import constant_rows
 from condolake.operators.skew import lookup
 from condolake.runtime import concurrently, materialize, scratch_scope
 from condolake.sources.append_log import BATCH_PREFIX, AppendLog
 from condolake.sources.filesystem import Location
-from condolake.sources.folders import replace_partitions, replace_table
+from condolake.sources.folders import SINK_LOG, staging_folder
 from condolake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
-# What Spark calls the folder of rows whose partition column is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_OWED_MARKERS = "_owed_markers"
+_FILES_PER_STEP = 10_000
 
 
-def erase_rows(lake: Lake, table: Table, ids: DataFrame, feed: Feed = FLAT_FEED) -> None:
-    """Erase the rows whose row id is in ``ids`` from the raw table and all its snapshots.
+class IncompleteErasureError(RuntimeError):
+    """A file still holds an erased row, most likely because another writer was running."""
+
 
-    Files that a compaction has superseded are cleaned as well. What crashed writers left
-    unfinished cannot be read, so it is only reported, in a warning.
+def erase_rows(lake: Lake, table: Table, ids: DataFrame, feed: Feed = FLAT_FEED) -> None:
+    """Erase the rows whose row id is in ``ids`` from the raw table, its typed copy and snapshots.
 
-    Raises:
-        ValueError: If the raw folder holds files that were not appended as batches. They
-            cannot be replaced one by one, and leaving them would leave the rows in place.
+    Superseded, uncommitted and unfinished files are cleaned as well, as far as they can be read.
     """
     spark = ids.sparkSession
-    raw = AppendLog(spark, lake.raw_table(table, feed))
-    contents = raw.contents()
-    loose = [name for name in contents.live + contents.covered if not name.startswith(BATCH_PREFIX)]
-    if loose:
-        raise ValueError(f"cannot erase from {raw.folder.path}: {loose[0]} is not in a batch")
-    for path in raw.unfinished():
-        logger.warning("%s is an unfinished write and may still hold erased rows", path)
-    snapshots = Location(spark, lake.snapshots) / feed.folder(table)
-    folders = [raw.folder, snapshots, *[Location(spark, path) for path in contents.generations]]
+    snapshots = f"{lake.snapshots}/{feed.folder(table)}"
+    folders = [lake.raw_table(table, feed), lake.typed_table(table, feed), snapshots]
     with scratch_scope(spark):
-        unwanted = materialize(ids.select(table.key).distinct())
-        concurrently(spark, lambda folder: erase_from_partitions(folder, unwanted), folders)
+        unwanted = materialize(ids.select(F.col(table.key).cast("bigint")).distinct())
+        concurrently(spark, lambda folder: erase_from_folder(folder, unwanted), folders)
 
 
-def erase_from_partitions(folder: Location, ids: DataFrame) -> None:
-    """Erase rows from a Parquet table that has one level of ``<column>=<value>`` folders.
+def erase_from_folder(folder: str, ids: DataFrame) -> None:
+    """Erase rows from all Parquet files of a table, and confirm that none is left.
 
     Args:
-        ids: One column, named like the table's key, without repeats.
+        ids: One ``bigint`` column, named like the table's key, without repeats.
     """
-    parts = [name for name in folder.names() if "=" in name]
-    if not parts:
+    log = AppendLog(ids.sparkSession, folder)
+    contents = log.contents()
+    visible = {name: f"{log.folder.path}/{name}" for name in log.visible_names()}
+    # Files from before the log may have other column types, so they are revised apart.
+    older = {path for name, path in visible.items() if not name.startswith(BATCH_PREFIX)}
+    own = {*visible.values(), *contents.generations, *log.superseded()} - older
+    doubtful = set(log.unfinished())
+    if (log.folder / SINK_LOG).exists():
+        committed = {visible.get(path.rpartition("/")[2]) for path in log.committed_by_sink()}
+        older, doubtful = older & committed, doubtful | (older - committed)
+    for paths in (own, older):
+        _erase_under(log.folder, sorted(paths), ids, tolerant=False)
+    for path in sorted(doubtful):
+        _erase_under(log.folder, [path], ids, tolerant=True)
+
+
+def _erase_under(folder: Location, paths: Sequence[str], ids: DataFrame, tolerant: bool) -> None:
+    """With ``tolerant``, files that a crashed writer cut short are reported and passed over."""
+
+    def scan(paths: Sequence[str]) -> DataFrame:
+        options = {"recursiveFileLookup": True, "mergeSchema": True, "ignoreCorruptFiles": tolerant}
+        return folder.spark.read.options(**options).parquet(*paths)
+
+    if not paths:
+        return
+    try:
+        stored = scan(paths)
+    except AnalysisException:
+        if not tolerant:
+            raise
+        logger.warning("%s cannot be read and may still hold erased rows", ", ".join(paths))
         return
-    column = parts[0].partition("=")[0]
-    _restore_markers(folder)
-    stored = _read_partitions(folder, parts, column)
+    touched = _files_holding(stored, ids)
+    for start in range(0, len(touched), _FILES_PER_STEP):
+        files = touched[start : start + _FILES_PER_STEP]
+        logger.info("revising %d files in %s", len(files), folder.path)
+        _revise(folder, files, _matching(scan([*map(unquote, files)]), ids, "left_anti"))
+    if touched and (left := _files_holding(scan(paths), ids)):
+        raise IncompleteErasureError(f"{left[0]} still holds an erased row")
+
+
+def _matching(stored: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows that a semi or an anti join with ``ids`` leaves, each as ``row`` and ``file``."""
+    (key,) = ids.columns
+    located = stored.select(
+        F.struct("*").alias("row"),
+        F.col(key).cast("bigint"),
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.row_index",
+    )
+    return lookup(located, ids, [key], how, spread_by=["row_index"])
 
-    def filtered(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, ids, ids.columns, how, spread_by=["_row"]).select(*rows.columns)
 
-    def part_values(rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(column).distinct().collect()}
+def _files_holding(stored: DataFrame, ids: DataFrame) -> list[str]:
+    files = _matching(stored, ids, "left_semi").select("file").distinct()
+    return sorted(row.file for row in files.collect())
 
-    touched = part_values(filtered(stored, "left_semi"))
-    if not touched:
-        return
-    logger.info("rewriting %d of %d folders in %s", len(touched), len(parts), folder.path)
-    kept = filtered(stored.where(F.col(column).isin(touched)), "left_anti").drop("_row")
-    emptied = touched - part_values(kept)
-    markers = [f"{column}={value}/_SUCCESS" for value in touched]
-    (folder / _OWED_MARKERS).write_text("\n".join(m for m in markers if (folder / m).exists()))
-
-    replace_partitions(kept, folder.path, column)
-    nothing = kept.drop(column).limit(0)
-    for value in emptied:
-        replace_table(nothing, f"{folder.path}/{column}={value}")
-    _restore_markers(folder)
-
-
-def _restore_markers(folder: Location) -> None:
-    """Mark rewritten folders as complete again, also those of a run that failed."""
-    owed = folder / _OWED_MARKERS
-    if owed.exists():
-        for marker in owed.read_text().splitlines():
-            if (folder / marker.rpartition("/")[0]).exists():
-                (folder / marker).write_text("")
-        owed.write_text("")
-
-
-def _read_partitions(folder: Location, parts: Sequence[str], column: str) -> DataFrame:
-    """All columns of all files, the folder's value as text and each row's place in its file."""
+
+def _revise(folder: Location, files: Sequence[str], kept: DataFrame) -> None:
+    """Write each file's kept rows aside as one file, and then put that in its place."""
     spark = folder.spark
-    paths = [f"{folder.path}/{name}" for name in parts]
-    schema = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
-    rows = spark.read.schema(schema.add(column, "string")).parquet(folder.path)
-    return rows.withColumns(
-        {"_row": F.col("_metadata.row_index"), column: F.coalesce(column, F.lit(_NULL_PARTITION))}
-    )
+    numbered = ({"file": file, "number": number} for number, file in enumerate(files))
+    numbers = F.broadcast(constant_rows(spark, numbered, "file string, number int"))
+    rows = kept.join(numbers, "file").selectExpr("row.*", "number AS revised_file")
+    with staging_folder(folder) as aside:
+        rows.repartition("revised_file").write.option("maxRecordsPerFile", 0).parquet(
+            aside.path, partitionBy="revised_file"
+        )
+        for number, file in enumerate(files):
+            revised = aside / f"revised_file={number}"
+            if not revised.exists():
+                rows.drop("revised_file").limit(0).write.parquet(revised.path)
+            (name,) = [name for name in revised.names() if name.endswith(".parquet")]
+            Location(spark, unquote(file)).update_from(revised / name)

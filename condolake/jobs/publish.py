@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from condolake.functions.utc import date_literal, midnight
-from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table
-from condolake.operators.changes import change_messages, last_changes, live_rows
+from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table, all_columns
+from condolake.operators.changes import (
+    change_messages,
+    inspect_envelopes,
+    last_changes,
+    live_rows,
+    of_table,
+)
 from condolake.operators.constraints import judge_rows
+from condolake.operators.derived_logs import republished
 from condolake.operators.history import table_as_of
 from condolake.operators.normalize import normalize, to_wire
 from condolake.operators.versions import latest_rows
@@ -20,9 +27,6 @@ from condolake.sources.append_log import AppendLog
 from condolake.sources.folders import replace_table
 from condolake.sources.snapshots import SnapshotStore
 
-# Backfilled rows never passed through the broker, whose partitions count from zero.
-BACKFILL_PARTITION = -1
-
 
 def publish_current_state(
     messages: DataFrame, root: str, tables: Sequence[Table] = TABLES, feed: Feed = ENVELOPE_FEED
@@ -38,6 +42,38 @@ def publish_current_state(
         return dict(zip(tables, concurrently(spark, publish, tables), strict=True))
 
 
+def publish_by_table(
+    stacked: DataFrame, root: str, tables: Sequence[Table] = TABLES
+) -> dict[Table, DataFrame]:
+    """Write stacked rows as one folder per table, without the columns of other tables."""
+    spark = stacked.sparkSession
+    with scratch_scope(spark):
+        stored = materialize(stacked)
+
+        def publish(table: Table) -> DataFrame:
+            foreign = set(all_columns(tables)) - set(table.columns)
+            rows = of_table(stored, table).drop("table_name", *foreign)
+            return replace_table(rows, f"{root}/{table.name}")
+
+        return dict(zip(tables, concurrently(spark, publish, tables), strict=True))
+
+
+def republish(
+    messages: DataFrame, folder: str, quarantine: str, partitions: int, feed: Feed = ENVELOPE_FEED
+) -> DataFrame:
+    """Write a clean archive of the changes among ``messages``, and set other bodies aside.
+
+    Returns:
+        A scan of the archive, whose messages also carry their ``row_id`` and ``lsn``.
+    """
+    with scratch_scope(messages.sparkSession):
+        inspected = materialize(inspect_envelopes(messages, feed=feed))
+        faulty = inspected.where("fault IS NOT NULL")
+        replace_table(faulty.selectExpr(*messages.columns, "fault AS reason"), quarantine)
+        clean = republished(inspected.where("fault IS NULL").drop("fault"), partitions)
+        return replace_table(clean.select(*messages.columns, "row_id", "lsn"), folder)
+
+
 def backfill_snapshots(
     log: DataFrame, table: Table, days: Sequence[date], store: SnapshotStore, name: str
 ) -> None:
@@ -58,14 +94,15 @@ def backfill_raw(
     """Append an export to the raw layer, encoded as the connector's first copy would be.
 
     Its rows count as sent when ``export_date`` began, so later messages supersede them, and
-    have their row id as their offset. Backfilling the same date again does nothing.
+    have their row id as their offset. Each date has a negative partition of its own, so no
+    position is that of a message or of another export. Backfilling a date again does nothing.
     """
     spark = next(iter(exports.values())).sparkSession
 
     def load(table: Table) -> None:
         rows = to_wire(exports[table], table).select(
             *table.columns,
-            F.lit(BACKFILL_PARTITION).alias("msg_partition"),
+            F.lit(-export_date.toordinal()).alias("msg_partition"),
             F.col(table.key).alias("msg_offset"),
             midnight(export_date).alias("msg_ts"),
         )

@@ -5,18 +5,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from itertools import count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from condolake.operators.flat import POSITION, as_ingested, with_wide_ids
+from condolake.operators.frames import union_all
+from condolake.operators.incremental import not_yet_stored
 from condolake.operators.normalize import normalize
+from condolake.operators.versions import one_row_per_message
 from condolake.runtime import concurrently
-from condolake.sources.append_log import AppendLog
-from condolake.sources.folders import SINK_LOG, append_parquet, require_checkpoint
+from condolake.sources.append_log import BATCH_PREFIX, AppendLog
+from condolake.sources.batch_names import BatchNames, numbered
+from condolake.sources.filesystem import Location
 from condolake.sources.snapshots import SnapshotStore
 
 logger = logging.getLogger(__name__)
 
+# Each step of the incremental transform is a batch that lists the raw entries done so far.
+_STEP, _DONE = "transform", "_done.json"
+
 
 def today() -> date:
     return datetime.now(UTC).date()
@@ -47,7 +56,7 @@ def transform(
         if not contents:
             logger.warning("skipping %s: no raw data in %s", name, raw_root)
             return False
-        store.write(normalize(log.read(contents)), name, day)
+        store.write(normalize(with_wide_ids(log.read(contents))), name, day)
         return True
 
     written = concurrently(spark, snapshot, names)
@@ -58,19 +67,66 @@ def transform_new_files(
     spark: SparkSession,
     raw_folder: str,
     typed_folder: str,
-    checkpoint: str,
     tags: Mapping[str, int | str] | None = None,
-    max_bytes_per_batch: int | None = None,
+    drop_repeats: bool = False,
+    batches_per_step: int = 1000,
 ) -> None:
-    """Append the typed rows of the raw files that arrived since the last run, then stop.
+    """Append the typed rows of the raw batches that arrived since the last run.
 
-    The checkpoint remembers which files are done. Compaction does not make rows look new.
+    Progress goes by batch name and is stored along with the rows, so neither a crash nor an
+    erasure makes rows look new. If a compaction has absorbed batches that were not yet done, the
+    messages that the typed table lacks are taken from the compacted files.
 
     Args:
         tags: Constant columns to add to every row, such as the number of the run.
+        drop_repeats: Add a message once even if it was ingested twice, as a compaction would
+            leave it. Otherwise every raw row gives a row.
+        batches_per_step: How many raw batches are committed at a time.
+
+    Raises:
+        MissingRowsError: If raw rows that were never transformed are no longer stored.
     """
-    require_checkpoint(spark, checkpoint, f"{typed_folder}/{SINK_LOG}")
-    arrived = AppendLog(spark, raw_folder).stream(maxBytesPerTrigger=max_bytes_per_batch)
+    raw, typed = AppendLog(spark, raw_folder), AppendLog(spark, typed_folder)
+    contents = raw.contents()
+    next_step, done = _progress(typed)
+    steps = count(next_step)
+    raw.confirm_complete(contents, needless=done)
     constants = {name: F.lit(value) for name, value in (tags or {}).items()}
-    writer = append_parquet(normalize(arrived).withColumns(constants), typed_folder)
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    # Without a record of progress, any row in the typed table may be one of those to come.
+    compare = drop_repeats or (done == BatchNames() and bool(typed.contents()))
+
+    def commit(rows: DataFrame, done: BatchNames, only_missing: bool) -> None:
+        rows = normalize(one_row_per_message(rows) if drop_repeats else rows)
+        if only_missing and typed.contents():
+            rows = _missing_from(typed.read(), rows)
+
+        def write(path: str) -> None:
+            rows.withColumns(constants).write.parquet(path)
+            (Location(spark, path) / _DONE).write_text(done.to_json())
+
+        typed.append_files(write, numbered(_STEP, next(steps)))
+
+    if not contents.absorbed <= done:
+        done |= contents.absorbed
+        commit(raw.read_entries([], contents.generations[-1:]), done, only_missing=True)
+    arrived = [name for name in contents.live if name not in done]
+    for start in range(0, len(arrived), batches_per_step):
+        names = arrived[start : start + batches_per_step]
+        done = done.adding(names)
+        commit(as_ingested(raw.read_entries(names)), done, only_missing=compare)
+
+
+def _progress(typed: AppendLog) -> tuple[int, BatchNames]:
+    """The number of the next step, and the raw entries that are known to be done."""
+    contents = typed.contents()
+    step = contents.absorbed.adding(contents.live).next_number(f"{BATCH_PREFIX}{_STEP}")
+    record = typed.folder / f"{BATCH_PREFIX}{numbered(_STEP, step - 1)}/{_DONE}"
+    return step, BatchNames.from_json(record.read_text()) if record.exists() else BatchNames()
+
+
+def _missing_from(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose position is not stored. Those without one are counted off by content."""
+    stored = union_all([stored, rows.limit(0)]).select(*rows.columns)
+    placed = F.isnotnull("msg_offset")
+    new = not_yet_stored(rows.where(placed), stored, POSITION, span="msg_offset")
+    return new.union(rows.where(~placed).exceptAll(stored.where(~placed)))

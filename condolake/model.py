@@ -153,6 +153,8 @@ TABLES = (CONDOMINIUMS, RESIDENTS, PROPERTIES, TRANSACTIONS)
 
 FLAT_FEED = Feed("flat", "source.public")
 ENVELOPE_FEED = Feed("envelope", "dbserver1.public")
+# The same envelopes, sent separately to a second broker.
+STANDBY_FEED = Feed("standby", "dbserver1.public")
 
 
 def all_fields(tables: Iterable[Table]) -> list[Field]:

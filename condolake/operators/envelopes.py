@@ -128,9 +128,14 @@ def decode_envelopes(
 
 
 def after_images(messages: DataFrame, table: Table, feed: Feed = ENVELOPE_FEED) -> DataFrame:
-    """The new row of each readable envelope, as text. A delete gives an all-null row."""
-    parsed = table_envelopes(messages, [table], feed, after=table.columns)
-    return parsed.where("envelope IS NOT NULL").select("envelope.after.*")
+    """The new row of each envelope as ``after``, a struct of text that is null for a delete.
+
+    If the body cannot be read, the column ``unreadable`` holds the whole message instead.
+    """
+    return table_envelopes(messages, [table], feed, after=table.columns).select(
+        "envelope.after",
+        F.when(F.isnull("envelope"), F.struct(*messages.columns)).alias("unreadable"),
+    )
 
 
 def unwrap(

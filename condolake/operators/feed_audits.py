@@ -6,25 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from condolake.functions.bodies import is_readable, parse_leniently, parse_strictly
 from condolake.functions.once import evaluated_once
 from condolake.functions.topics import table_name
 from condolake.functions.wire import parse_integer
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table, text_schema
-from condolake.operators.changes import ROW_KEY, change_messages, inspect_envelopes, precedence
+from condolake.operators.changes import (
+    CHANGE_KEY,
+    ROW_KEY,
+    change_messages,
+    inspect_envelopes,
+    precedence,
+)
+from condolake.operators.flat import POSITION
 from condolake.operators.frames import constant_rows, union_all
 from condolake.operators.ordered import previous_row, scan_in_order
 from condolake.operators.routing import route, without_tombstones
 from condolake.runtime import materialize
 
 
-def unreadable_messages(messages: DataFrame) -> DataFrame:
-    """The messages whose body is not one JSON object, unchanged, with a ``reason``."""
-    bodies = without_tombstones(messages)
-    return bodies.where(~is_readable(F.col("msg_value"))).withColumn("reason", F.lit("unreadable"))
-
-
 def faulty_flat_messages(messages: DataFrame, table: Table, feed: Feed = FLAT_FEED) -> DataFrame:
     """The table's flat messages with a corrupt body, unchanged, with a ``reason``."""
     body = F.col("msg_value")
@@ -47,7 +49,7 @@ def schema_drift(
     messages: DataFrame, tables: Sequence[Table] = TABLES, feed: Feed = FLAT_FEED
 ) -> DataFrame:
     """How often each declared or observed top-level field is present, null or absent."""
-    members = parse_leniently(F.col("msg_value"), "map<string,string>")
+    members = parse_leniently(F.col("msg_value"), MapType(StringType(), StringType()))
     bodies = (
         without_tombstones(route(messages, feed.topics(tables)))
         .select(table_name("topic").alias("table_name"), "msg_ts", evaluated_once(members))
@@ -132,25 +134,26 @@ def missing_tombstones(
 ) -> DataFrame:
     """The deleted rows of which log compaction would leave a message on the broker.
 
-    Compaction keeps each key's last message in every partition, unless that is a tombstone.
+    Compaction keeps the last message with the same key bytes in every partition. So a message
+    under a wrong or differently spelled key, or under none, outlives its row's tombstone.
     """
-    tombstones = (
+    place = ["topic", "msg_key", "msg_partition", "msg_offset"]
+    sent = materialize(change_messages(messages, tables, feed).select(*CHANGE_KEY, "op", *place))
+    # Nothing replaces a message without a key.
+    slot = [*place[:-1], F.when(F.isnull("msg_key"), F.col("msg_offset")).alias("keyless")]
+    survivors = (
         route(messages, feed.topics(tables))
-        .where("msg_value IS NULL")
-        .withColumn("table_name", table_name("topic"))
-        .withColumn("row_id", _key_id(tables))
+        .groupBy(*slot)
+        .agg(F.max("msg_offset").alias("msg_offset"))
+        .selectExpr("topic", *POSITION, "msg_partition AS lingers_in")
     )
-    per_partition = (
-        union_all([change_messages(messages, tables, feed), tombstones])
-        .groupBy(*ROW_KEY, "msg_partition")
+    return (
+        sent.join(survivors, ["topic", *POSITION], "left")
+        .groupBy(*ROW_KEY)
         .agg(
             F.max(F.struct(*precedence(), "op")).alias("last"),
-            F.expr("max_by(op IS NOT NULL, msg_offset)").alias("lingers"),
+            F.count_distinct("lingers_in").alias("partitions"),
         )
-    )
-    return (
-        per_partition.groupBy(*ROW_KEY)
-        .agg(F.max("last").alias("last"), F.count_if("lingers").alias("partitions"))
         .where("last.op = 'd' AND partitions > 0")
         .selectExpr(*ROW_KEY, "last.lsn AS delete_lsn", "partitions")
     )

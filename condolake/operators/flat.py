@@ -5,6 +5,8 @@ These operators accept batch and streaming input alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -17,7 +19,9 @@ from pyspark.sql.types import (
 )
 
 from condolake.functions.bodies import parse_strictly
-from condolake.functions.once import evaluated_once
+from condolake.functions.compare import any_of
+from condolake.functions.once import columns_evaluated_once, evaluated_once
+from condolake.functions.topics import table_name
 from condolake.model import FLAT_FEED, Feed, Table
 from condolake.operators.routing import route, without_tombstones
 
@@ -40,6 +44,18 @@ def ingested_schema(table: Table) -> StructType:
     return raw_schema(table).add("corrupt_body", BinaryType())
 
 
+def with_wide_ids(raw: DataFrame) -> DataFrame:
+    """Raw rows with 64-bit ids, also if an earlier ingest stored them in 32 bits."""
+    narrow = [name for name, kind in raw.dtypes if kind == "int" and name.endswith("_id")]
+    return raw.withColumns({name: F.col(name).cast("bigint") for name in narrow})
+
+
+def as_ingested(raw: DataFrame) -> DataFrame:
+    """Raw rows :func:`with_wide_ids`, and with a null origin if their files record none."""
+    missing = [field for field in ORIGIN_FIELDS if field.name not in raw.columns]
+    return with_wide_ids(raw).withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+
+
 def decode_flat(messages: DataFrame, table: Table, feed: Feed = FLAT_FEED) -> DataFrame:
     """One raw row per message with a body on the table's topic.
 
@@ -58,6 +74,33 @@ def decode_flat(messages: DataFrame, table: Table, feed: Feed = FLAT_FEED) -> Da
     )
 
 
+def decode_flat_tables(
+    messages: DataFrame, tables: Sequence[Table], feed: Feed = FLAT_FEED
+) -> DataFrame:
+    """:func:`decode_flat` for several tables in one scan.
+
+    A row's own columns are in the struct named like its ``table_name``; the others are null.
+    """
+    records = [
+        F.when(
+            F.col("topic") == feed.topic(table),
+            parse_strictly(F.col("msg_value"), table.wire_schema),
+        ).alias(table.name)
+        for table in tables
+    ]
+    names = [table.name for table in tables]
+    return (
+        without_tombstones(route(messages, feed.topics(tables)))
+        .select("*", columns_evaluated_once(*records))
+        .select(
+            table_name("topic").alias("table_name"),
+            *names,
+            *[field.name for field in ORIGIN_FIELDS],
+            F.when(~any_of(map(F.isnotnull, names)), F.col("msg_value")).alias("corrupt_body"),
+        )
+    )
+
+
 def sound_rows(decoded: DataFrame) -> DataFrame:
     """The decoded rows whose bodies were not corrupt."""
     return decoded.where("corrupt_body IS NULL").drop("corrupt_body")

@@ -3,26 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from condolake.functions.compare import any_of
 from condolake.operators.skew import fits_broadcast
 
+_MAX_RANGES = 16
+_LONG_LIMIT = 2**63
+
+
+def touched_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all of the batch's values of an integer column, and little else.
+
+    Values are grouped by the logarithm of their distance from the median, which gives at most
+    about a thousand groups. The ranges leave out the widest gaps between those.
+    """
+    values = batch.select(F.col(column).alias("value")).dropna()
+    median = values.agg(F.percentile_approx("value", 0.5, 100)).scalar()
+    distance = F.col("value").cast("double") - median
+    ring = F.signum(distance) * F.floor(10 * F.log1p(F.abs(distance)))
+    grouped = values.withColumn("ring", ring).groupBy("ring")
+    groups = sorted(row[1:] for row in grouped.agg(F.min("value"), F.max("value")).collect())
+    widest_first = sorted(range(1, len(groups)), key=lambda at: groups[at - 1][1] - groups[at][0])
+    cuts = sorted({0, *widest_first[: _MAX_RANGES - 1], len(groups)})
+    return [(groups[first][0], groups[end - 1][1]) for first, end in pairwise(cuts)]
+
 
 def within_span(stored: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
-    """Narrow large stored rows to the batch's range of an integer column, widened by ``margin``.
+    """Narrow stored rows to the batch's :func:`touched_ranges`, each widened by ``margin``.
 
-    The bounds reach the Parquet scan, which then skips the files and pages beyond them.
+    The bounds reach the Parquet scan, which then skips the files and pages beyond them. So one
+    very late key costs its own part of the history, not everything since.
     """
-    low = F.try_subtract(F.min(column), F.lit(margin))
-    high = F.try_add(F.max(column), F.lit(margin))
-    low, high, rows = batch.agg(low, high, F.count(column)).first()
-    if low is not None:
-        stored = stored.where(F.col(column) >= low)
-    if high is not None:
-        stored = stored.where(F.col(column) <= high)
-    return stored if rows else stored.limit(0)
+    inside = (
+        F.col(column).between(max(low - margin, -_LONG_LIMIT), min(high + margin, _LONG_LIMIT - 1))
+        for low, high in touched_ranges(batch, column)
+    )
+    return stored.where(any_of(inside))
 
 
 def not_yet_stored(

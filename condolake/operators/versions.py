@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condolake.model import Table
+from condolake.operators.flat import POSITION
 
 # The order in which the versions of a row entered the raw layer.
 ARRIVAL_ORDER = ("msg_ts", "msg_partition", "msg_offset")
@@ -42,6 +43,16 @@ def latest_rows(raw: DataFrame, table: Table) -> DataFrame:
     return latest.select(*[name for name in table.columns if name in raw.columns])
 
 
+def one_row_per_message(raw: DataFrame) -> DataFrame:
+    """Each partition and offset once, also where copies differ, as in the tag of their run.
+
+    Rows without a position predate its recording. Equal ones may be different messages and stay.
+    """
+    placed = F.isnotnull("msg_offset")
+    once = least_per_key(raw.where(placed), POSITION, raw.columns)
+    return raw.where(~placed).unionByName(once)
+
+
 def _pick(
     chooser: Callable[[Column, Column], Column],
     rows: DataFrame,

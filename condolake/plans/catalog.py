@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 Query = Callable[..., DataFrame]
 
-AREAS = ("feeds", "streams", "marts", "quality", "state", "reports", "models")
+AREAS = ("feeds", "streams", "marts", "quality", "state", "logs", "reports", "models")
 
 _FRAGMENTS = Path(__file__).with_name("fragments")
 _PLACEHOLDER = re.compile(r"\{\{(\w+)(?: of (\w+))?\}\}")

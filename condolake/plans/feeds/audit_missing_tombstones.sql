@@ -1,16 +1,11 @@
-WITH sent AS {{change_messages}},
-tombstones AS (
-    SELECT * FROM envelope_messages JOIN {{tables}} ON topic = 'dbserver1.public.' || table_name
-    WHERE msg_value IS NULL
-),
-deleted AS (
+WITH deleted AS (
     SELECT table_name, row_id, max(lsn) AS delete_lsn
     FROM {{changes}} GROUP BY ALL HAVING arg_max(op, lsn) = 'd'
 )
-SELECT s.table_name, row_id, delete_lsn, count(DISTINCT s.msg_partition) AS partitions
-FROM sent s
+SELECT table_name, row_id, delete_lsn, count(DISTINCT sent.msg_partition) AS partitions
+FROM {{change_messages}} sent
 JOIN deleted USING (table_name, row_id)
-ANTI JOIN {{keyed of tombstones}} t
-    ON t.topic = s.topic AND t.msg_partition = s.msg_partition
-   AND t.key_id = s.row_id AND t.msg_offset > s.msg_offset
+ANTI JOIN envelope_messages later
+    ON later.topic = sent.topic AND later.msg_partition = sent.msg_partition
+   AND later.msg_key = sent.msg_key AND later.msg_offset > sent.msg_offset
 GROUP BY ALL

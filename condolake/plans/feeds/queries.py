@@ -10,6 +10,7 @@ from condolake.operators.changes import change_messages
 from condolake.operators.flat import POSITION, flat_records
 from condolake.operators.frames import stack, stack_tables, union_all
 from condolake.operators.normalize import normalize
+from condolake.operators.outages import capture_outages
 from condolake.operators.routing import topic_traffic
 from condolake.sources.dataset import Dataset
 from condolake.sources.folders import replace_table
@@ -129,11 +130,19 @@ def audit_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_missing_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted rows that would outlive the broker's log compaction for want of a tombstone.
 
-    ``partitions`` counts the partitions in which the row's last message is not a tombstone.
+    ``partitions`` counts the partitions in which one of its messages is the last under its key.
     """
     return feed_audits.missing_tombstones(Dataset(spark, data_dir).messages(ENVELOPE_FEED))
 
 
+def find_capture_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which most committed changes took over ten minutes to reach the broker.
+
+    One row per run of such ten-minute slots of commit time. Each points to a connector outage.
+    """
+    return capture_outages(change_messages(Dataset(spark, data_dir).messages(ENVELOPE_FEED)))
+
+
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the time from database commit to broker, per table and day.
 

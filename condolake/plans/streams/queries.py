@@ -1,6 +1,7 @@
 """Streaming jobs run over a dataset's message archive until it is used up.
 
-Called again with the same ``lake_root``, each continues from its checkpoints.
+Called again with the same ``lake_root``, each continues from its checkpoints. A batch takes
+about ``max_bytes_per_batch`` of the archive, and a failure repeats no more than that.
 """
 
 from __future__ import annotations
@@ -8,25 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed
+from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES
 from condolake.operators.flat import POSITION, ingested_schema
-from condolake.operators.frames import stack_tables, union_all
-from condolake.runtime import concurrently
+from condolake.operators.frames import stack_tables
 from condolake.sources.append_log import AppendLog
 from condolake.sources.dataset import Dataset
 from condolake.sources.lake import Lake
-from condolake.sources.messages import MESSAGE_SCHEMA, KafkaSource
 from condolake.streaming import ingest
 from condolake.streaming.matching import UpdatesAfterTransactions
 from condolake.streaming.monitors import EditSessions, HourlyRates, LateChanges
 from condolake.streaming.preview import BatchPreview
 
+BATCH_BYTES = 64 << 30
+
 
 def ingest_flat_to_raw(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    max_bytes_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
     preview_rows: int = 0,
 ) -> DataFrame:
     """Stream the four tables' flat records into the append-only raw layer.
@@ -35,7 +36,7 @@ def ingest_flat_to_raw(
     corrupt body gives an all-null row with ``is_corrupt`` set.
     """
     lake = Lake.at(spark, lake_root)
-    source = Dataset(spark, data_dir).archive(FLAT_FEED, max_bytes_per_batch=max_bytes_per_batch)
+    source = Dataset(spark, data_dir).archive(FLAT_FEED, max_bytes_per_batch)
     ingest.ingest_flat(spark, source, lake.raw, lake.checkpoints("raw"), preview_rows=preview_rows)
     raw = {t: AppendLog(spark, lake.raw_table(t), ingested_schema(t)).read() for t in TABLES}
     return (
@@ -46,7 +47,10 @@ def ingest_flat_to_raw(
 
 
 def ingest_envelopes_to_csv(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Stream envelopes and append each table's new row images to its own CSV folder.
 
@@ -54,20 +58,23 @@ def ingest_envelopes_to_csv(
     the quarantine.
     """
     lake = Lake.at(spark, lake_root)
-    source = Dataset(spark, data_dir).archive(ENVELOPE_FEED)
+    source = Dataset(spark, data_dir).archive(ENVELOPE_FEED, max_bytes_per_batch)
     ingest.ingest_after_images(spark, source, lake.csv, lake.checkpoints("csv"), lake.quarantine)
     return stack_tables({t: ingest.read_after_images(spark, lake.csv, t) for t in TABLES})
 
 
 def split_changes_by_operation(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Land the change log with separate folders for initial reads, inserts, updates and deletes.
 
     One row per change message, resends included. A delete holds what is known of the old row.
     """
     lake = Lake.at(spark, lake_root)
-    source = Dataset(spark, data_dir).archive(ENVELOPE_FEED)
+    source = Dataset(spark, data_dir).archive(ENVELOPE_FEED, max_bytes_per_batch)
     root = f"{lake.raw}/by_operation"
     ingest.ingest_by_operation(spark, source, root, lake.checkpoints("by_operation"))
     landed = {table: ingest.read_by_operation(spark, root, table) for table in TABLES}
@@ -75,96 +82,76 @@ def split_changes_by_operation(
 
 
 def preview_decoded_batches(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, rows: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
+    rows: int = 5,
 ) -> DataFrame:
     """Print the head of each decoded batch of the flat feed, and tally what has passed.
 
     Nothing is landed, so an operator can watch a feed before or beside the ingest.
     """
     job = BatchPreview(spark, Lake.at(spark, lake_root).folder("preview"), rows=rows)
-    job.run(Dataset(spark, data_dir).archive(FLAT_FEED))
+    job.run(Dataset(spark, data_dir).archive(FLAT_FEED, max_bytes_per_batch))
     return job.read()
 
 
-def subscribe_live_broker(
+def stream_hourly_change_rates(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    bootstrap_servers: str | None = None,
-    start_at: str = "earliest",
-) -> DataFrame:
-    """Subscribe to both feeds' topics, archive what arrives and report it per partition.
-
-    With ``bootstrap_servers`` it follows Kafka, at up to 1,000 records per second and
-    partition, until its streams are stopped. Without, it reads the dataset's archive to its
-    end at full speed.
-    """
-    lake = Lake.at(spark, lake_root)
-
-    def receive(feed: Feed) -> DataFrame:
-        if bootstrap_servers:
-            source = KafkaSource(bootstrap_servers, start_at=start_at, follow=True)
-        else:
-            source = Dataset(spark, data_dir).archive(feed, start_at=start_at)
-        name = f"archive/{feed.name}"
-        folder = lake.folder(name)
-        ingest.archive_topics(spark, source, feed.topics(TABLES), folder, lake.checkpoints(name))
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
-
-    return (
-        union_all(concurrently(spark, receive, [FLAT_FEED, ENVELOPE_FEED]))
-        .groupBy("topic", "msg_partition")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-    )
-
-
-def stream_hourly_change_rates(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    max_bytes_per_batch: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """How many initial reads, inserts, updates and deletes each table receives per hour.
 
     A message counts in the UTC hour of its commit, however late it arrives; resends count too.
     """
     job = HourlyRates(spark, Lake.at(spark, lake_root).folder("hourly_rates"))
-    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
+    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED, max_bytes_per_batch))
     return job.read()
 
 
 def stream_late_changes(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Divert the changes that arrive more than an hour behind their partition's progress.
 
     Returns the late ones, which may belong to periods that were already reported.
     """
     job = LateChanges(spark, Lake.at(spark, lake_root).folder("late_changes"))
-    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
+    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED, max_bytes_per_batch))
     return job.read().select("table_name", *POSITION, "row_id", "lsn", "behind_ms")
 
 
 def stream_updates_after_transactions(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Pair new transactions with the updates of their property in the following week.
 
     One row per pair, with the delay between their commits. Either side may arrive first.
     """
     job = UpdatesAfterTransactions(spark, Lake.at(spark, lake_root).folder("updates_after"))
-    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
+    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED, max_bytes_per_batch))
     return job.read()
 
 
 def stream_edit_sessions(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_bytes_per_batch: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Group each row's changes into bursts, exposing rows that are rewritten without pause.
 
     One row per burst. A pause of more than 30 minutes between commits starts a new one.
     """
     job = EditSessions(spark, Lake.at(spark, lake_root).folder("edit_sessions"))
-    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED))
+    job.run(Dataset(spark, data_dir).archive(ENVELOPE_FEED, max_bytes_per_batch))
     return job.read()

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+import pyspark
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,18 +27,32 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
 
+def session_config(settings: Mapping[str, str] | None, kafka: bool) -> dict[str, str]:
+    """The library's defaults with ``settings``. ``kafka`` adds the connector to the packages."""
+    config = {**SESSION_DEFAULTS, **(settings or {})}
+    if kafka:
+        packages = [config.get("spark.jars.packages"), KAFKA_CONNECTOR]
+        config["spark.jars.packages"] = ",".join(filter(None, packages))
+    return config
+
+
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None, kafka: bool = False
 ) -> SparkSession:
-    """A session for the library's jobs. Leave ``master`` out under ``spark-submit``."""
+    """A session for the library's jobs. Leave ``master`` out under ``spark-submit``.
+
+    Args:
+        kafka: Have Spark fetch the connector that a live broker needs when it starts.
+    """
     builder = SparkSession.builder.appName("condolake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map=session_config(settings, kafka)).getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -10,28 +10,33 @@ each batch is written to a hidden folder and then renamed into place::
     <table>/_pending/              unfinished writes, never read
 
 Like Spark's own checkpoints, this needs a file system that renames folders atomically.
-Nothing is ever deleted here; :meth:`AppendLog.superseded` lists what may be.
+:meth:`AppendLog.superseded` lists what a rewrite has made obsolete.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from condolake.operators.frames import no_rows, union_all
+from condolake.sources.batch_names import BatchNames
 from condolake.sources.filesystem import Location
-from condolake.sources.folders import SINK_LOG, stream_files
+from condolake.sources.folders import PENDING, REPLACED, SINK_LOG, staging_folder
 
 BATCH_PREFIX = "batch="
 _GENERATIONS = "_generations"
-_PENDING = "_pending"
 _COVERED = "_covered.json"
+_FILE_COUNT = "_file_count"
+
+
+class MissingRowsError(RuntimeError):
+    """Files that a log once held, and that nothing stands in for, are gone."""
 
 
 @dataclass(frozen=True)
@@ -41,12 +46,14 @@ class Contents:
     Attributes:
         generations: The paths of its rewrites, oldest first. Only the last is read.
         live: The names of the entries that are read along with it.
-        covered: The names of the entries that it stands in for.
+        covered: The names of the stored entries that it stands in for.
+        absorbed: The names of all entries that it stands in for, stored or removed.
     """
 
     generations: list[str]
     live: list[str]
     covered: list[str]
+    absorbed: BatchNames
 
     def __bool__(self) -> bool:
         return bool(self.generations or self.live)
@@ -61,63 +68,53 @@ class AppendLog:
         self.schema = schema
 
     def contents(self) -> Contents:
-        rewrites = self.folder / _GENERATIONS
-        generations = [f"{rewrites.path}/{name}" for name in rewrites.names()]
-        covered = set()
-        if generations:
-            listing = Location(self.spark, generations[-1]) / _COVERED
-            covered = set(json.loads(listing.read_text()))
-        entries = self._entries()
+        generations = self._paths_in(_GENERATIONS)
+        absorbed, entries = self._absorbed_by(generations), self._entries()
         return Contents(
             generations,
-            live=[name for name in entries if name not in covered],
-            covered=[name for name in entries if name in covered],
+            live=[name for name in entries if name not in absorbed],
+            covered=[name for name in entries if name in absorbed],
+            absorbed=absorbed,
         )
 
     def read(self, contents: Contents | None = None) -> DataFrame:
         """The rows of all finished appends, now or when ``contents`` was taken."""
         contents = self.contents() if contents is None else contents
-        if not contents:
-            if self.schema is None:
-                raise FileNotFoundError(f"no data in {self.folder.path}")
-            return no_rows(self.spark, self.schema)
-        paths = [f"{self.folder.path}/{name}" for name in contents.live if name != SINK_LOG]
-        paths += contents.generations[-1:]
-        frames = [self._scan(paths, recursive=True)] if paths else []
-        if SINK_LOG in contents.live:
-            frames.append(self._scan([self.folder.path], recursive=False))
-        return union_all(frames)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one append added."""
-        return self._scan([f"{self.folder.path}/{BATCH_PREFIX}{batch}"], recursive=True)
-
-    def stream(self, **limits: int | None) -> DataFrame:
-        """The rows of each append as it arrives. Rewrites are not seen, so none repeats.
-
-        A stream must therefore have read an entry before a retention job removes it.
-        """
-        schema = self.read().schema
-        paths = [self.folder.path]
-        if (self.folder / SINK_LOG).exists():
-            paths.append(f"{self.folder.path}/{BATCH_PREFIX}*")
-        return union_all(stream_files(self.spark, path, schema, **limits) for path in paths)
+        return self.read_entries(contents.live, contents.generations[-1:])
+
+    def read_entries(self, names: Sequence[str], generations: Sequence[str] = ()) -> DataFrame:
+        """The rows of some entries and rewrites. Older files may have narrower types."""
+        own = [self._path(name) for name in names if name.startswith(BATCH_PREFIX)]
+        older = [self._path(name) for name in names if not name.startswith(BATCH_PREFIX)]
+        if SINK_LOG in names:
+            older = self.committed_by_sink()
+        frames = [self._scan(paths) for paths in ([*own, *generations], older) if paths]
+        if not frames and self.schema is None:
+            raise FileNotFoundError(f"no data in {self.folder.path}")
+        return union_all(frames or [no_rows(self.spark, self.schema)])
 
     def has(self, batch: str) -> bool:
-        return (self.folder / f"{BATCH_PREFIX}{batch}").exists()
+        """Whether this batch was appended, even if its folder has since been retired."""
+        name = f"{BATCH_PREFIX}{batch}"
+        is_stored = (self.folder / name).exists()
+        return is_stored or name in self._absorbed_by(self._paths_in(_GENERATIONS))
 
     def count_batches(self) -> int:
         return (self.folder / f"{BATCH_PREFIX}*").count_matches()
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add the rows, unless a batch of this name was added before."""
+        self.append_files(rows.write.parquet, batch)
+
+    def append_files(self, write: Callable[[str], None], batch: str | None = None) -> None:
+        """Add the folder that ``write`` fills, unless a batch of this name was added before."""
         batch = batch or f"load-{uuid.uuid4().hex}"
         if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"a batch name must be usable as a folder name: {batch!r}")
         if not self.has(batch):
-            pending = self._pending()
-            rows.write.parquet(pending.path)
-            pending.publish_as(self.folder / f"{BATCH_PREFIX}{batch}")
+            with staging_folder(self.folder) as pending:
+                write(pending.path)
+                pending.publish_as(self.folder / f"{BATCH_PREFIX}{batch}")
 
     def rewrite(self, contents: Contents, write: Callable[[str], None]) -> str:
         """Let the folder that ``write`` fills stand in for ``contents``, and return its path.
@@ -125,39 +122,81 @@ class AppendLog:
         Readers switch in one step, and not at all if ``write`` raises. Batches appended
         since ``contents`` was taken stay live. Run one rewrite of a log at a time.
         """
-        pending = self._pending()
-        write(pending.path)
-        (pending / _COVERED).write_text(json.dumps(contents.covered + contents.live))
+        self._confirm_generation(contents)
         number = int(contents.generations[-1].rpartition("/")[2]) + 1 if contents.generations else 1
         target = self.folder / f"{_GENERATIONS}/{number:010d}"
-        pending.publish_as(target)
+        with staging_folder(self.folder) as pending:
+            write(pending.path)
+            (pending / _COVERED).write_text(contents.absorbed.adding(contents.live).to_json())
+            (pending / _FILE_COUNT).write_text(str(pending.count_files() + 1))
+            pending.publish_as(target)
         return target.path
 
+    def confirm_complete(self, contents: Contents, needless: BatchNames) -> None:
+        """Raise :class:`MissingRowsError` if rows are gone, other than those of ``needless``.
+
+        That shows as a gap in a stream's batch numbers, or as a rewrite that lacks files.
+        """
+        if not contents.absorbed <= needless:
+            self._confirm_generation(contents)
+        gap = (needless | contents.absorbed).adding(contents.live).first_gap()
+        if gap:
+            raise MissingRowsError(f"{self._path(gap)} is gone, and nothing stands in for it")
+
     def superseded(self) -> list[str]:
         """The paths that no new reader opens any more.
 
-        A retention job may remove them once running readers have ended and every stopped
-        stream has been restarted, since a replayed batch is recognised by its folder.
+        A retention job may remove them once running readers have ended.
         """
         contents = self.contents()
-        covered = [name for name in contents.covered if name != SINK_LOG]
-        return [f"{self.folder.path}/{name}" for name in covered] + contents.generations[:-1]
+        names = contents.covered
+        if SINK_LOG in names:
+            # The sink's log must stay, or the files that it never committed would begin to count.
+            names = [name for name in self.visible_names() if name not in contents.live]
+        return [*map(self._path, names), *contents.generations[:-1], *self._paths_in(REPLACED)]
+
+    def discard_superseded(self) -> list[str]:
+        """Remove the :meth:`superseded` paths that this run wrote, and return the others."""
+        return [p for p in self.superseded() if not Location(self.spark, p).discard_if_own()]
 
     def unfinished(self) -> list[str]:
         """The paths of writes that are under way or were left behind by a crash."""
-        pending = self.folder / _PENDING
-        return [f"{pending.path}/{name}" for name in pending.names()]
+        return self._paths_in(PENDING)
+
+    def committed_by_sink(self) -> list[str]:
+        """The files that a file sink's log lists. The sizes in it are stale after an erasure."""
+        listed = self.spark.read.schema("unread int").parquet(self.folder.path).inputFiles()
+        return [unquote(uri) for uri in listed]
+
+    def visible_names(self) -> list[str]:
+        """All batches and loose files in the folder, whether or not they count."""
+        return [name for name in self.folder.names() if not name.startswith(("_", "."))]
 
     def _entries(self) -> list[str]:
-        names = self.folder.names()
-        if SINK_LOG in names:
+        names = self.visible_names()
+        if (self.folder / SINK_LOG).exists():
             # A file sink wrote here first. Its log says which of the loose files count.
             return [SINK_LOG, *[name for name in names if name.startswith(BATCH_PREFIX)]]
-        return [name for name in names if not name.startswith(("_", "."))]
+        return names
+
+    def _absorbed_by(self, generations: Sequence[str]) -> BatchNames:
+        if not generations:
+            return BatchNames()
+        return BatchNames.from_json((Location(self.spark, generations[-1]) / _COVERED).read_text())
+
+    def _confirm_generation(self, contents: Contents) -> None:
+        for path in contents.generations[-1:]:
+            generation = Location(self.spark, path)
+            written = generation / _FILE_COUNT
+            if written.exists() and generation.count_files() < int(written.read_text()):
+                raise MissingRowsError(f"files are missing from {path}")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.path}/{name}"
 
-    def _pending(self) -> Location:
-        return self.folder / f"{_PENDING}/{uuid.uuid4().hex}"
+    def _paths_in(self, subfolder: str) -> list[str]:
+        return [self._path(f"{subfolder}/{name}") for name in (self.folder / subfolder).names()]
 
-    def _scan(self, paths: list[str], recursive: bool) -> DataFrame:
-        reader = self.spark.read.options(recursiveFileLookup=recursive, mergeSchema=True)
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(*paths)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +15,8 @@ from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource
 @dataclass(frozen=True)
 class Dataset:
     """A database export (``imoveis``), raw tables (``raw_imoveis``) and archived messages
-    (``flat_messages``, ``envelope_messages``). Each is read with its declared schema."""
+    (``flat_messages``, ``envelope_messages``, ``standby_messages``). Each is read with its
+    declared schema."""
 
     spark: SparkSession
     folder: str
@@ -36,9 +36,10 @@ class Dataset:
     def messages(self, feed: Feed) -> DataFrame:
         return self._read(f"{feed.name}_messages", MESSAGE_SCHEMA)
 
-    def archive(self, feed: Feed, **options: Any) -> ArchiveSource:
-        """The feed's messages as an :class:`ArchiveSource` with the given options."""
-        return ArchiveSource(self._path(f"{feed.name}_messages"), **options)
+    def archive(self, feed: Feed, max_bytes_per_batch: int | None = None) -> ArchiveSource:
+        """The feed's messages as the source of a stream."""
+        path = self._path(f"{feed.name}_messages")
+        return ArchiveSource(path, max_bytes_per_batch=max_bytes_per_batch)
 
     def _path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"

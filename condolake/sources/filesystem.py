@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has written and put in place. No others are ever removed.
+_published: set[str] = set()
+
 
 class Location:
     """A path on HDFS, an object store or a local disk, resolved as Spark resolves it."""
@@ -17,6 +20,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def uri(self) -> str:
         """The path with its scheme, which means the same to code outside the session."""
         return self._fs.makeQualified(self._path).toString()
@@ -40,16 +51,44 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def count_files(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def publish_as(self, target: Location) -> None:
-        """Give a finished folder its final name, so that readers see all of it or none."""
+        """Give a folder that this run wrote its final name, so that readers see all or none."""
+        _published.add(self.uri())
+        self.move_to(target)
+
+    def move_to(self, target: Location) -> None:
         if target.exists():
             raise FileExistsError(target.path)
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        if self.uri() in _published:
+            _published.symmetric_difference_update({self.uri(), target.uri()})
+
+    def discard_if_own(self) -> bool:
+        """Remove this folder if this very run published it, and tell whether it did."""
+        is_own = self.uri() in _published
+        if is_own:
+            self._fs.delete(self._path, True)
+            _published.discard(self.uri())
+        return is_own
+
+    def update_from(self, revised: Location) -> None:
+        """Give this file the content of another in one step. It keeps its name."""
+        jvm = self.spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        files = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._fs.getUri(), self.spark._jsc.hadoopConfiguration()
+        )
+        files.rename(revised._path, self._path, options)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

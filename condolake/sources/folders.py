@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from condolake.sources.filesystem import Location
+from condolake.sources.filesystem import Location, ScratchFolder
 
 # The folder in which Spark's file sink lists the batches that it has finished.
 SINK_LOG = "_spark_metadata"
+# Hidden folders beside a table: its next version while that is written, and its earlier ones.
+PENDING, REPLACED = "_pending", "_replaced"
 
 # RFC 4180 quoting. Null is written as nothing and empty text as "".
 _CSV_DIALECT = {"header": "false", "quote": '"', "escape": '"', "lineSep": "\n"}
@@ -35,7 +39,9 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> Non
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of a Parquet folder and return a scan of what was written.
 
-    The folder gets a ``_SUCCESS`` file once it is complete.
+    The rows are written aside and swapped in when complete, so a failure leaves the earlier
+    version in place. Afterwards that version is removed if this run wrote it; one from another
+    run stays in the sibling folder ``_replaced``, for a retention job.
 
     Raises:
         FileExistsError: If the path holds anything but an earlier Parquet table, so that a
@@ -47,10 +53,22 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     if folder.is_file() or (folder / "*").count_matches() > table_files.count_matches():
         raise FileExistsError(f"refusing to replace {path}: it is not just a Parquet table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    with staging_folder(folder.parent) as new:
+        writer.parquet(new.path)
+        _swap_in(new, folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_folder(parent: Location) -> Iterator[Location]:
+    """An unused hidden path in ``parent``. What is still there when the block ends is removed."""
+    scratch = ScratchFolder(parent.spark, f"{parent.path}/{PENDING}/{uuid.uuid4().hex}")
+    try:
+        yield scratch / "rows"
+    finally:
+        scratch.remove()
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace those ``<column>=<value>`` folders of a table for which there are rows.
 
@@ -67,22 +85,18 @@ def append_parquet(stream: DataFrame, path: str, *partition_by: str) -> DataStre
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def append_csv(stream: DataFrame, path: str) -> DataStreamWriter:
-    """The same sink for CSV without a header. :func:`read_csv` gives back every text exactly."""
-    return (
-        stream.writeStream.format("csv")
-        .outputMode("append")
-        .options(**_CSV_DIALECT, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .option("path", path)
-    )
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV without a header. :func:`read_csv` gives back every text exactly."""
+    writer = rows.write.options(**_CSV_DIALECT)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`append_csv` wrote."""
+    """Read all that :func:`write_csv` wrote under a folder."""
     # Spark reads "" as null unless some other text stands for null.
     never_written = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue=never_written)
+    return reader.csv(path, multiLine=True, nullValue=never_written, recursiveFileLookup=True)
 
 
 def stream_files(
@@ -99,3 +113,15 @@ def stream_files(
         # Spark streams a single file only if it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def _swap_in(new: Location, folder: Location) -> None:
+    old = folder.parent / f"{REPLACED}/{folder.name}-{uuid.uuid4().hex}"
+    if folder.exists():
+        folder.move_to(old)
+    try:
+        new.publish_as(folder)
+    finally:
+        if old.exists() and not folder.exists():
+            old.move_to(folder)
+    old.discard_if_own()

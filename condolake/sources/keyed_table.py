@@ -3,7 +3,8 @@
 Rewriting a large table for every batch would cost far more than the batch is worth. A merge
 therefore writes only the batch's own rows, and reading combines them per key with the
 stored ones. Once the merged batches weigh enough they are folded into one copy again, so
-the cost of rewriting stays in proportion to what was merged.
+the cost of rewriting stays in proportion to what was merged. Each fold also retires what the
+fold before it superseded, so the folder does not grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ MAX_UNFOLDED_BATCHES = 512
 
 
 class KeyedTable(ABC):
-    """The table in ``folder``. Subclasses say how the rows of one key combine."""
+    """The table in ``folder``. Subclasses say how the rows of one key combine.
+
+    Files are sorted by the ``keys``, so lookups by the first of them read only their own ranges.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
@@ -50,7 +54,7 @@ class KeyedTable(ABC):
         """The rows that equal some row of ``probe`` in the key columns ``on``, null included.
 
         Args:
-            span: One of those columns, never null, whose range lets the scan skip files.
+            span: One of those columns, never null, whose ranges let the scan skip files.
         """
         return self.combine(self._uncombined_matching(probe, on, span))
 
@@ -71,7 +75,8 @@ class KeyedTable(ABC):
         """Rewrite the table as one row per key, so that reading it needs no shuffle."""
         contents = self.log.contents()
         if contents.live:
-            rows = self.combine(self.log.read(contents)).sortWithinPartitions(*self.keys)
+            self.log.discard_superseded()
+            rows = self.combine(self.log.read(contents)).sort(*self.keys)
             self.log.rewrite(contents, rows.write.parquet)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -83,7 +88,9 @@ class KeyedTable(ABC):
     def _uncombined_matching(
         self, probe: DataFrame, on: Sequence[str], span: str | None
     ) -> DataFrame:
-        stored = within_span(self.log.read(), probe, span) if span else self.log.read()
+        contents = self.log.contents()
+        stored = self.log.read(contents)
+        stored = within_span(stored, probe, span) if span and contents else stored
         wanted = probe.select(*on).distinct().alias("wanted")
         return stored.alias("stored").join(wanted, same_values("stored", "wanted", on), "left_semi")
 

@@ -52,6 +52,10 @@ class Lake:
     def raw_table(self, table: Table, feed: Feed = FLAT_FEED) -> str:
         return f"{self.raw}/{feed.folder(table)}"
 
+    def typed_table(self, table: Table, feed: Feed = FLAT_FEED) -> str:
+        """The table's typed rows, which the incremental transform keeps up with the raw ones."""
+        return self.folder(f"typed/{feed.folder(table)}")
+
     def checkpoints(self, job: str) -> str:
         """A streaming job's checkpoints, which stay outside the data folders."""
         return self.folder(f"checkpoints/{job}")

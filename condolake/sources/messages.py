@@ -17,11 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from condolake.operators.routing import route
 from condolake.sources.filesystem import Location
 from condolake.sources.folders import stream_files
+from condolake.sources.pacing import paced
 
 MESSAGE_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp, "
     "msg_ts_type int, msg_key binary, msg_value binary"
 )
+# Messages per second and partition that a subscription to a live broker takes by default.
+DEFAULT_RATE = 1000
 
 Sink = Callable[[DataFrame], DataStreamWriter]
 
@@ -36,15 +39,20 @@ class MessageSource(ABC):
         follow: Whether to keep waiting for new messages. Otherwise a stream ends once it has
             consumed those that were there when it started.
         batch_seconds: The least time between the starts of two batches while following.
+        records_per_second: The most that each partition of a topic delivers per second of
+            running time; ``None`` for no limit. Messages are delayed, never dropped.
     """
 
     start_at: Literal["earliest", "latest"] = "earliest"
     follow: bool = False
     batch_seconds: int = 10
+    records_per_second: float | None = None
 
     def __post_init__(self) -> None:
         if self.start_at not in ("earliest", "latest"):
             raise ValueError(f"start_at must be 'earliest' or 'latest', not {self.start_at!r}")
+        if self.records_per_second is not None and self.records_per_second <= 0:
+            raise ValueError("records_per_second must be positive, or None for no limit")
 
     @abstractmethod
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
@@ -54,7 +62,10 @@ class MessageSource(ABC):
         self, spark: SparkSession, topics: Sequence[str], sink: Sink, checkpoint: str
     ) -> StreamingQuery:
         """Start feeding the topics to ``sink``, continuing from ``checkpoint`` if it exists."""
-        writer = sink(self.subscribe(spark, topics)).option("checkpointLocation", checkpoint)
+        messages = self.subscribe(spark, topics)
+        if self.records_per_second is not None:
+            messages = paced(messages, self.records_per_second)
+        writer = sink(messages).option("checkpointLocation", checkpoint)
         if self.follow:
             return writer.trigger(processingTime=f"{self.batch_seconds} seconds").start()
         return writer.trigger(availableNow=True).start()
@@ -62,32 +73,26 @@ class MessageSource(ABC):
 
 @dataclass(frozen=True)
 class KafkaSource(MessageSource):
-    """A live broker. The session needs the ``spark-sql-kafka-0-10`` package.
+    """A live broker. The session needs the connector; see ``build_session(kafka=True)``.
 
     Attributes:
-        records_per_second: The most that a following stream takes from a partition per
-            second; ``None`` for no limit.
-        partitions: Spark limits a batch as a whole and divides the limit among partitions by
-            their backlog. With 1 the rate holds even if the whole backlog is in one
-            partition. With a topic's real number of partitions it holds on average.
+        max_messages_per_batch: The most that one batch fetches from all partitions together.
         settings: Further options of Spark's Kafka source, such as security settings.
     """
 
     bootstrap_servers: str
-    records_per_second: int | None = 1000
-    partitions: int = 1
+    records_per_second: float | None = field(default=DEFAULT_RATE, kw_only=True)
+    max_messages_per_batch: int = 1_000_000
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def options(self, topics: Sequence[str]) -> dict[str, str]:
-        options = {
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
             "startingOffsets": self.start_at,
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
+            **self.settings,
         }
-        if self.records_per_second is not None:
-            per_batch = self.records_per_second * self.batch_seconds * self.partitions
-            options["maxOffsetsPerTrigger"] = str(per_batch)
-        return {**options, **self.settings}
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return from_kafka(spark.readStream.format("kafka").options(**self.options(topics)).load())

@@ -16,14 +16,18 @@ class ChangeStore(LatestTable):
 
     That message may come in a later batch than a copy of it. So every change is stored,
     and a job picks those that it wants only after the copies have been compared.
+
+    Args:
+        by_row: Whether the job looks changes up by row id rather than by ``lsn``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
+    def __init__(self, spark: SparkSession, folder: str, table: Table, by_row: bool = False):
         self.table = table
         content = table.typed_schema.add("lsn", "long").add("op", "string").add("commit_ms", "long")
         self.content = content.names
         schema = StructType([*content.fields, *ORIGIN_FIELDS])
-        super().__init__(spark, folder, schema, keys=["lsn", table.key], order=first_sent())
+        keys = [table.key, "lsn"] if by_row else ["lsn", table.key]
+        super().__init__(spark, folder, schema, keys, order=first_sent())
 
     def rows_of(self, sent: DataFrame) -> DataFrame:
         """The stored form of this table's change messages, which need their after images."""

@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES, Feed, Table, text_schema
 from condolake.operators.changes import change_messages
 from condolake.operators.envelopes import after_images, wire_columns
-from condolake.operators.feed_audits import unreadable_messages
 from condolake.operators.flat import POSITION, decode_flat, raw_schema, sound_rows
 from condolake.operators.incremental import not_yet_stored
 from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
-from condolake.sources.folders import SINK_LOG, append_csv, append_parquet, read_csv
+from condolake.sources.filesystem import Location
+from condolake.sources.folders import SINK_LOG, append_parquet, read_csv, write_csv
 from condolake.sources.messages import MessageSource
 from condolake.streaming.preview import show_batch
 from condolake.streaming.runner import Stream, each_batch, run_streams
@@ -54,6 +54,8 @@ def ingest_flat(
     def land(table: Table, messages: DataFrame, batch: str) -> None:
         rows = decode_flat(messages, table, feed)
         rows = rows.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
+        if preview_rows or quarantine_root:
+            rows = materialize(rows)
         if preview_rows:
             show_batch(rows, f"{feed.topic(table)}, batch {batch}", preview_rows)
         if quarantine_root:
@@ -80,7 +82,7 @@ def recover_flat_ingest(
     """
 
     def land(table: Table, messages: DataFrame, batch: str) -> None:
-        sound, corrupt = _sound_and_corrupt(decode_flat(messages, table, feed))
+        sound, corrupt = _sound_and_corrupt(materialize(decode_flat(messages, table, feed)))
         for root, rows in ((quarantine_root, corrupt), (raw_root, sound)):
             log = AppendLog(spark, f"{root}/{feed.folder(table)}", rows.schema)
             log.append(not_yet_stored(rows, log.read(), POSITION, span="msg_offset"), batch)
@@ -97,22 +99,31 @@ def ingest_after_images(
     tables: Sequence[Table] = TABLES,
     feed: Feed = ENVELOPE_FEED,
 ) -> None:
-    """Append each envelope's new row to its table's CSV folder; set unreadable bodies aside."""
+    """Append each envelope's new row to its table's CSV folder; set unreadable bodies aside.
 
-    def land(table: Table, messages: DataFrame, folder: str) -> DataStreamWriter:
-        return append_csv(after_images(messages, table, feed), folder)
-
-    def set_aside(messages: DataFrame, folder: str) -> DataStreamWriter:
-        return append_parquet(unreadable_messages(messages), folder)
+    Each message is fetched and parsed once for both outputs.
+    """
+    quarantine = AppendLog(spark, f"{quarantine_root}/{UNREADABLE}")
 
-    quarantine = _file_stream(
-        feed.topics(tables),
-        set_aside,
-        f"{quarantine_root}/{UNREADABLE}",
-        f"{checkpoint_root}/{UNREADABLE}",
-    )
-    streams = _envelope_streams(land, csv_root, checkpoint_root, tables, feed)
-    run_streams(spark, source, [*streams, quarantine])
+    def land(table: Table, messages: DataFrame, batch: str) -> None:
+        parsed = materialize(after_images(messages, table, feed))
+        rows = parsed.where("unreadable IS NULL").select("after.*")
+        unreadable = parsed.where("unreadable.topic IS NOT NULL").select("unreadable.*")
+        quarantine.append(unreadable.withColumn("reason", F.lit("unreadable")), batch)
+        AppendLog(spark, f"{csv_root}/{table.name}").append_files(partial(write_csv, rows), batch)
+
+    for table in tables:
+        Location(spark, f"{csv_root}/{table.name}").make_folder()
+    streams = [
+        Stream(
+            [feed.topic(table)],
+            each_batch(partial(land, table)),
+            f"{checkpoint_root}/{table.name}",
+            tied_output=f"{csv_root}/{table.name}",
+        )
+        for table in tables
+    ]
+    run_streams(spark, source, streams)
 
 
 def read_after_images(spark: SparkSession, csv_root: str, table: Table) -> DataFrame:
@@ -139,7 +150,16 @@ def ingest_by_operation(
         )
         return append_parquet(rows, folder, "op")
 
-    run_streams(spark, source, _envelope_streams(land, log_root, checkpoint_root, tables, feed))
+    streams = [
+        _file_stream(
+            [feed.topic(table)],
+            partial(land, table),
+            f"{log_root}/{table.name}",
+            f"{checkpoint_root}/{table.name}",
+        )
+        for table in tables
+    ]
+    run_streams(spark, source, streams)
 
 
 def read_by_operation(spark: SparkSession, log_root: str, table: Table) -> DataFrame:
@@ -170,24 +190,6 @@ def _flat_streams(
     ]
 
 
-def _envelope_streams(
-    land: Callable[[Table, DataFrame, str], DataStreamWriter],
-    root: str,
-    checkpoint_root: str,
-    tables: Sequence[Table],
-    feed: Feed,
-) -> list[Stream]:
-    return [
-        _file_stream(
-            [feed.topic(table)],
-            partial(land, table),
-            f"{root}/{table.name}",
-            f"{checkpoint_root}/{table.name}",
-        )
-        for table in tables
-    ]
-
-
 def _file_stream(
     topics: Sequence[str],
     land: Callable[[DataFrame, str], DataStreamWriter],
@@ -198,8 +200,7 @@ def _file_stream(
     return Stream(topics, lambda messages: land(messages, folder), checkpoint, sink_log)
 
 
-def _sound_and_corrupt(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored = materialize(decoded)
+def _sound_and_corrupt(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     corrupt = stored.where("corrupt_body IS NOT NULL").select(*POSITION, "msg_ts", "corrupt_body")
     return sound_rows(stored), corrupt
 

@@ -79,7 +79,7 @@ class LiveResidentTotals(StatefulJob):
     def __init__(self, spark: SparkSession, folder: str, since: date, feed: Feed = ENVELOPE_FEED):
         super().__init__(spark, folder, [feed.topic(TRANSACTIONS)])
         self.since, self.feed = since, feed
-        self.ledger = ChangeStore(spark, f"{folder}/ledger", TRANSACTIONS)
+        self.ledger = ChangeStore(spark, f"{folder}/ledger", TRANSACTIONS, by_row=True)
         self.totals = TotalsTable(
             spark,
             f"{folder}/totals",

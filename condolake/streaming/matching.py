@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from condolake.functions.utc import DAY_MS, period_number
 from condolake.model import ENVELOPE_FEED, PROPERTIES, RESIDENTS, TRANSACTIONS, Feed
-from condolake.operators.changes import ROW_KEY, change_messages, of_table
-from condolake.operators.frames import stack
+from condolake.operators.changes import ROW_KEY, change_messages, of_table, typed_after
+from condolake.operators.frames import stack, union_all
 from condolake.operators.incremental import not_yet_stored, within_span
 from condolake.operators.skew import grid_join, lookup
+from condolake.operators.versions import ARRIVAL_ORDER, least_per_key
 from condolake.runtime import concurrently, materialize
 from condolake.sources.append_log import AppendLog
 from condolake.sources.keyed_table import LatestTable, TotalsTable
@@ -59,7 +59,9 @@ class UpdatesAfterTransactions(StatefulJob):
     """Pairs of a new transaction and an update of its property shortly afterwards.
 
     Both sides are kept in tables. A batch joins only its own news with the other side:
-    new transactions with all updates, and new updates with the earlier transactions.
+    new transactions with all updates, and new updates with the earlier transactions. Its pairs
+    are appended as they are. In the rare case that a resend corrects a change, the pairs of the
+    old copy are taken back by rows with a negative ``weight``.
     """
 
     def __init__(
@@ -74,11 +76,12 @@ class UpdatesAfterTransactions(StatefulJob):
         self.transactions = ChangeStore(spark, f"{folder}/transactions", TRANSACTIONS)
         self.updates = ChangeStore(spark, f"{folder}/updates", PROPERTIES)
         self._wanted = {self.transactions: "op = 'c'", self.updates: "op = 'u'"}
-        pair = StructType.fromDDL(
+        self.pairs = AppendLog(
+            spark,
+            f"{folder}/pairs",
             "transacao_id bigint, transaction_lsn bigint, property_lsn bigint, imovel_id bigint, "
-            "delay_ms bigint, valor_transacao decimal(15,2), valor decimal(15,2), weight bigint"
+            "delay_ms bigint, valor_transacao decimal(15,2), valor decimal(15,2), weight bigint",
         )
-        self.pairs = TotalsTable(spark, f"{folder}/pairs", pair, pair.names[:-1], drop_zeros=True)
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         sent = change_messages(messages, [PROPERTIES, TRANSACTIONS], self.feed, images=["after"])
@@ -91,11 +94,19 @@ class UpdatesAfterTransactions(StatefulJob):
 
         # The pairs go first: they can only be worked out against the sides as they were.
         if not self.pairs.has(batch):
-            self.pairs.merge(self._new_pairs(*concurrently(self.spark, news, sides)), batch)
+            self.pairs.append(self._new_pairs(*concurrently(self.spark, news, sides)), batch)
         concurrently(self.spark, lambda side: side.merge(side.rows_of(sent), batch), sides)
 
     def read(self) -> DataFrame:
-        return self.pairs.read().drop("weight")
+        """Only the pairs of transactions with a correction need adding up."""
+        pairs, key = self.pairs.read(), ["transacao_id", "transaction_lsn"]
+        corrected = materialize(pairs.where("weight < 0").select(*key).distinct())
+        final, open_ = (
+            lookup(pairs, corrected, key, how, spread_by=["property_lsn"])
+            for how in ("left_anti", "left_semi")
+        )
+        summed = open_.groupBy(*pairs.columns[:-1]).agg(F.sum("weight").alias("weight"))
+        return final.unionByName(summed.where("weight > 0")).drop("weight")
 
     def _new_pairs(self, new_transactions: DataFrame, new_updates: DataFrame) -> DataFrame:
         old_transactions = self._stored_near(self.transactions, new_updates)
@@ -110,91 +121,101 @@ class UpdatesAfterTransactions(StatefulJob):
         """The stored changes close enough in time to pair with any of ``news``."""
         near = within_span(side.log.read(), news, "commit_ms", margin=self.within_ms)
         changes = side.matching(near, side.keys, span="lsn")
-        return changes.where(self._wanted[side]).withColumn("weight", F.lit(1))
+        return materialize(changes.where(self._wanted[side]).withColumn("weight", F.lit(1)))
 
 
 class HoldForParents(StatefulJob):
     """Releases each new transaction once its property and its resident have arrived.
 
     ``released`` is the output for consumers that need valid foreign keys: a log with each
-    typed transaction once. ``pending`` holds the others until a later batch frees them.
+    typed transaction once. ``pending`` holds the others until a later batch frees them. The
+    first copy of a change to arrive stands for it; a later one never replaces it.
     """
 
+    arrival_order = ARRIVAL_ORDER
     _PARENTS = (PROPERTIES, RESIDENTS)
+    _KEY = ("lsn", "transacao_id")
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed = ENVELOPE_FEED):
         super().__init__(spark, folder, feed.topics([*self._PARENTS, TRANSACTIONS]))
         self.feed = feed
+        self._columns = [*TRANSACTIONS.columns, "lsn", "arrived_at"]
+        held = f"{TRANSACTIONS.typed_schema.toDDL()}, lsn bigint, arrived_at timestamp"
         self.arrivals = LatestTable(
             spark,
             f"{folder}/arrivals",
             "table_name string, row_id bigint, msg_ts timestamp",
-            keys=ROW_KEY,
+            keys=["row_id", "table_name"],
             order=[-F.unix_micros("msg_ts")],
         )
-        self.transactions = ChangeStore(spark, f"{folder}/transactions", TRANSACTIONS)
-        self.released = AppendLog(spark, f"{folder}/released", self.transactions.schema)
-        self.pending = AppendLog(spark, f"{folder}/pending", self.transactions.schema)
+        self.seen = LatestTable(
+            spark,
+            f"{folder}/seen",
+            "lsn bigint, transacao_id bigint, arrived_at timestamp",
+            keys=self._KEY,
+            order=[-F.unix_micros("arrived_at")],
+        )
+        self.pending = TotalsTable(
+            spark, f"{folder}/pending", f"{held}, weight bigint", self._columns, drop_zeros=True
+        )
+        self.released = AppendLog(spark, f"{folder}/released", f"{held}, released_at timestamp")
 
     def apply(self, messages: DataFrame, batch: str) -> None:
         tables = [*self._PARENTS, TRANSACTIONS]
         sent = change_messages(messages, tables, self.feed, images=["after"])
         sent = materialize(sent.drop("msg_key", "msg_value"))
-        offered = {
-            self.transactions: self.transactions.rows_of(sent),
-            self.arrivals: sent.where(F.col("table_name") != TRANSACTIONS.name).where("op != 'd'"),
-        }
-        concurrently(self.spark, lambda state: state.merge(offered[state], batch), offered)
-
-        inserts = self.transactions.log.read_batch(batch).where("op = 'c'")
-        fresh = not_yet_stored(inserts, self.released.read(), self.transactions.keys, span="lsn")
-        held = self.pending.contents()
-        waiting = materialize(self.transactions.combine(self.pending.read(held).unionByName(fresh)))
-        parents = {t.name: waiting.select(F.col(t.key).alias("row_id")) for t in self._PARENTS}
-        arrived = self.arrivals.matching(stack(parents, "table_name"), ROW_KEY)
-        checked = materialize(self._with_parents(waiting, arrived, sample_from=waiting))
-
-        def rows(condition: str) -> DataFrame:
-            return self.transactions.conform(checked.where(condition))
-
-        self.released.append(rows("parents_at IS NOT NULL"), batch)
-        self.pending.rewrite(held, rows("parents_at IS NULL").write.parquet)
+        parents = sent.where(F.col("table_name") != TRANSACTIONS.name).where("op != 'd'")
+        copies = typed_after(sent, TRANSACTIONS, "lsn", "op", *ARRIVAL_ORDER)
+        first = least_per_key(copies, self._KEY, ARRIVAL_ORDER)
+        first = materialize(first.withColumnRenamed("msg_ts", "arrived_at"))
+
+        # Each write is worked out from the tables that are written after it, so a replay agrees.
+        self.arrivals.merge(parents, batch)
+        if not self.pending.has(batch):
+            new = not_yet_stored(first, self.seen.log.read(), self._KEY, span="lsn")
+            inserts = new.where("op = 'c'").select(*self._columns, F.lit(0).alias("weight"))
+            checked = self._with_release(materialize(inserts.union(self._waiting_for(parents))))
+            is_free = F.isnotnull("released_at")
+            self.released.append(checked.where(is_free).drop("weight"), batch)
+            moved = checked.withColumn("weight", (~is_free).cast("int") - F.col("weight"))
+            self.pending.merge(moved.where("weight != 0"), batch)
+        self.seen.merge(first, batch)
 
     def read(self) -> DataFrame:
-        """Each transaction's ``arrived_at``, ``released_at`` and ``status``.
-
-        The times are those of the messages, not of the batches that brought them, so the
-        report is the same however the feed was cut into batches.
-        """
-        inserts = self.transactions.read().where("op = 'c'")
-        checked = self._with_parents(inserts, self.arrivals.read(), self.transactions.log.read())
-        return checked.selectExpr(
+        """Each stored transaction's ``arrived_at``, ``released_at`` and ``status``."""
+        return union_all([self.released.read(), self.pending.read()]).selectExpr(
             "transacao_id",
             "lsn",
-            "msg_ts AS arrived_at",
-            "IF(parents_at IS NULL, NULL, greatest(msg_ts, parents_at)) AS released_at",
-            """CASE WHEN parents_at IS NULL THEN 'pending'
-                    WHEN parents_at > msg_ts THEN 'held'
+            "arrived_at",
+            "released_at",
+            """CASE WHEN released_at IS NULL THEN 'pending'
+                    WHEN released_at > arrived_at THEN 'held'
                     ELSE 'immediate'
                END AS status""",
         )
 
-    def _with_parents(
-        self, transactions: DataFrame, arrivals: DataFrame, sample_from: DataFrame
-    ) -> DataFrame:
-        """Add ``parents_at``: when the later parent arrived, or null while one is missing."""
+    def _waiting_for(self, parents: DataFrame) -> DataFrame:
+        """The pending transactions that name one of these parents."""
+        named = [
+            self.pending.matching(
+                of_table(parents, parent).withColumnRenamed("row_id", parent.key), [parent.key]
+            )
+            for parent in self._PARENTS
+        ]
+        return union_all(named).distinct()
+
+    def _with_release(self, waiting: DataFrame) -> DataFrame:
+        """Add ``released_at``, which is null while a parent is missing."""
+        wanted = {t.name: waiting.select(F.col(t.key).alias("row_id")) for t in self._PARENTS}
+        arrived = materialize(
+            self.arrivals.matching(stack(wanted, "table_name"), ROW_KEY, span="row_id")
+        )
+        rows = waiting
         for parent in self._PARENTS:
-            times = of_table(arrivals, parent).selectExpr(
+            times = of_table(arrived, parent).selectExpr(
                 f"row_id AS {parent.key}", f"msg_ts AS {parent.name}_at"
             )
-            transactions = lookup(
-                transactions,
-                times,
-                [parent.key],
-                "left",
-                spread_by=self.transactions.keys,
-                sample_from=sample_from,
-            )
-        both = "imoveis_at IS NOT NULL AND moradores_at IS NOT NULL"
-        later = F.when(F.expr(both), F.greatest("imoveis_at", "moradores_at"))
-        return transactions.withColumn("parents_at", later)
+            rows = lookup(rows, times, [parent.key], "left", spread_by=["lsn"], sample_from=waiting)
+        both = F.expr("imoveis_at IS NOT NULL AND moradores_at IS NOT NULL")
+        last = F.when(both, F.greatest("arrived_at", "imoveis_at", "moradores_at"))
+        return materialize(rows.select(*waiting.columns, last.alias("released_at")))

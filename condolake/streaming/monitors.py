@@ -79,10 +79,11 @@ class LateChanges(StatefulJob):
     """Sorts change messages into ``late`` and ``timely`` folders.
 
     A message is late if it was committed more than ``allowed_ms`` before one at a lower
-    offset of its partition. Batches must follow each partition's offsets, as Kafka's do; one
-    that does not fails the job rather than being misjudged.
+    offset of its partition. Batches must follow each partition's offsets, as Kafka's do and an
+    archive's are made to. One that does not fails the job rather than being misjudged.
     """
 
+    arrival_order = ("topic", *POSITION)
     _LOG = ["table_name", "msg_partition"]
 
     def __init__(
@@ -95,9 +96,8 @@ class LateChanges(StatefulJob):
     ):
         super().__init__(spark, folder, feed.topics(tables))
         self.allowed_ms, self.tables, self.feed = allowed_ms, tables, feed
-        schema = f"{CHANGE_MESSAGE_SCHEMA}, behind_ms bigint"
-        self.late = AppendLog(spark, f"{folder}/late", schema)
-        self.timely = AppendLog(spark, f"{folder}/timely", schema)
+        self.late = AppendLog(spark, f"{folder}/late", f"{CHANGE_MESSAGE_SCHEMA}, behind_ms bigint")
+        self.timely = AppendLog(spark, f"{folder}/timely", CHANGE_MESSAGE_SCHEMA)
         self.progress = LatestTable(
             spark,
             f"{folder}/progress",
@@ -116,15 +116,17 @@ class LateChanges(StatefulJob):
 
         ahead = max_before(F.col("commit_ms"))
         behind_ms = F.try_subtract(F.greatest("ahead_ms", "reached_ms"), "commit_ms")
-        judged = (
-            scan_in_order(sent, self._LOG, ["msg_offset"], stored=True, ahead_ms=ahead)
+        # Only positions and times are sorted. The bodies meet nothing but the late positions.
+        place = [*self._LOG, "msg_offset"]
+        times = sent.select(*place, "commit_ms")
+        late = materialize(
+            scan_in_order(times, self._LOG, ["msg_offset"], stored=True, ahead_ms=ahead)
             .join(reached, self._LOG, "left")
-            .select(*sent.columns, behind_ms.alias("behind_ms"))
+            .select(*place, behind_ms.alias("behind_ms"))
+            .where(F.col("behind_ms") > self.allowed_ms)
         )
-        judged = materialize(judged)
-        is_late = F.col("behind_ms") > self.allowed_ms
-        self.late.append(judged.where(is_late), batch)
-        self.timely.append(judged.where(~is_late | F.isnull("behind_ms")), batch)
+        self.late.append(sent.join(late, place), batch)
+        self.timely.append(sent.join(late, place, "left_anti"), batch)
         self.progress.merge(advance, batch)
 
     def read(self) -> DataFrame:
@@ -192,14 +194,14 @@ class EditSessions(StatefulJob):
             f"{folder}/changes",
             "table_name string, row_id bigint, lsn bigint, op string, commit_ms bigint, "
             "msg_partition int, msg_offset bigint",
-            keys=["lsn", *ROW_KEY],
+            keys=["row_id", "table_name", "lsn"],
             order=first_sent(),
         )
         self.sessions = TotalsTable(
             spark,
             f"{folder}/sessions",
             "table_name string, row_id bigint, first_ms bigint, last_ms bigint, changes bigint",
-            keys=[*ROW_KEY, "first_ms", "last_ms"],
+            keys=["row_id", "table_name", "first_ms", "last_ms"],
             drop_zeros=True,
         )
 
@@ -207,7 +209,7 @@ class EditSessions(StatefulJob):
         sent = change_messages(messages, self.tables, self.feed)
         changes = materialize(sent.select(*CHANGE_KEY, "op", "commit_ms", *POSITION))
         if not self.sessions.has(batch):
-            effect = self.changes.effect_of(changes, [*ROW_KEY, "op", "commit_ms"], span="lsn")
+            effect = self.changes.effect_of(changes, [*ROW_KEY, "op", "commit_ms"], span="row_id")
             edits = materialize(effect.where(_IS_EDIT))
             self.sessions.merge(self._session_changes(edits, changes), batch)
         self.changes.merge(changes, batch)
@@ -222,7 +224,7 @@ class EditSessions(StatefulJob):
 
     def _session_changes(self, effect: DataFrame, changes: DataFrame) -> DataFrame:
         """The touched rows' new sessions, and their stored ones taken back."""
-        stored = self.sessions.matching(effect, ROW_KEY)
+        stored = self.sessions.matching(effect, ROW_KEY, span="row_id")
         spans = stored.unionByName(_as_spans(effect))
         # A resend can displace a copy with another commit time. No span can be cut, so those
         # rare rows start again from their changes.
@@ -230,7 +232,8 @@ class EditSessions(StatefulJob):
         if not recut.isEmpty():
             rows = recut.distinct()
             offered = lookup(changes, rows, ROW_KEY, "left_semi", spread_by=POSITION)
-            known = self.changes.combine(self.changes.matching(rows, ROW_KEY).unionByName(offered))
+            held = self.changes.matching(rows, ROW_KEY, span="row_id")
+            known = self.changes.combine(held.unionByName(offered))
             kept = lookup(spans, rows, ROW_KEY, "left_anti", spread_by=["first_ms"])
             spans = kept.unionByName(_as_spans(known.where(_IS_EDIT)))
         taken_back = stored.withColumn("changes", -F.col("changes"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condolake.model import FLAT_FEED, TABLES, Feed, Table
-from condolake.operators.flat import decode_flat
-from condolake.operators.frames import stack
+from condolake.operators.flat import ORIGIN_FIELDS, decode_flat_tables
+from condolake.runtime import materialize
 from condolake.sources.append_log import AppendLog
 from condolake.streaming.runner import StatefulJob
 
@@ -48,17 +48,15 @@ class BatchPreview(StatefulJob):
         )
 
     def apply(self, messages: DataFrame, batch: str) -> None:
-        decoded = {table.name: decode_flat(messages, table, self.feed) for table in self.tables}
-        for name, rows in decoded.items():
+        decoded = materialize(decode_flat_tables(messages, self.tables, self.feed))
+        details = [*[field.name for field in ORIGIN_FIELDS], "corrupt_body"]
+        for name in (table.name for table in self.tables):
+            rows = decoded.where(F.col("table_name") == name).select(f"{name}.*", *details)
             show_batch(rows, f"{name}, batch {batch}", self.rows)
-        tally = (
-            stack(decoded, "table_name")
-            .groupBy("table_name")
-            .agg(
-                F.count("*").alias("records"),
-                F.count("corrupt_body").alias("corrupt"),
-                F.max("msg_ts").alias("newest_message"),
-            )
+        tally = decoded.groupBy("table_name").agg(
+            F.count("*").alias("records"),
+            F.count("corrupt_body").alias("corrupt"),
+            F.max("msg_ts").alias("newest_message"),
         )
         self.tallies.append(tally, batch)
 

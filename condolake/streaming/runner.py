@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from condolake.runtime import concurrently, scratch_scope
+from condolake.sources.batch_names import numbered
 from condolake.sources.folders import require_checkpoint
-from condolake.sources.messages import MessageSource, Sink
+from condolake.sources.messages import ArchiveSource, MessageSource, Sink
+from condolake.streaming.replay import OrderedReplay
 
 _POLL_SECONDS = 0.05
 
@@ -74,7 +76,7 @@ def each_batch(handle: Callable[[DataFrame, str], None]) -> Sink:
         if not stream_id:
             raise RuntimeError("cannot name the batch: its streaming query has no id")
         with scratch_scope(spark):
-            handle(messages, f"{stream_id}-{number:010d}")
+            handle(messages, numbered(stream_id, number))
 
     return lambda stream: stream.writeStream.foreachBatch(on_batch)
 
@@ -86,8 +88,14 @@ class StatefulJob(ABC):
     Their state would thus grow for ever in Spark's state store, with a hot key's share in one
     partition. In tables it is columnar, can be queried, and passes through the same
     skew-proof operators as the batch jobs.
+
+    Attributes:
+        arrival_order: The order that the job needs its batches to follow, if any. An archive
+            is replayed in that order.
     """
 
+    arrival_order: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str]):
         self.spark = spark
         self.folder = folder
@@ -104,6 +112,9 @@ class StatefulJob(ABC):
 
     def run(self, source: MessageSource) -> None:
         """Consume the source, continuing where the last run in this folder stopped."""
-        checkpoint = f"{self.folder}/checkpoint"
-        stream = Stream(self.topics, each_batch(self.apply), checkpoint, self.tied_output)
+        checkpoint, apply = f"{self.folder}/checkpoint", self.apply
+        if self.arrival_order and isinstance(source, ArchiveSource):
+            replay = OrderedReplay(source, self.arrival_order, apply, f"{self.folder}/replay")
+            source, apply = replay.source, replay.apply
+        stream = Stream(self.topics, each_batch(apply), checkpoint, self.tied_output)
         run_streams(self.spark, source, [stream])

@@ -164,7 +164,7 @@ class _Maker:
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all ten tables of a dataset."""
+    """The rows of all tables of a dataset."""
     maker = _Maker(seed)
     tables: dict[str, list[dict]] = {"flat_messages": [], "envelope_messages": []}
     for table in OWN_COLUMNS:
@@ -172,4 +172,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         tables[f"raw_{table}"] = maker.raw(table)
         tables["flat_messages"] += maker.flat(table)
         tables["envelope_messages"] += maker.envelopes(table)
-    return tables
+    return tables | {"standby_messages": tables["envelope_messages"]}

@@ -33,7 +33,7 @@ MESSAGES = pa.schema(
     {"topic": _TEXT, **_ORIGIN, "msg_ts_type": pa.int32()}
     | {"msg_key": pa.binary(), "msg_value": pa.binary()}
 )
-SCHEMAS = {"flat_messages": MESSAGES, "envelope_messages": MESSAGES}
+SCHEMAS = {f"{feed}_messages": MESSAGES for feed in ("flat", "envelope", "standby")}
 for _name, _columns in OWN_COLUMNS.items():
     SCHEMAS[_name] = pa.schema(_columns)
     SCHEMAS[f"raw_{_name}"] = pa.schema(

@@ -43,6 +43,10 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,6 @@
 """Landing messages: restarts, lost checkpoints and failures. Damaged bodies are made up."""
 
+import time
 from pathlib import Path
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.streaming import DataStreamReader
 
 from condolake.model import CONDOMINIUMS, TRANSACTIONS, Field, Kind
+from condolake.runtime import session_config
 from condolake.sources.append_log import AppendLog
 from condolake.sources.folders import LostCheckpointError
 from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource, KafkaSource, from_kafka
@@ -190,15 +192,38 @@ def test_one_failing_stream_stops_the_others(spark, lake, tmp_path):
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(("start_at", "skipped"), [("earliest", 0), ("latest", 1)])
+def test_each_partition_keeps_the_rate_in_a_run_that_ends(spark, lake, tmp_path, start_at, skipped):
+    broker = add_to_archive(tmp_path / "broker", [message(FLAT, 0, None, partition=999)])
+    source = ArchiveSource(broker, start_at=start_at, records_per_second=10)
+    folders = lake.folder("copy"), lake.checkpoints("copy")
+    ingest.archive_topics(spark, source, [FLAT], *folders)
+    backlog = {0: 40} | dict.fromkeys(range(1, 400), 10)
+    sent = [message(FLAT, n, None, partition=p) for p in backlog for n in range(backlog[p])]
+    add_to_archive(broker, sent)
+
+    started = time.monotonic()
+    ingest.archive_topics(spark, source, [FLAT], *folders)
+    # The busiest partition needs 4 seconds. One limit for all of them would take over 400.
+    assert 4 <= time.monotonic() - started < 40
+    assert spark.read.parquet(lake.folder("copy")).count() == len(sent) + 1 - skipped
+
+
+def test_a_session_for_a_live_broker_asks_for_the_connector():
+    assert "spark.jars.packages" not in session_config(None, kafka=False)
+    packages = session_config({"spark.jars.packages": "a:b:1"}, kafka=True)["spark.jars.packages"]
+    assert packages.startswith("a:b:1,org.apache.spark:spark-sql-kafka-0-10_2.13:4.")
+
+
 def test_kafka_options():
-    assert KafkaSource("broker.invalid:9092", batch_seconds=5).options(["a", "b"]) == {
+    assert KafkaSource("broker.invalid:9092", max_messages_per_batch=5000).options(["a", "b"]) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "5000",
     }
-    tuned = KafkaSource("broker.invalid", None, start_at="latest", settings={"minPartitions": "64"})
-    assert "maxOffsetsPerTrigger" not in tuned.options(["a"])
+    tuned = KafkaSource("broker.invalid", start_at="latest", settings={"minPartitions": "64"})
+    assert tuned.records_per_second == 1000
     assert {"startingOffsets": "latest", "minPartitions": "64"}.items() <= tuned.options([]).items()
     with pytest.raises(ValueError, match="start_at"):
         KafkaSource("broker.invalid", start_at="yesterday")

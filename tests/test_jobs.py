@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from condolake.cli import main
-from condolake.jobs import compaction, erasure
+from condolake.jobs import compaction
 from condolake.jobs.erasure import erase_rows
 from condolake.jobs.publish import backfill_raw
 from condolake.jobs.refine import read_mart, refine
@@ -23,6 +23,7 @@ from condolake.plans.feeds.queries import quarantine_bad_messages
 from condolake.plans.state import queries as state
 from condolake.sources.append_log import AppendLog
 from condolake.sources.dataset import Dataset
+from condolake.sources.filesystem import Location
 from condolake.sources.messages import ArchiveSource
 from condolake.sources.snapshots import SnapshotStore
 from tests.builders import (
@@ -115,8 +116,23 @@ def test_a_backfill_decodes_to_the_export(spark, lake, awkward_dir):
         assert bag(snapshot, *table.columns) == bag(export)
 
 
+def test_backfills_of_two_dates_share_no_position(spark, lake):
+    for day, name in ((MONDAY, "old"), (TUESDAY, "new")):
+        export = frame(spark, "moradores", [{"morador_id": 1, "nome": name}])
+        backfill_raw({RESIDENTS: export}, lake.raw, day)
+    raw = AppendLog(spark, lake.raw_table(RESIDENTS)).read()
+    assert len(bag(raw, "msg_partition", "msg_offset")) == 2
+
+
+def test_compaction_keeps_a_message_once_although_its_tags_differ(spark, lake):
+    log, row = AppendLog(spark, lake.root), frame(spark, "raw_transacoes", [origin(0)])
+    for run in (2, 1):
+        log.append(row.selectExpr("*", f"{run} AS run"))
+    assert values(compaction.compact_raw_table(spark, lake.root), "run") == [1]
+
+
 def test_new_files_are_transformed_once_even_across_a_compaction(spark, lake):
-    folders = lake.raw_table(TRANSACTIONS), lake.folder("typed"), lake.checkpoints("typed")
+    folders = lake.raw_table(TRANSACTIONS), lake.folder("typed")
     add_raw(spark, lake, "transacoes", [transaction(1)])
     transform_new_files(spark, *folders, tags={"run": 1})
     first_files = files_in(lake.folder("typed"))
@@ -182,7 +198,7 @@ def test_compaction_aims_for_the_given_file_size(spark, lake):
 
 def test_a_compaction_that_loses_a_message_does_not_take_over(spark, lake, monkeypatch):
     log = add_raw(spark, lake, "transacoes", [transaction(1), transaction(2)])
-    monkeypatch.setattr(compaction, "_drop_copies", lambda raw: raw.where("msg_offset = 0"))
+    monkeypatch.setattr(compaction, "one_row_per_message", lambda raw: raw.where("msg_offset = 0"))
     with pytest.raises(compaction.LostMessagesError, match="offset 1"):
         compaction.compact_raw_table(spark, log.folder.path)
     assert values(log.read(), "transacao_id") == [1, 2]
@@ -217,28 +233,23 @@ def test_erasure_leaves_no_version_in_any_file(spark, lake, large_data_plans):
     assert files_in(lake.root) == erased_files
 
 
-def test_a_snapshot_is_offered_again_when_a_failed_erasure_is_repeated(spark, lake):
+def test_a_failed_erasure_leaves_a_snapshot_readable_and_can_be_repeated(spark, lake):
     name, store = FLAT_FEED.folder(RESIDENTS), SnapshotStore(spark, lake.snapshots)
-    store.write(spark.range(3).toDF("morador_id"), name, MONDAY)
-    ids, replace = spark.range(1).toDF("morador_id"), erasure.replace_partitions
+    store.write(spark.range(0, 4, 1, 2).toDF("morador_id"), name, MONDAY)
+    ids, update = spark.range(0, 4, 3).toDF("morador_id"), Location.update_from
 
-    def replace_then_crash(*arguments):
-        replace(*arguments)
+    def update_then_crash(*arguments):
+        update(*arguments)
         raise OSError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(erasure, "replace_partitions", replace_then_crash)
+        patch.setattr(Location, "update_from", update_then_crash)
         erase_rows(lake, RESIDENTS, ids)
+    assert values(store.read(name, MONDAY), "morador_id") == [1, 2, 3]
     erase_rows(lake, RESIDENTS, ids)
     assert values(store.read(name, MONDAY), "morador_id") == [1, 2]
 
 
-def test_erasure_refuses_files_that_it_could_not_clean(spark, lake):
-    frame(spark, "raw_moradores", [{"morador_id": 1}]).write.parquet(lake.raw_table(RESIDENTS))
-    with pytest.raises(ValueError, match="not in a batch"):
-        erase_rows(lake, RESIDENTS, spark.range(1, 2).toDF("morador_id"))
-
-
 @pytest.mark.parametrize("merge", [state.merge_changes_into_export, state.upsert_flat_records])
 def test_merging_everything_again_changes_nothing(spark, lake, awkward_dir, merge):
     assert bag(merge(spark, awkward_dir, lake.root)) == bag(merge(spark, awkward_dir, lake.root))

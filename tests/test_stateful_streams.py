@@ -5,6 +5,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from condolake.model import PROPERTIES, TRANSACTIONS
 from condolake.operators.changes import CHANGE_KEY
@@ -233,3 +234,36 @@ def test_transactions_wait_for_both_parents_and_are_released_once(spark, lake):
     assert values(job.pending.read(), "transacao_id") == [3]
     statuses = bag(job.read(), "transacao_id", "status")
     assert statuses == bag([(1, "immediate"), (2, "held"), (3, "pending")])
+
+
+def test_a_later_copy_cannot_turn_an_update_into_an_insert(spark, lake):
+    first = [
+        change("imoveis", 0, "r", 1, {"imovel_id": 1}),
+        change("moradores", 0, "r", 1, {"morador_id": 1}),
+        change("transacoes", 1, "u", 5, transaction(1)),
+    ]
+    job = HoldForParents(spark, lake.root)
+    apply_all(spark, job, [first, [change("transacoes", 9, "c", 5, transaction(1))]])
+    assert job.released.read().count() == job.read().count() == 0
+
+
+@pytest.mark.parametrize("job_type", [LateChanges, HoldForParents])
+def test_unordered_files_give_the_result_of_one_batch(spark, lake, tmp_path, job_type):
+    for sent in in_batches():
+        archive = add_to_archive(tmp_path / "broker", sent)
+    whole, sliced = job_type(spark, lake.folder("whole")), job_type(spark, lake.folder("sliced"))
+    whole.run(ArchiveSource(archive))
+    apply, calls = sliced.apply, []
+
+    def crash_in_second_call(messages, batch):
+        calls.append(batch)
+        if len(calls) == 2:
+            raise Crash
+        apply(messages, batch)
+
+    sliced.apply = crash_in_second_call
+    with pytest.raises(StreamingQueryException):
+        sliced.run(ArchiveSource(archive, max_files_per_batch=1))
+    sliced.run(ArchiveSource(archive, max_files_per_batch=1))
+    assert calls[0] != calls[1] == calls[2] == calls[-1]
+    assert bag(sliced.read()) == bag(whole.read()) != bag([])

@@ -7,13 +7,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from condolake.operators.incremental import within_span
 from condolake.runtime import concurrently, materialize, scratch_scope, shared_root
 from condolake.sources import keyed_table
 from condolake.sources.append_log import AppendLog
+from condolake.sources.batch_names import BatchNames, numbered
 from condolake.sources.filesystem import ScratchFolder
 from condolake.sources.folders import replace_table
 from condolake.sources.keyed_table import LatestTable, TotalsTable
 from tests.builders import bag, values
+from tests.fixtures import session_settings
 
 
 def test_a_batch_is_appended_once(spark, tmp_path):
@@ -30,7 +33,7 @@ def test_a_failed_append_is_invisible_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         log.append(failing, "a")
     assert log.read().count() == 0
-    assert len(log.unfinished()) == 1
+    assert not log.has("a")
     log.append(spark.range(8), "a")
     assert log.read().count() == 8
 
@@ -60,10 +63,6 @@ def test_a_folder_of_sparks_file_sink_can_be_taken_over(spark, tmp_path):
     log.append(spark.range(2**40, 2**40 + 1))
     assert values(log.read(), "id") == [1, 2**40]
 
-    copy = log.stream().writeStream.trigger(availableNow=True)
-    copy.start(f"{source}-copy", checkpointLocation=f"{source}-checkpoint").awaitTermination()
-    assert values(spark.read.parquet(f"{source}-copy"), "id") == [1, 2**40]
-
 
 def test_a_rewrite_takes_over_at_once_and_spares_later_batches(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path))
@@ -91,6 +90,32 @@ def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_failed_replacement_leaves_the_earlier_rows(spark, tmp_path):
+    folder = str(tmp_path / "mart")
+    replace_table(spark.range(3), folder)
+    failing = spark.range(0, 8, 1, 8).where("assert_true(id < 7, 'made-up failure') IS NULL")
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(failing, folder)
+    assert values(spark.read.parquet(folder), "id") == [0, 1, 2]
+
+
+def test_a_replaced_table_is_removed_only_if_this_run_wrote_it(spark, tmp_path):
+    folder = str(tmp_path / "mart")
+    spark.range(1).write.parquet(folder)
+    for rows in (2, 3):
+        replace_table(spark.range(rows), folder)
+    (foreign,) = AppendLog(spark, str(tmp_path)).discard_superseded()
+    assert values(spark.read.parquet(foreign), "id") == [0]
+
+
+def test_all_batches_of_a_stream_take_one_entry():
+    names = BatchNames().adding([*(numbered("a", n) for n in range(9000)), numbered("b", 1), "c"])
+    assert names.to_json() == '[["a", 0, 8999], ["b", 1, 1], "c"]'
+    assert BatchNames.from_json(names.to_json()) == names
+    assert numbered("a", 77) in names and "c" in names and numbered("a", 9000) not in names
+    assert names.first_gap() == numbered("b", 0)
+
+
 def test_a_batch_name_cannot_leave_its_table(spark, tmp_path):
     with pytest.raises(ValueError, match="folder name"):
         AppendLog(spark, str(tmp_path)).append(spark.range(1), "a/../../b")
@@ -119,6 +144,27 @@ def test_totals_fold_by_themselves_and_still_recognise_replays(spark, tmp_path,
     assert bag(table.read()) == bag([(None, 4)])
 
 
+def test_folded_batches_are_retired_and_still_recognised(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_CHECK_INTERVAL", 2)
+    table = TotalsTable(spark, str(tmp_path), "key int, n bigint", ["key"])
+    for number in [*range(8), 0]:
+        table.merge(spark.sql("SELECT 1 AS key, 1 AS n"), numbered("stream", number))
+    assert table.log.count_batches() == len(table.log.contents().generations) == 2
+    assert bag(table.read()) == bag([(1, 8)])
+
+
+def test_a_very_late_key_reads_only_its_own_part_of_the_state(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.load(spark.range(600_000).selectExpr("id * 7919 % 600000 AS id", "1 AS n"))
+    table.fold()
+    batch = spark.range(599_900, 600_000).union(spark.range(5, 6))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near = within_span(table.log.read(), batch, "id")
+        assert len(near.collect()) == 101
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     with scratch_scope(spark):
         (stored,) = concurrently(spark, materialize, [spark.range(3).withColumn("x", F.rand())])
