@@ -23,19 +23,25 @@ _BATCHES_PER_CHUNK = 200
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
     """A ``component`` label for every ``node`` of the undirected edges ``(a, b)``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of a
     connected node with a low hash, and the edges are rewritten between the names that remain.
     Each pass removes a constant share of the nodes, so even long chains take only a
     logarithmic number of passes, over ever fewer edges. Labels are ids of member nodes.
+
+    Args:
+        edges_per_task: The least that a task is given. The tasks shrink in number along with the
+            graph, since edges that are scattered thinly contract little in a pass.
     """
     mappings: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b").distinct())
-    while not mappings or not edges.isEmpty():
-        mappings.append(materialize(_representatives(edges, seed=len(mappings))))
-        edges = materialize(_rename_ends(edges, mappings[-1]))
+    edges = materialize(edges.select("a", "b"))
+    while (remaining := edges.count()) or not mappings:
+        tasks = max(1, remaining // edges_per_task)
+        names = _representatives(edges.coalesce(tasks), seed=len(mappings))
+        mappings.append(materialize(names.coalesce(tasks)))
+        edges = materialize(_rename_ends(edges, mappings[-1]).coalesce(tasks))
 
     labels = mappings.pop()
     for mapping in reversed(mappings):

@@ -22,7 +22,7 @@ def trading_groups(transactions: DataFrame) -> DataFrame:
     """
     anchors = materialize(transactions.groupBy("imovel_id").agg(F.min("morador_id").alias("node")))
     edges = lookup(transactions, anchors, ["imovel_id"], spread_by=["transacao_id"])
-    labels = connected_components(edges.selectExpr("morador_id AS a", "node AS b"))
+    labels = connected_components(edges.selectExpr("morador_id AS a", "node AS b").distinct())
     anchored = anchors.groupBy("node").agg(F.count("*").alias("properties"))
     groups = (
         labels.join(anchored, "node", "left")

@@ -48,7 +48,8 @@ def test_components_of_long_chains_and_a_hub_scattered_over_tasks(spark, large_d
     hub = [(ids[400], spoke) for spoke in ids[401:598]]
     edges = [*pairwise(ids[:300]), *pairwise(ids[300:400]), *hub, *hub, (ids[599], ids[599])]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+        scattered = spark.createDataFrame(edges, "a bigint, b bigint").repartition(8, "a", "b")
+        labels = connected_components(scattered, edges_per_task=1).collect()
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)
