@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condolake.functions.once import evaluated_once
-from condolake.llm.rows import pack, unpack
+from condolake.llm.rows import pack, unpack, with_bytes
 from condolake.llm.workers import vectorized
 from condolake.operators.frames import constant_rows
 
@@ -159,12 +159,15 @@ def _sample_snippets(labelled: DataFrame, max_snippets: int) -> tuple[tuple[str,
         F.sequence(F.lit(0), F.col("snippets") - 1),
         lambda place: F.xxhash64("text_hash", place) / 2.0**64 + 0.5 < F.col("rate"),
     )
-    snippets = F.transform(
-        drawn, lambda place: F.substring("text", place * SNIPPET_BYTES + 1, SNIPPET_BYTES)
-    )
+
+    def cut_out(text: Column) -> Column:
+        return F.transform(
+            drawn, lambda place: F.substring(text, place * SNIPPET_BYTES + 1, SNIPPET_BYTES)
+        )
+
     sample = (
         usable.join(F.broadcast(rates), "lang")
-        .select("label", F.explode(snippets).alias("snippet"))
+        .select("label", F.explode(with_bytes(F.col("text"), cut_out)).alias("snippet"))
         .distinct()
         .orderBy(F.xxhash64("label", "snippet"))
         .limit(max_snippets)

@@ -1,10 +1,10 @@
 WITH quantized AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)::BIGINT) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), p -> p[1] * p[2])), 0)::BIGINT AS score
+           coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), lambda p: p[1] * p[2])), 0)::BIGINT AS score
     FROM quantized q JOIN quantized c ON q.vec_id != c.vec_id
     WHERE q.vec_id % 20 = 0)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,

@@ -20,7 +20,6 @@ from condolake.llm.near_duplicates import near_duplicate_groups
 from condolake.llm.personal_data import find_personal_data, label_with_patterns
 from condolake.llm.personal_patterns import KINDS
 from condolake.llm.repeated_passages import remove_repeated_passages
-from condolake.llm.rows import whole_text
 from condolake.llm.sentence_pieces import PieceCodec
 from condolake.llm.span_tagger import train_span_tagger
 from condolake.llm.token_files import read_token_files, write_token_files
@@ -77,11 +76,8 @@ def piece_round_trip(
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    return codec.decode(codec.encode(docs)).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == whole_text()).alias("round_trip"),
+    return codec.encode_and_check(docs).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip"
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from condolake.llm.prefix_doubling import rank_prefixes, shared_ranks
-from condolake.llm.rows import keep_only_result, pack, unpack, whole_text
+from condolake.llm.rows import keep_only_result, pack, unpack, whole_text, with_bytes
 from condolake.llm.stretches import TEXT_KEY, suspect_stretches
 from condolake.runtime import materialize
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     cleaned = (
         packed.join(spans, TEXT_KEY, "left")
         .withColumn("removed_spans", F.coalesce("spans", F.array().cast(_SPANS)))
-        .withColumn("kept_bytes", _between(F.col("text"), F.col("removed_spans")))
+        .withColumn("kept_bytes", with_bytes(F.col("text"), _outside_removed_spans))
     )
     return unpack(cleaned, "removed_spans", "kept_bytes")
 
@@ -71,13 +71,16 @@ def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = stretches.groupBy(*TEXT_KEY).agg(
         F.collect_list(F.struct("start", "size", "anchor_offset")).alias("wanted")
     )
-    cut_out = F.transform(
-        "wanted",
-        lambda each: each.withField("content", F.substring("text", each.start + 1, each.size)),
-    )
+
+    def cut_out(text: Column) -> Column:
+        return F.transform(
+            "wanted",
+            lambda each: each.withField("content", F.substring(text, each.start + 1, each.size)),
+        )
+
     return (
         texts.join(wanted, TEXT_KEY)
-        .select(*TEXT_KEY, F.inline(cut_out))
+        .select(*TEXT_KEY, F.inline(with_bytes(F.col("text"), cut_out)))
         .withColumn("stretch", F.monotonically_increasing_id())
     )
 
@@ -132,8 +135,8 @@ def _merge_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _between(text: Column, spans: Column) -> Column:
-    """The bytes of ``text`` outside sorted spans."""
+def _outside_removed_spans(text: Column) -> Column:
+    spans = F.col("removed_spans")
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text)))
     # Only strings can be joined in one pass. Casting to them and back leaves the bytes alone.

@@ -22,6 +22,15 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def with_bytes(data: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(data)`` for an array function that reads a binary value once per element.
+
+    Each read from a row copies the whole value, which is quadratic for a long text. A lambda's
+    argument is not copied.
+    """
+    return F.get(F.transform(F.array(data), use), 0)
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Each row as the struct ``row`` beside working columns, whose names then cannot clash."""
     return rows.select(

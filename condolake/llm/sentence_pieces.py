@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from condolake.llm.piece_lattice import encode_words
 from condolake.llm.piece_model import SPACE_MARK, PieceModel
+from condolake.llm.rows import pack, unpack
 from condolake.llm.word_cache import CHUNK_BYTES, WordCache, cache_of_job
 from condolake.llm.workers import cut_bytes, flat_bytes, slices_by_size, text_chunks, vectorized
 
@@ -28,7 +29,7 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 class PieceCodec:
     """A SentencePiece model, broadcast to the executors.
 
-    Both directions keep every row, repeated ones too, and add one column.
+    Both directions keep every row, repeated ones too; an empty table gives an empty result.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -44,6 +45,21 @@ class PieceCodec:
 
         return docs.withColumn("ids", vectorized(self._spark, encode, "array<int>")(text))
 
+    def encode_and_check(self, docs: DataFrame) -> DataFrame:
+        """Add the ``ids`` of each ``text``, and ``round_trip``: whether they decode to it again.
+
+        Both directions run in one call, so the ids cross to the JVM only once.
+        """
+        model, job = self._model, uuid.uuid4().hex
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode_texts(model.value, texts, cache_of_job(job))
+            same = pc.equal(decode_ids(model.value, ids), pc.fill_null(texts, ""))
+            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        both = vectorized(self._spark, there_and_back, "ids array<int>, round_trip boolean")
+        return unpack(pack(docs, found=both("text")).select("row", "found.*"), "ids", "round_trip")
+
     def decode(self, docs: DataFrame, ids: Column | str = "ids") -> DataFrame:
         """Add the ``decoded`` text of each array of ids.
 

@@ -35,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     folder = ScratchFolder(spark, new_folder(spark, "code"))
     folder.remove_on_exit()
-    target = folder / f"{package.name}.zip"
+    target = folder / f"{folder.name}.zip"
     target.write_bytes(archive.getvalue())
     context.addPyFile(target.path)
     _equipped_applications.add(context.applicationId)

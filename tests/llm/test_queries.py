@@ -91,7 +91,7 @@ def test_piece_round_trip_encodes_once_and_without_a_shuffle(spark, sample_dir,
     assert bag(result, "doc_id", "round_trip") == bag((doc_id, True) for doc_id in texts)
     result.explain()
     plan = capsys.readouterr().out
-    assert plan.count("(text#") - plan.count("coalesce(text#") == 1
+    assert plan.count("(text#") == 1
     assert "Exchange" not in plan
 
 
@@ -131,4 +131,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert drawn["large"] < 80 and drawn[None] > 35
     assert left[4] == left[3]
     assert all(row.n_tokens == len(row.ids) > 150 and row.score == row.lang for row in rows)
+    assert all(row.round_trip for row in rows)
     assert_extras_untouched(rows)
