@@ -46,8 +46,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its SentencePiece ``ids`` and their number, ``n_tokens``."""
-    encoded = PieceCodec(spark, tokenizer_file(PIECE_MODEL)).encode(docs)
+    """Replace each text with its SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    ``round_trip`` tells whether decoding the ids gives the text back.
+    """
+    encoded = PieceCodec(spark, tokenizer_file(PIECE_MODEL)).encode_and_check(docs)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
 
 
@@ -56,7 +59,7 @@ STAGES = [
     ("exact_dedup", drop_exact_copies),
     ("minhash_near_dedup", drop_near_copies),
     ("source_mixing", balance_sources),
-    ("sentencepiece_encoding", encode_pieces),
+    ("sentencepiece", encode_pieces),
 ]
 
 
