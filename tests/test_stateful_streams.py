@@ -163,7 +163,8 @@ def test_late_changes(spark, lake, awkward_dir):
     apply_with_crashes(spark, job, in_batches(count=3, in_offset_order=True))
     late = job.read().select("table_name", *POSITION, "row_id", "lsn", "behind_ms")
     assert_matches_sql(late, equivalent_sql(queries.stream_late_changes), awkward_dir)
-    both = job.late.read().unionByName(job.timely.read()).select("topic", "msg_offset", "msg_value")
+    columns = ["topic", "msg_offset", "msg_value"]
+    both = job.late.read().select(columns).union(job.timely.read().select(columns))
     everything = "SELECT topic, msg_offset, msg_value FROM {{change_messages}}"
     assert_matches_sql(both, everything, awkward_dir)
 
