@@ -83,12 +83,13 @@ def judge_urls(
     url = F.col("url")
     probed = materialize(
         pack(pages, url=url, host=host_of(url), path=path_of(url))
+        .withColumn("number", F.monotonically_increasing_id())
         .withColumn("keys", _lookup_keys(rules))
         .withColumn("keys", bloom.possible_members(F.col("keys")))
     )
     has_hit = F.size("keys") > 0
     suspects = probed.where(has_hit)
-    judged = lookup(suspects, _confirm(suspects, entries), ["url"], "left", spread_by=["row"])
+    judged = lookup(suspects, _confirm(suspects, entries), ["url"], "left", spread_by=["number"])
     listed = F.coalesce("listed", F.lit(False))
     verdicts = judged.unionByName(probed.where(~has_hit), allowMissingColumns=True).withColumns(
         {
@@ -145,7 +146,7 @@ def _lookup_keys(rules: DataFrame) -> Column:
 
 def _confirm(suspects: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``best`` rule and whether it is ``listed``, for each URL with a true hit."""
-    possible = suspects.select("url", F.inline("keys"))
+    possible = materialize(suspects.select("url", F.inline("keys")).distinct())
     hits = lookup(possible, entries, ["is_rule", "entry"], spread_by=["url"], hashed=True)
     precedence = F.struct(F.length("entry"), "verdict", "entry")
     return hits.groupBy("url").agg(

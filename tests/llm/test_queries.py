@@ -111,6 +111,12 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_without_any_label_the_language_stage_keeps_all_texts_with_letters(spark):
+    docs = documents(spark, ["word", "12", None], lang=[None] * 3)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert bag(kept, "text") == bag([["word"]])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark):
     random = Random(0)
     langs = [*SYLLABLES] * 30
