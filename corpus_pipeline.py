@@ -24,9 +24,13 @@ from condolake.runtime import materialize
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts whose language is ambiguous.
 
-    The model is trained on the documents that have a ``lang``; if none has, none is identified.
+    The model is trained on the documents that have a ``lang``. If none has, no language can be
+    in doubt, and only the texts without letters go.
     """
-    judged = identify_languages(_carrying(docs, "text"), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_carrying(docs, "text"), model)
     return unpack(judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")))
 
 
