@@ -13,15 +13,13 @@ from condolake.model import ENVELOPE_FEED, FLAT_FEED, TABLES
 from condolake.operators.flat import POSITION, ingested_schema
 from condolake.operators.frames import stack_tables
 from condolake.sources.append_log import AppendLog
-from condolake.sources.dataset import Dataset
+from condolake.sources.dataset import BATCH_BYTES, Dataset
 from condolake.sources.lake import Lake
 from condolake.streaming import ingest
 from condolake.streaming.matching import UpdatesAfterTransactions
 from condolake.streaming.monitors import EditSessions, HourlyRates, LateChanges
 from condolake.streaming.preview import BatchPreview
 
-BATCH_BYTES = 64 << 30
-
 
 def ingest_flat_to_raw(
     spark: SparkSession,

@@ -11,6 +11,9 @@ from condolake.model import TABLES, Feed, Table
 from condolake.operators.flat import raw_schema
 from condolake.sources.messages import MESSAGE_SCHEMA, ArchiveSource
 
+# How much of an archive a stream takes in one batch, unless told otherwise.
+BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -36,7 +39,7 @@ class Dataset:
     def messages(self, feed: Feed) -> DataFrame:
         return self._read(f"{feed.name}_messages", MESSAGE_SCHEMA)
 
-    def archive(self, feed: Feed, max_bytes_per_batch: int | None = None) -> ArchiveSource:
+    def archive(self, feed: Feed, max_bytes_per_batch: int | None = BATCH_BYTES) -> ArchiveSource:
         """The feed's messages as the source of a stream."""
         path = self._path(f"{feed.name}_messages")
         return ArchiveSource(path, max_bytes_per_batch=max_bytes_per_batch)
