@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from condolake.llm.piece_model import PieceModel
 from condolake.llm.workers import flat_bytes, index_ranges, text_chunks
 
-_INDEX_BYTES = 1 << 18
+_INDEX_BYTES = 1 << 17
 
 
 def encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:

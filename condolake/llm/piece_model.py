@@ -21,7 +21,7 @@ _PIECE_TYPE = _MODEL_TYPE = 3
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ from condolake.llm.rows import pack, unpack
 from condolake.llm.word_cache import CHUNK_BYTES, WordCache, cache_of_job
 from condolake.llm.workers import cut_bytes, flat_bytes, slices_by_size, text_chunks, vectorized
 
-_IDS_PER_CHUNK = 1 << 20
+_CACHE_BYTES = 16 << 20
+_IDS_PER_CHUNK = 1 << 18
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -41,7 +42,7 @@ class PieceCodec:
         model, job = self._model, uuid.uuid4().hex
 
         def encode(texts: pa.Array) -> pa.Array:
-            return encode_texts(model.value, texts, cache_of_job(job))
+            return encode_texts(model.value, texts, cache_of_job(job, _CACHE_BYTES))
 
         return docs.withColumn("ids", vectorized(self._spark, encode, "array<int>")(text))
 
@@ -53,7 +54,7 @@ class PieceCodec:
         model, job = self._model, uuid.uuid4().hex
 
         def there_and_back(texts: pa.Array) -> pa.Array:
-            ids = encode_texts(model.value, texts, cache_of_job(job))
+            ids = encode_texts(model.value, texts, cache_of_job(job, _CACHE_BYTES))
             same = pc.equal(decode_ids(model.value, ids), pc.fill_null(texts, ""))
             return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 

@@ -49,6 +49,6 @@ class WordCache:
 
 
 @lru_cache(maxsize=1)
-def cache_of_job(job: str) -> WordCache:
+def cache_of_job(job: str, max_bytes: int = _MAX_CACHE_BYTES) -> WordCache:
     """The cache that the tasks of ``job`` share in one worker process. The next job evicts it."""
-    return WordCache()
+    return WordCache(max_bytes)

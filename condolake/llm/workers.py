@@ -20,6 +20,8 @@ from condolake.sources.filesystem import ScratchFolder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 _equipped_applications: set[str] = set()
 
 
@@ -50,8 +52,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def vectorized(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
-    """A column function that applies ``function`` to one Arrow batch of values at a time."""
+    """A column function that applies ``function`` to one Arrow batch of values at a time.
+
+    Such a function returns a whole batch at once, and both the JVM and Python hold its input and
+    its result. Spark's default of 64 MiB is too much for that, so the session gets a lower limit
+    unless it has set one itself.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def on_batch(values: pa.Array) -> pa.Array:
         return function(values)
