@@ -13,6 +13,7 @@ from condolake.operators.skew import input_bytes
 from condolake.operators.versions import one_row_per_message
 from condolake.runtime import materialize, scratch_scope
 from condolake.sources.append_log import AppendLog
+from condolake.sources.filesystem import Location
 
 DEFAULT_FILE_BYTES = 128 << 20
 
@@ -42,6 +43,9 @@ def compact_raw_table(
         # Small files say little about the size of large ones, so measure the rows as rewritten.
         arranged = _one_task_per_file(materialize(messages), file_bytes)
         arranged.write.partitionBy("ingest_month").parquet(path)
+        if not (Location(spark, path) / "ingest_month=*").count_matches():
+            # Without any file, an empty table would lose its columns.
+            old.limit(0).write.parquet(f"{path}/ingest_month=none")
         confirm_no_loss(old, spark.read.schema(messages.schema).parquet(path))
 
     with scratch_scope(spark):

@@ -184,6 +184,12 @@ def test_compaction_drops_only_copies_and_files_rows_by_utc_month(spark, lake):
         assert len(log.read().inputFiles()) == 4
 
 
+def test_an_empty_table_keeps_its_columns_through_a_compaction(spark, lake):
+    log = add_raw(spark, lake, "transacoes", [])
+    assert compaction.compact_raw_table(spark, log.folder.path).count() == 0
+    assert log.read().columns[:5] == TRANSACTIONS.columns
+
+
 def test_compaction_aims_for_the_given_file_size(spark, lake):
     rows = spark.range(0, 100_000, 1, 20).selectExpr(
         "xxhash64(id) AS noise", "0 AS msg_partition", "id AS msg_offset", "timestamp(0) AS msg_ts"
