@@ -2,8 +2,10 @@
 
 1. The words are joined, with a separator after each, and their suffixes are sorted.
 2. A binary search per piece finds the range of suffixes that start with it. Each is an edge.
-3. The edges are sorted by their position within their word.
-4. They are relaxed in that order, one position of all words at a time.
+3. The edges are sorted by their position within their *segment*: a stretch between two places
+   that no edge crosses. Every path passes those, so segments do not depend on each other.
+4. They are relaxed in that order, one position of all segments at a time. Text without spaces,
+   such as Chinese or base64, therefore takes as few steps as its longest segment.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from condolake.llm.piece_model import PieceModel
 from condolake.llm.workers import flat_bytes, index_ranges, text_chunks
 
+Edges = Iterator[tuple[np.ndarray, np.ndarray]]
+
 _INDEX_BYTES = 1 << 17
 
 
@@ -66,7 +70,7 @@ def _encode(model: PieceModel, words: pa.Array) -> pa.ListArray:
     # Separators and unknown characters are both symbol 0, which no piece contains.
     word_ends = np.searchsorted(first_bytes, offsets[1:])
     symbols = np.insert(known, word_ends, 0)
-    chosen = _trace_back(model, symbols, _relax(model, symbols))
+    chosen = _best_paths(model, symbols)
 
     id_at_byte = np.full(len(data), -1, np.int32)
     id_at_byte[first_bytes] = np.delete(chosen, word_ends + np.arange(len(word_ends)))
@@ -81,31 +85,41 @@ def _encode(model: PieceModel, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(places, offsets), id_at_byte[places])
 
 
-def _edges_by_position(
-    model: PieceModel, symbols: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pieces, starts and ends of the edges at each distance from the last separator."""
+def _best_paths(model: PieceModel, symbols: np.ndarray) -> np.ndarray:
+    """The chosen piece at each position where one starts, and -1 elsewhere."""
     rows, starts = occurrences(model.spellings, symbols)
-    index = np.arange(len(symbols))
-    distance = index - np.maximum.accumulate(np.where(symbols == 0, index, -1))
+    pieces, index = model.matchable[rows], np.arange(len(symbols))
+    reach = np.zeros(len(symbols), np.intp)
+    np.maximum.at(reach, starts + 1, starts + model.lengths[pieces])
+    is_border = np.maximum.accumulate(reach) <= index
+    last_piece = _relax(model, _edges_by_position(pieces, starts, is_border), is_border)
+    return _trace_back(model, last_piece, is_border)
+
+
+def _edges_by_position(pieces: np.ndarray, starts: np.ndarray, is_border: np.ndarray) -> Edges:
+    """The pieces and starts of the edges at each distance from their segment's start."""
+    index = np.arange(len(is_border))
+    distance = index - np.maximum.accumulate(np.where(is_border, index, 0))
     distance = distance.astype(np.min_scalar_type(distance.max()))[starts]
     order = np.argsort(distance, kind="stable")
-    pieces, starts = model.matchable[rows[order]], starts[order]
-    ends = starts + model.lengths[pieces]
-    for first, last in pairwise(np.cumsum(np.bincount(distance)).tolist()):
-        yield pieces[first:last], starts[first:last], ends[first:last]
+    pieces, starts = pieces[order], starts[order]
+    for first, last in pairwise([0, *np.cumsum(np.bincount(distance)).tolist()]):
+        yield pieces[first:last], starts[first:last]
 
 
-def _relax(model: PieceModel, symbols: np.ndarray) -> np.ndarray:
-    """For every position, the last piece of the best path from the start of its word.
+def _relax(model: PieceModel, edges: Edges, is_border: np.ndarray) -> np.ndarray:
+    """For every position, the last piece of the best path from the border before it.
 
     Under a unigram model an edge wins if it raises the path's score. Under BPE it wins if it may
     follow the piece that ends where it starts, which holds for exactly one edge into a position.
     """
-    last_piece = np.full(len(symbols), model.no_piece, np.int32)
-    best = np.where(np.append(0, symbols[:-1]) == 0, 0.0, -np.inf)
-    for pieces, starts, ends in _edges_by_position(model, symbols):
-        if model.merges:
+    last_piece = np.full(len(is_border), model.no_piece, np.int32)
+    best = np.full(len(is_border), -np.inf)
+    for distance, (pieces, starts) in enumerate(edges):
+        ends = starts + model.lengths[pieces]
+        if not distance:
+            wins, best[ends] = slice(None), model.scores[pieces]
+        elif model.merges:
             wins = model.merges.stay_apart(last_piece[starts], pieces)
         else:
             score = best[starts] + model.scores[pieces]
@@ -115,12 +129,13 @@ def _relax(model: PieceModel, symbols: np.ndarray) -> np.ndarray:
     return last_piece
 
 
-def _trace_back(model: PieceModel, symbols: np.ndarray, last_piece: np.ndarray) -> np.ndarray:
-    """The chosen piece at each position where one starts, and -1 elsewhere."""
-    chosen = np.full(len(symbols), -1, np.int32)
-    at = np.flatnonzero(symbols == 0)
-    while len(at := at[last_piece[at] != model.no_piece]):
+def _trace_back(model: PieceModel, last_piece: np.ndarray, is_border: np.ndarray) -> np.ndarray:
+    """Follow all segments from their ends to their starts, and note each piece where it starts."""
+    chosen = np.full(len(last_piece), -1, np.int32)
+    at = np.flatnonzero(is_border & (last_piece != model.no_piece))
+    while len(at):
         pieces = last_piece[at]
         at = at - model.lengths[pieces]
         chosen[at] = pieces
+        at = at[~is_border[at]]
     return chosen

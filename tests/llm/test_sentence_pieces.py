@@ -1,8 +1,10 @@
 """Suffix-array encoding and decoding against the ``sentencepiece`` library."""
 
+from base64 import b64encode
 from functools import cache
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,14 @@ def test_merged_pieces_are_those_of_the_library(model):
     assert encoded(model, texts) == model.normalizer.encode(texts)
 
 
+def test_long_texts_without_spaces_are_relaxed_in_few_steps(model):
+    random = Random(0)
+    texts = [b64encode(random.randbytes(150_000)).decode(), "家は静かです。" * 30_000]
+    with patch.object(model.merges, "stay_apart", wraps=model.merges.stay_apart) as step:
+        assert encoded(model, texts) == model.normalizer.encode(texts)
+    assert step.call_count < 200
+
+
 def test_a_unigram_model_takes_the_best_scoring_path(tmp_path):
     # Repeating the trainer's field with the model type 1 makes the same pieces a unigram model.
     path = tmp_path / "unigram.model"
