@@ -113,13 +113,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 class TokenShard:
     """Random access to one shard: ``shard[n]`` are the ids of its n-th document.
 
-    Files on a mounted file system are mapped into memory; others are fetched whole.
+    Files on a mounted file system are mapped into memory. From others, the offsets are fetched
+    at once and the ids range by range, so a shard may be far larger than memory either way.
     """
 
     def __init__(self, folder: str, shard: int, id_type: str):
         files, stem = _resolve(folder, shard)
         self.ids = _map_file(files, f"{stem}.bin", id_type)
-        self.offsets = _map_file(files, f"{stem}.idx", _OFFSET_TYPE)
+        self.offsets = _map_file(files, f"{stem}.idx", _OFFSET_TYPE)[:]
         with files.open_input_file(f"{stem}.parquet") as source:
             self.doc_ids = pq.ParquetFile(source).read()["doc_id"].combine_chunks()
 
@@ -130,6 +131,24 @@ class TokenShard:
         return self.ids[self.offsets[document] : self.offsets[document + 1]]
 
 
+class _RemoteArray:
+    """A file of numbers that cannot be mapped. Each slice is fetched when it is asked for."""
+
+    def __init__(self, source: pa.NativeFile, item_type: str):
+        self._source, self._type = source, np.dtype(item_type)
+
+    def __len__(self) -> int:
+        return self._source.size() // self._type.itemsize
+
+    def __getitem__(self, items: slice) -> np.ndarray:
+        start, stop, step = items.indices(len(self))
+        if step != 1:
+            raise ValueError("only consecutive items can be fetched")
+        width = self._type.itemsize
+        data = self._source.read_at(max(0, stop - start) * width, start * width)
+        return np.frombuffer(data, self._type)
+
+
 @dataclass(frozen=True)
 class _Encoder:
     """A tokenizer in the form in which it travels to the tasks."""
@@ -227,8 +246,13 @@ def _written_aside(files: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.Nativ
     """A file that gets its name only when complete. Every attempt of a task writes the same."""
     folder, _, name = path.rpartition("/")
     aside = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(aside, compression=None) as stream:
-        yield stream
+    stream = files.open_output_stream(aside, compression=None)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(aside)
+        raise
     files.move(aside, path)
 
 
@@ -241,8 +265,9 @@ def _resolve(folder: str, shard: int) -> tuple[pyarrow.fs.FileSystem, str]:
     return files, f"{path}/shard-{shard:05d}"
 
 
-def _map_file(files: pyarrow.fs.FileSystem, path: str, item_type: str) -> np.ndarray:
+def _map_file(
+    files: pyarrow.fs.FileSystem, path: str, item_type: str
+) -> np.ndarray | _RemoteArray:
     if isinstance(files, pyarrow.fs.LocalFileSystem):
         return np.memmap(path, item_type, mode="r")
-    with files.open_input_file(path) as source:
-        return np.frombuffer(source.read_buffer(), item_type)
+    return _RemoteArray(files.open_input_file(path), item_type)

@@ -6,9 +6,11 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 import pytest
 from tokenizers import Tokenizer
 
+from condolake.llm import token_files
 from condolake.llm.queries import WORD_TOKENIZER, tokenizer_file
 from condolake.llm.token_files import MANIFEST, TokenShard, read_token_files, write_token_files
 from condolake.llm.word_cache import WordCache
@@ -45,6 +47,27 @@ def test_files_hold_every_text_in_id_order(spark, tmp_path, name, by_word, end_i
     assert shard[len(shard) - 1].tolist() == encoded[-1]
 
 
+def test_a_shard_that_cannot_be_mapped_is_fetched_by_range(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, prose(Random(0), 500)])
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1, shards=1)
+    mapped = TokenShard(str(tmp_path), 0, "<u2")
+
+    store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+    monkeypatch.setattr(token_files, "_resolve", lambda *_: (store, "shard-00000"))
+    fetched = TokenShard("store://tokens", 0, "<u2")
+    assert not isinstance(fetched.ids, np.ndarray)
+    assert len(fetched.ids) == len(mapped.ids)
+    assert [ids.tolist() for ids in fetched] == [mapped[n].tolist() for n in range(docs.count())]
+
+
+def test_a_failed_attempt_leaves_no_file(tmp_path):
+    attempt = token_files._written_aside(pyarrow.fs.LocalFileSystem(), f"{tmp_path}/shard.bin")
+    with pytest.raises(ConnectionError), attempt as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_used_folder_and_an_unsuitable_tokenizer_are_refused(spark, tmp_path):
     docs = documents(spark, ["a"])
     with pytest.raises(ValueError, match="white space"):
