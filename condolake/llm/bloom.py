@@ -57,27 +57,25 @@ class BloomFilter:
     ) -> BloomFilter:
         """A filter that holds every ``key`` that more than one row has.
 
-        It consists of the bits that are set twice while all keys are inserted into a first
-        filter. That one grows with the input, so it stays on the executors, in shards: each
-        task sends the bits that it set to the shards that own them.
+        All keys are inserted into a first filter, and those that it already seems to hold go
+        into this one. It thus fills with the repeated keys and under 0.1% of the others. The
+        first filter grows with the input, so it stays on the executors, in shards: each task
+        sends its insertions to the shards that own their blocks.
         """
         n_bits = _bits_for(rows.count())
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shard_bits = min(_MAX_SHARD_BITS, -(-n_bits // partitions))
+        shard_bits = min(_MAX_SHARD_BITS, max(_BLOCK_BITS, n_bits >> partitions.bit_length()))
 
-        def merge(
-            shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            for offsets in _bits_set_again(batches, shard_bits):
-                yield pa.record_batch({"bit": shard[0].as_py() * shard_bits + offsets})
+        def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _list_bits(_seen_before(batches, shard_bits), n_bits)
 
-        partial_filters = map_batches(
+        insertions = map_batches(
             rows.select(F.xxhash64(key)),
-            partial(_partial_filters, n_bits=n_bits, shard_bits=shard_bits),
-            "shard bigint, offsets array<int>",
+            partial(_insertions, n_bits=n_bits, shard_bits=shard_bits),
+            "shard bigint, hashes array<bigint>",
         )
-        set_twice = partial_filters.groupBy("shard").applyInArrow(merge, "bit bigint")
-        return cls(set_twice, n_bits, max_bytes)
+        set_bits = insertions.groupBy("shard").applyInArrow(insert, "bit bigint")
+        return cls(set_bits, n_bits, max_bytes)
 
     def may_hold(self, key: Column) -> Column:
         """False only if ``key``, which must have the type of the inserted keys, is absent."""
@@ -123,21 +121,23 @@ def _list_bits(batches: Batches, n_bits: int) -> Batches:
         yield pa.record_batch({"bit": _bit_positions(batch[0].to_numpy(), n_bits).ravel()})
 
 
-def _partial_filters(batches: Batches, n_bits: int, shard_bits: int) -> Batches:
-    """The bits that each batch sets, by shard. A bit that it sets repeatedly is listed twice."""
+def _insertions(batches: Batches, n_bits: int, shard_bits: int) -> Batches:
+    """Each batch's hashes by shard. However often it holds one, that is listed at most twice."""
     for batch in batches:
-        bits, times = np.unique(_bit_positions(batch[0].to_numpy(), n_bits), return_counts=True)
-        owner, offsets = np.divmod(np.repeat(bits, np.minimum(times, 2)), shard_bits)
-        shards, starts = np.unique(owner, return_index=True)
-        lists = pa.ListArray.from_arrays(np.append(starts, len(owner)), offsets.astype(np.int32))
-        yield pa.record_batch({"shard": shards, "offsets": lists})
-
-
-def _bits_set_again(batches: Batches, shard_bits: int) -> Iterator[np.ndarray]:
-    seen = np.zeros(shard_bits // 64 + 1, np.int64)
+        hashes, times = np.unique(batch[0].to_numpy(), return_counts=True)
+        hashes = np.repeat(hashes, np.minimum(times, 2))
+        owner = _bit_positions(hashes, n_bits)[:, 0] // shard_bits
+        order = np.argsort(owner)
+        shards, starts = np.unique(owner[order], return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(owner)), hashes[order])
+        yield pa.record_batch({"shard": shards, "hashes": lists})
+
+
+def _seen_before(batches: Batches, shard_bits: int) -> Batches:
+    """Fill one shard, and return the hashes whose bits were all set when their turn came."""
+    words = np.zeros(shard_bits // 64, np.int64)
     for batch in batches:
-        listed = batch["offsets"].flatten().to_numpy().astype(np.int64)
-        offsets, times = np.unique(listed, return_counts=True)
-        word, mask = offsets >> 6, 1 << (offsets & 63)
-        yield offsets[(times > 1) | (seen[word] & mask != 0)]
-        np.bitwise_or.at(seen, word, mask)
+        hashes, times = np.unique(batch["hashes"].flatten().to_numpy(), return_counts=True)
+        yield pa.record_batch({"hash": hashes[(times > 1) | _probe(words, hashes)]})
+        positions = _bit_positions(hashes, shard_bits).ravel()
+        np.bitwise_or.at(words, positions >> 6, 1 << (positions & 63))
