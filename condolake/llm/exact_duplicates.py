@@ -52,16 +52,17 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = DEFAULT_MAX_B
     best = (
         digests.where(repeats.may_hold(F.col("digest")))
         .groupBy("digest")
-        .agg(F.min(_precedence()).alias("precedence"))
+        .agg(F.min(_precedence()).cast("string").alias("copy"))
     )
     hashed = pack(docs, **_compared_columns())
     suspect = repeats.may_hold(F.col("digest"))
-    # The copies of a text differ in their precedence, so this join spreads even the largest group.
+    # The copies of a text differ in their precedence, which spreads even the largest group, and
+    # repeats of one copy are reduced where they lie. Both steps share a single shuffle.
     winners = (
         hashed.where(suspect)
-        .withColumn("precedence", _precedence())
-        .join(best, ["digest", "precedence"], "left_semi")
-        .dropDuplicates(["digest"])
+        .withColumn("copy", _precedence().cast("string"))
+        .dropDuplicates(best.columns)
+        .join(best, best.columns, "left_semi")
     )
     return unpack(hashed.where(~suspect)).union(unpack(winners))
 

@@ -1,6 +1,7 @@
 """Bloom filters, and the exact deduplication that rests on them."""
 
 import hashlib
+import re
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from condolake.llm.bloom import BloomFilter
 from condolake.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from tests.builders import bag
+from tests.fixtures import session_settings
 from tests.llm.corpus import ODD_TEXTS, assert_extras_untouched, documents, prose
 
 
@@ -27,6 +29,16 @@ def test_the_filter_of_repeats_passes_few_unique_keys(spark):
     assert len(passed) < 300 + 80
 
 
+def test_unique_keys_do_not_fill_a_small_filter_of_repeats(spark):
+    keys = spark.range(500_000).union(spark.range(300))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        bloom = BloomFilter.repeats(keys, F.col("id"), max_bytes=2048)
+    passed = spark.range(500_000).where(bloom.may_hold(F.col("id"))).toArrow()["id"].to_pylist()
+    assert bloom.size_in_bytes == 2048
+    assert set(passed) >= set(range(300))
+    assert len(passed) < 2000
+
+
 @pytest.mark.parametrize("filter_bytes", [32, 1 << 20], ids=["saturated", "roomy"])
 def test_groups_equal_a_plain_grouping(spark, large_data_plans, filter_bytes):
     random = Random(0)
@@ -55,3 +67,9 @@ def test_unsuspected_rows_pass_without_a_shuffle(spark, large_data_plans, capsys
     first_branch = capsys.readouterr().out.split("Union")[1].split("\n   +-")[0]
     assert "ArrowEvalPython" in first_branch
     assert "Exchange" not in first_branch
+
+
+def test_suspected_texts_are_shuffled_once(spark, large_data_plans, capsys):
+    drop_exact_duplicates(documents(spark, ["a", "a", "b"])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|first)#", columns)) for columns in shuffled) == 1
