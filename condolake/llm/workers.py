@@ -1,4 +1,9 @@
-"""Running this package's NumPy and Arrow code inside Spark tasks."""
+"""Running this package's NumPy and Arrow code inside Spark tasks.
+
+Python workers outlive their tasks, and Arrow's allocator keeps what it has freed. Each worker
+would then hold its highest demand for good, even while idle, so that memory is handed back after
+every batch of a column function and after every partition of a mapping.
+"""
 
 from __future__ import annotations
 
@@ -46,7 +51,12 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that needs this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def on_partition(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(on_partition, schema)
 
 
 def vectorized(
@@ -63,7 +73,9 @@ def vectorized(
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def on_batch(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_batch, returns)
 
