@@ -33,15 +33,15 @@ _ROOTS_SCHEMA = (
 _ROWS_PER_BATCH = 256
 
 
-def spanning_edges(members: DataFrame, related: Relation) -> DataFrame:
+def spanning_edges(members: DataFrame, related: Relation, is_pivot: Column) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the members that ``related`` connects in a group.
 
     Args:
         members: ``group``, ``doc_id``, a binary ``payload``, and the ``load``: which share of one
             block the member takes. With each comes its group's number of ``blocks``, which is the
             total load rounded up, and ``pivot``, the id of any member, best a central one.
+        is_pivot: True for that member alone, also if others have its id.
     """
-    is_pivot = F.col("doc_id") == F.col("pivot")
     own_blocks = F.when(is_pivot, _each_of("blocks")).otherwise(F.array(_one_of("blocks")))
     dealt = members.withColumn("block", F.explode(own_blocks)).select(*_BLOCK_COLUMNS)
     roots = materialize(
@@ -62,7 +62,7 @@ def spanning_edges(members: DataFrame, related: Relation) -> DataFrame:
 
 
 def _one_of(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+    return F.pmod(F.xxhash64("doc_id", "payload"), F.col(parts))
 
 
 def _each_of(parts: str) -> Column:

@@ -16,9 +16,7 @@ import xxhash
 
 from condolake.llm.workers import Batches
 
-SKETCH_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, signature binary"
-)
+SKETCH_SCHEMA = "n_shingles bigint, digest binary, bands array<bigint>, signature binary"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 512
@@ -70,7 +68,7 @@ class Similarity:
         return set(zip(*(words[skip:] for skip in range(width)), strict=False))
 
     def sketch(self, batches: Batches) -> Batches:
-        """Rows of ``SKETCH_SCHEMA`` from ``doc_id`` and binary ``text``.
+        """The rows without their binary ``text``, followed by the columns of ``SKETCH_SCHEMA``.
 
         Equal sets have equal digests. The signature is packed in planes: first the lowest bit of
         every minimum, then the next.
@@ -86,7 +84,7 @@ class Similarity:
             planes = [np.packbits(minima & (1 << bit) != 0, axis=1) for bit in range(self.bits)]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    **{name: batch[name] for name in batch.column_names if name != "text"},
                     "n_shingles": sizes,
                     "digest": digests,
                     "bands": list(self._band_keys(minima)),

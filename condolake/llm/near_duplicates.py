@@ -6,6 +6,10 @@
    far apart. What remains connects the texts into *neighbourhoods*.
 4. Within neighbourhoods, links are confirmed on the full sets. Only these texts are shuffled.
 5. The groups of near copies are the connected components of the confirmed links.
+
+Steps 2 to 4 know a text by its ``version``, a hash of id and text. Repeats of a row thus count
+once, and the texts of one id spread over tasks like any others. Links are between the real ids,
+so a collision of two versions costs only some needless comparisons.
 """
 
 from __future__ import annotations
@@ -41,9 +45,11 @@ def near_duplicate_groups(
             result does not depend on it.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("doc_id", "text"))
 
     def groups() -> DataFrame:
-        sketches = materialize(map_batches(texts, similarity.sketch, SKETCH_SCHEMA))
+        schema = f"doc_id bigint, version bigint, {SKETCH_SCHEMA}"
+        sketches = materialize(map_batches(texts, similarity.sketch, schema))
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sets = materialize(over_groups(comparable, ["digest"], first=F.min("doc_id")))
         copies = sets.where("doc_id != first").selectExpr("doc_id AS a", "first AS b")
@@ -75,43 +81,48 @@ def drop_near_duplicates(
 
 
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """``doc_id``, ``group`` and the number of band ``collisions`` of texts that may have a link."""
+    """``version``, ``group`` and number of band ``collisions`` of texts that may have a link."""
     banded = over_groups(
-        sketches.select("doc_id", F.explode("bands").alias("band")),
+        sketches.select("version", F.explode("bands").alias("band")),
         ["band"],
         size=F.count("*"),
-        pivot=F.min("doc_id"),
-        checksum=F.bit_xor(F.xxhash64("doc_id")),
+        pivot=F.min("version"),
+        checksum=F.try_sum(F.hash("version")),
     )
     # Close copies meet in most bands. Naming a bucket by its members has it examined only once.
     buckets = materialize(
         banded.where("size > 1")
-        .groupBy("doc_id", "size", "pivot", F.xxhash64("size", "pivot", "checksum").alias("group"))
+        .groupBy("version", "size", "pivot", F.xxhash64("size", "pivot", "checksum").alias("group"))
         .agg(F.sum(F.col("size") - 1).alias("collisions"))
     )
-    signatures = sketches.selectExpr("doc_id", "signature AS payload").distinct()
-    members = buckets.join(signatures, "doc_id").withColumns(
-        {"load": F.lit(1 / block_rows), "blocks": F.ceil(F.col("size") / block_rows)}
+    signatures = sketches.selectExpr("version", "signature AS payload").distinct()
+    members = buckets.join(signatures, "version").select(
+        "group",
+        F.col("version").alias("doc_id"),
+        "payload",
+        F.lit(1 / block_rows).alias("load"),
+        F.ceil(F.col("size") / block_rows).alias("blocks"),
+        "pivot",
     )
-    components = connected_components(spanning_edges(members, similarity.may_be_linked))
-    collisions = buckets.groupBy("doc_id").agg(F.sum("collisions").alias("collisions"))
-    return materialize(components.toDF("doc_id", "group").join(collisions, "doc_id"))
+    edges = spanning_edges(members, similarity.may_be_linked, F.expr("doc_id = pivot"))
+    components = connected_components(edges).toDF("version", "group")
+    collisions = buckets.groupBy("version").agg(F.sum("collisions").alias("collisions"))
+    return materialize(components.join(collisions, "version"))
 
 
 def _confirmed_links(
     texts: DataFrame, neighbours: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
-    wanted = BloomFilter.of(neighbours, F.col("doc_id")).may_hold(F.col("doc_id"))
+    wanted = BloomFilter.of(neighbours, F.col("version")).may_hold(F.col("version"))
     rows_taken = F.ceil(F.greatest(F.length("text"), F.lit(1)) / _BYTES_PER_BLOCK_ROW)
-    fetched = materialize(
-        texts.where(wanted).join(neighbours, "doc_id").withColumn("rows_taken", rows_taken)
-    )
+    distinct = texts.where(wanted).distinct()
+    fetched = materialize(distinct.join(neighbours, "version").withColumn("rows_taken", rows_taken))
     # The text that collides most is the likeliest original, to which most copies are linked.
     sized = over_groups(
         fetched,
         ["group"],
         rows_in_all=F.sum("rows_taken"),
-        central=F.max(F.struct("collisions", "doc_id")),
+        central=F.max(F.struct("collisions", "doc_id", "version")),
     )
     members = sized.select(
         "group",
@@ -120,5 +131,6 @@ def _confirmed_links(
         (F.col("rows_taken") / block_rows).alias("load"),
         F.ceil(F.col("rows_in_all") / block_rows).alias("blocks"),
         F.col("central.doc_id").alias("pivot"),
+        F.expr("doc_id = central.doc_id AND version = central.version").alias("is_pivot"),
     )
-    return spanning_edges(members, similarity.linked)
+    return spanning_edges(members, similarity.linked, F.col("is_pivot"))

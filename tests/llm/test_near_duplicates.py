@@ -55,6 +55,27 @@ def test_groups_equal_all_pairs_when_a_hot_group_spans_many_blocks(spark, large_
     assert bag(found) == bag(groups_by_brute_force(ids, texts, 2))
 
 
+def test_blocks_stay_small_when_a_row_or_an_id_is_repeated_very_often(spark):
+    class InSmallBlocks(Similarity):
+        def may_be_linked(self, signatures, rows):
+            assert len(signatures) <= 60, f"a block of {len(signatures)} signatures"
+            return super().may_be_linked(signatures, rows)
+
+        def linked(self, texts, rows):
+            assert len(texts) <= 60, f"a block of {len(texts)} texts"
+            return super().linked(texts, rows)
+
+    random = Random(0)
+    repeated, draft, apart = (prose(random, 120) for _ in range(3))
+    rows = [(1, repeated)] * 200 + [(2, edited(random, repeated, 2))]
+    rows += [(5, edited(random, draft, 2)) for _ in range(200)] + [(4, draft)]
+    rows += [(5, apart), (6, edited(random, apart, 2)), (7, prose(random, 120))]
+    ids, texts = zip(*rows, strict=True)
+    found = near_duplicate_groups(documents(spark, texts, ids), InSmallBlocks(2), block_rows=8)
+    component = {1: 1, 2: 1, 4: 4, 5: 4, 6: 4, 7: 7}
+    assert bag(found, "doc_id", "component_id") == bag((n, component[n]) for n in ids)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(Random(0), 300)
     texts = [text, text, f"{text} more", text, None, None, "other"]
