@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condolake.functions.once import evaluated_once
@@ -66,26 +66,28 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``<email>``. Overlaps get one mask."""
-    longest_first = F.transform(
-        spans, lambda span: F.struct(span.start, -span.end, span.alias("span"))
-    )
-
-    def progress(done: Column, at: Column) -> Column:
-        return F.struct(done.alias("done"), at.alias("at"))
-
-    def mask(state: Column, span: Column) -> Column:
-        before = F.substring(text, state.at + 1, span.start - state.at)
-        longer = F.concat(state.done, before, F.lit("<"), span.kind, F.lit(">"))
-        done = F.when(span.start >= state.at, longer).otherwise(state.done)
-        return progress(done, F.greatest(state.at, span.end))
-
-    return F.aggregate(
-        F.sort_array(longest_first)["span"],
-        progress(F.lit(""), F.lit(0)),
-        mask,
-        lambda state: F.concat(state.done, F.substr(text, state.at + 1)),
-    )
+    """The text with each span replaced by its kind, as in ``<email>``. Overlaps get one mask.
+
+    The result is null if the text or the array of spans is. A text is copied once, however many
+    spans it has.
+    """
+    mask = vectorized(SparkSession.active(), _mask_batch, "string")
+    return mask(F.struct(text.alias("text"), spans.alias("spans")))
+
+
+def _mask_batch(rows: pa.Array) -> pa.Array:
+    return pa.array([_mask(**row) for row in rows.to_pylist()], pa.string())
+
+
+def _mask(text: str | None, spans: list[dict] | None) -> str | None:
+    if text is None or spans is None:
+        return None
+    parts, reached = [], 0
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"], span["kind"])):
+        if span["start"] >= reached:
+            parts += [text[reached : span["start"]], f"<{span['kind']}>"]
+        reached = max(reached, span["end"])
+    return "".join([*parts, text[reached:]])
 
 
 def _label(batches: Batches) -> Batches:

@@ -123,3 +123,21 @@ def test_the_tagger_adds_other_spellings_and_leaves_clean_texts_alone(spark, tag
 def test_a_tagger_without_labelled_spans_adds_none(spark):
     untaught = train_span_tagger(label_with_patterns(documents(spark, ["No 1 here"])))
     assert untaught.find(["(202) 555-0143", ""]) == [[], []]
+
+
+def test_masking_a_long_text_full_of_spans_and_odd_rows(spark):
+    line, lines = "é 192.0.2.1\n", 100_000
+    many = [("ip", n * len(line) + 2, (n + 1) * len(line) - 1) for n in range(lines)]
+    overlapping = [("ip", 4, 7), ("card", 1, 3), ("phone", 1, 5), ("email", 7, 8)]
+    cases = [
+        (line * lines, many, "é <ip>\n" * lines),
+        ("\U0001f3e0abcdefgh", overlapping, "\U0001f3e0<phone><email>h"),
+        ("plain", [], "plain"),
+        ("", [], ""),
+        (None, [], None),
+        ("unjudged", None, None),
+    ]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>, wanted string"
+    rows = spark.createDataFrame(cases, schema).coalesce(1)
+    same = masked(rows.text, rows.spans).eqNullSafe(rows.wanted)
+    assert [row[0] for row in rows.select(same).collect()] == [True] * len(cases)
