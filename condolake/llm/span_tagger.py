@@ -25,9 +25,12 @@ EXAMPLE_CHARACTERS = 72
 _WINDOW, _OVERLAP = 512, 64
 _WINDOWS_PER_RUN = 512
 _CHARACTERS_PER_PLAIN_EXAMPLE = 4000
+_CLOSE_CHARACTERS = 6
 # Unlabelled characters like these are what the tagger most needs to see to stay quiet on them.
 _UNUSUAL = re.compile(r"[^a-z\s.,\x80-\U0010ffff]{2,}|[0-9@]")
 
+Example = tuple[str, Sequence[Span]]
+
 
 @dataclass(frozen=True)
 class SpanTagger:
@@ -87,7 +90,8 @@ def train_span_tagger(
 
     Args:
         max_examples: The bound on the training sample. It consists of windows of
-            ``EXAMPLE_CHARACTERS``: around spans, around unusual characters, and anywhere.
+            ``EXAMPLE_CHARACTERS``: around spans, around unusual characters, and anywhere. Up to
+            half as many more are put together from these.
         hidden: The units of each direction. Tagging time grows in proportion.
         steps: How many batches to learn from.
     """
@@ -103,6 +107,7 @@ def train_span_tagger(
         .take(max_examples)
     )
     kinds = tuple(sorted({span.kind for example in examples for span in example.spans}))
+    examples = [*examples, *_side_by_side(examples)]
     symbols = np.full((EXAMPLE_CHARACTERS, len(examples)), lstm_crf.PADDING, np.uint8)
     tags = np.zeros_like(symbols)
     for column, (text, spans) in enumerate(examples):
@@ -122,7 +127,7 @@ def spans_within(spans: Sequence[Span], start: int, end: int) -> list[Span]:
     ]
 
 
-def labelled_batch(examples: Sequence[tuple[str, list[Span]]]) -> pa.RecordBatch:
+def labelled_batch(examples: Sequence[Example]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "text": pa.array([text for text, _ in examples], pa.string()),
@@ -149,7 +154,7 @@ def _cut_examples(batches: Batches) -> Batches:
         yield labelled_batch(examples)
 
 
-def _examples(text: str, spans: Sequence[Span]) -> Iterator[tuple[str, list[Span]]]:
+def _examples(text: str, spans: Sequence[Span]) -> Iterator[Example]:
     draw = random.Random(text)
     unusual = [match.span() for match in _UNUSUAL.finditer(text)]
     plain = int(len(text) / _CHARACTERS_PER_PLAIN_EXAMPLE + draw.random())
@@ -160,3 +165,26 @@ def _examples(text: str, spans: Sequence[Span]) -> Iterator[tuple[str, list[Span
         start = max(0, draw.randint(min(first, last - EXAMPLE_CHARACTERS), first))
         end = min(len(text), start + EXAMPLE_CHARACTERS)
         yield text[start:end], spans_within(spans, start, end)
+
+
+def _side_by_side(examples: Sequence[Example]) -> Iterator[Example]:
+    """Windows in which a span of one example closely follows a span of another.
+
+    Signatures and contact lists look like that, but few sampled windows do. Without them, the
+    network's memory of one span spills into the next.
+    """
+    draw = random.Random(0)
+    chosen = [(text, spans, draw.choice(spans)) for text, spans in examples if spans]
+    whole = [(text, spans, span) for text, spans, span in chosen if span.start and text[span.end :]]
+    draw.shuffle(whole)
+    pairs = zip(whole[::2], whole[1::2], strict=False)
+    for (left, left_spans, earlier), (right, right_spans, later) in pairs:
+        lead, trail, gap = (draw.randint(1, _CLOSE_CHARACTERS) for _ in range(3))
+        first, resumed = max(0, earlier.start - lead), max(0, later.start - gap)
+        head = left[first : earlier.end + trail]
+        tail = right[resumed : resumed + EXAMPLE_CHARACTERS - len(head)]
+        following = [
+            Span(kind, len(head) + start, len(head) + end)
+            for kind, start, end in spans_within(right_spans, resumed, resumed + len(tail))
+        ]
+        yield head + tail, [*spans_within(left_spans, first, first + len(head)), *following]

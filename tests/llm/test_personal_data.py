@@ -93,11 +93,12 @@ def test_windows_are_spliced_where_they_agree():
     assert splice(paths, overlap=4).tolist() == [0, 0, 1, 1, 1, 1, 1, 0, 0, 0, 3, 3]
 
 
-def test_held_out_spans_are_found_throughout_a_long_text(tagger):
+@pytest.mark.parametrize("words_between", [(5, 40), (1, 2)])
+def test_held_out_spans_are_found_throughout_a_long_text(tagger, words_between):
     random, text, expected = Random(1), "", set()
     for _ in range(200):
         for kind, value in made_up_values(random).items():
-            text += f"{prose(random, random.randint(5, 40))} {value} "
+            text += f"{prose(random, random.randint(*words_between))} {value} "
             expected.add((kind, len(text) - len(value) - 1, len(text) - 1))
     (found,) = tagger.find([text])
     assert len(expected & set(found)) >= 0.97 * max(len(expected), len(found))
